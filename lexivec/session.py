@@ -77,3 +77,13 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint into ``spark.checkpoint.dir``, cutting the lineage.
+
+    Used where a table feeds several later stages (or a size check), so
+    it is computed once and survives the loss of an executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
