@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 
 from ..functions.vectors import cosine_from_parts, dot, norm, vector_offset
 from ..sources.chunk_records import DEFAULT_DIM
-from .ranking import top_k
+from .similarity import BROADCAST_ROWS, nearest
 from .token_vectors import with_norm
 
-BROADCAST_ROWS = 20000
 NEIGHBORS_K = 5
 
 
@@ -43,26 +42,14 @@ def nearest_tokens(
     column in ``exclude`` are skipped.  Returns the probe columns plus
     ``rank, neighbor, similarity``; ties go to the smaller token.
     """
-    exclude = exclude or []
-    cand = vectors.select("shard", F.col("token").alias("neighbor"), F.col("vec").alias("_cvec"), F.col("norm").alias("_cnorm"))
-    keep = [*probe_keys, *[c for c in exclude if c not in probe_keys]]
-    p = probes.select("shard", *keep, "pvec", "pnorm")
-    n_probes = p.count()
-    if n_probes <= broadcast_rows:
-        pairs = cand.join(F.broadcast(p), "shard")
-    else:
-        spark = probes.sparkSession
-        b = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        salted = p.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(b - 1))))
-        cand_b = cand.withColumn("_bucket", F.pmod(F.xxhash64("neighbor"), F.lit(b)))
-        pairs = cand_b.join(salted, ["shard", "_bucket"]).drop("_bucket")
-    for c in exclude:
-        pairs = pairs.where(F.col("neighbor") != F.col(c))
-    scored = pairs.withColumn(
-        "similarity", cosine_from_parts(dot("pvec", "_cvec", dim), F.col("pnorm"), F.col("_cnorm"))
+    cand = vectors.select(
+        "shard", F.col("token").alias("neighbor"), F.col("vec").alias("cvec"), F.col("norm").alias("cnorm")
+    )
+    pairs = [(c, "neighbor") for c in (exclude or [])]
+    return nearest(
+        probes, cand, probe_keys, ["neighbor"], k, dim, scope=["shard"], exclude=pairs,
+        broadcast_rows=broadcast_rows, buckets=buckets, score_col="similarity",
     )
-    ranked = top_k(scored, ["shard", *probe_keys], "similarity", ["neighbor"], k)
-    return ranked.select("shard", *keep, F.col("rank").cast("int"), "neighbor", "similarity")
 
 
 def word_similarity(vectors: DataFrame, pairs: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:

@@ -87,3 +87,33 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED_KEY = "spark.lexivec.shippedTo"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per Spark context).
+
+    Operators that run Python on executors (model calls, NumPy scoring)
+    need the package there; it is zipped from its installed location and
+    added with ``addPyFile``, the same as ``--py-files`` on submit.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    marker = sc.applicationId
+    if spark.conf.get(_SHIPPED_KEY, None) == marker:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="lexivec-pyfiles-"), "lexivec.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(archive)
+    spark.conf.set(_SHIPPED_KEY, marker)
