@@ -31,31 +31,40 @@ def top_k(
     return scored.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def global_rank(df: DataFrame, order: Sequence, rank_col: str = "rank", num_partitions: int | None = None) -> DataFrame:
-    """Number all rows 1..n in ``order`` without moving them into one task.
-
-    Rows are range-partitioned and sorted within partitions; the position
-    inside a partition comes from ``monotonically_increasing_id`` (which
-    follows row order), and each partition's offset from a table with one
-    row per partition.  The sorted rows are checkpointed first, so both
-    uses see the same partitions.  Order keys must make the order total.
+def global_rank(
+    df: DataFrame,
+    order: Sequence,
+    rank_col: str = "rank",
+    group: Sequence[str] = (),
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Number rows 1..n in ``order`` (within each ``group``) without funnelling them into one task.
+
+    Rows are range-partitioned on (group, order) and sorted within
+    partitions; ``monotonically_increasing_id`` then gives each row's
+    position inside its partition.  A small table with one row per
+    (partition, group) holds counts and first positions, and a running sum
+    over it gives every partition's offset within the group.  The sorted
+    rows are checkpointed first so both uses see the same partitions.
+    Order keys must make the order total.
     """
-    spark = df.sparkSession
-    from ..session import checkpoint_root
+    from ..session import checkpointed
 
-    checkpoint_root(spark)
+    spark = df.sparkSession
+    group = list(group)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    ordered = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    ).checkpoint(eager=True)
-    sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
-    # One row per partition: bounded by the partition count, so broadcast.
-    offsets = sizes.select(
-        "_pid",
-        (F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, ["_offset"])
-    ranked = ordered.join(F.broadcast(offsets), "_pid").withColumn(
-        rank_col, (F.col("_offset") + F.col("_pos") + 1).cast("int")
+    keys = [*[F.col(g).asc() for g in group], *order]
+    ordered = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    ordered = checkpointed(
+        ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
+            "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+        )
+    )
+    sizes = ordered.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_size"), F.min("_pos").alias("_first"))
+    running = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per (partition, group): bounded by partitions times groups, so broadcast.
+    offsets = sizes.select("_pid", *group, "_first", F.coalesce(F.sum("_size").over(running), F.lit(0)).alias("_offset"))
+    ranked = ordered.join(F.broadcast(offsets), ["_pid", *group]).withColumn(
+        rank_col, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int")
     )
-    return ranked.drop("_pid", "_pos", "_offset")
+    return ranked.drop("_pid", "_pos", "_offset", "_first")

@@ -117,3 +117,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, root))
     sc.addPyFile(archive)
     spark.conf.set(_SHIPPED_KEY, marker)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a table over the cluster's cores when it arrives in fewer partitions.
+
+    Small inputs stored as one or two row groups would otherwise run every
+    per-row parse on one or two cores; large inputs already have enough
+    splits and are left alone (no extra shuffle).
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df

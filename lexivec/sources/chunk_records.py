@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.vectors import is_finite_vector
+from ..session import spread
 
 DEFAULT_DIM = 128
 
@@ -39,7 +40,8 @@ REASONS = ("malformed", "bad_field", "no_vec", "bad_vec", "wrong_dim", "conflict
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _NUMERIC_ARRAY = r"^ARRAY<(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))>$"
-# A JSON object ends with '}' followed only by JSON white space.
+# A JSON object starts with '{' and ends with '}', each beside JSON white space only.
+_OBJECT_START = "^[ \\t\\n\\r]*\\{"
 _OBJECT_END = "\\}[ \\t\\n\\r]*$"
 
 
@@ -59,18 +61,35 @@ def decode_records(records: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
     """Parse and type-check every record; no shuffle.
 
     Returns ``record_id, shard, doc_id, chunk_id, text, vec, reason`` where
-    ``reason`` is null for records that pass all per-record checks.
+    ``reason`` is null for records that pass all per-record checks.  Each
+    parsed field is projected once and then tested, so no variant path is
+    evaluated twice.
     """
-    parsed = F.try_parse_json(F.col("value"))
-    df = records.select("record_id", "shard", "value").withColumn("_j", parsed)
+    parsed = spread(records.select("record_id", "shard", "value")).select(
+        "record_id",
+        "shard",
+        (F.col("value").rlike(_OBJECT_START) & F.col("value").rlike(_OBJECT_END)).alias("_braced"),
+        F.try_parse_json(F.col("value")).alias("_j"),
+    )
     j = F.col("_j")
-    t_obj = F.schema_of_variant(j)
-    t_doc, t_cid, t_text, t_vec = (_type_of(j, p) for p in ("$.doc_id", "$.chunk_id", "$.text", "$.vec"))
-    cid = F.try_variant_get(j, "$.chunk_id", "bigint")
-    vec_f = F.try_variant_get(j, "$.vec", "array<float>")
-    vec_n = F.size(F.try_variant_get(j, "$.vec", "array<variant>"))
+    fields = parsed.select(
+        "record_id",
+        "shard",
+        (j.isNotNull() & F.col("_braced")).alias("_object"),
+        _type_of(j, "$.doc_id").alias("_t_doc"),
+        _type_of(j, "$.chunk_id").alias("_t_cid"),
+        _type_of(j, "$.text").alias("_t_text"),
+        _type_of(j, "$.vec").alias("_t_vec"),
+        F.try_variant_get(j, "$.doc_id", "string").alias("_doc"),
+        F.try_variant_get(j, "$.chunk_id", "bigint").alias("_cid"),
+        F.try_variant_get(j, "$.text", "string").alias("_text"),
+        F.try_variant_get(j, "$.vec", "array<float>").alias("_vec"),
+        F.size(F.try_variant_get(j, "$.vec", "array<variant>")).alias("_vec_n"),
+    )
+    t_doc, t_cid, t_text, t_vec = (F.col(c) for c in ("_t_doc", "_t_cid", "_t_text", "_t_vec"))
+    cid, vec_f, vec_n = F.col("_cid"), F.col("_vec"), F.col("_vec_n")
 
-    malformed = j.isNull() | ~t_obj.startswith("OBJECT<") | ~F.col("value").rlike(_OBJECT_END)
+    malformed = ~F.col("_object")
     bad_field = (
         F.coalesce(t_doc, F.lit("")) != "STRING"
     ) | ~F.coalesce(t_cid, F.lit("")).isin(*_INTEGER_TYPES) | (
@@ -87,15 +106,16 @@ def decode_records(records: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
         .when(bad_vec, "bad_vec")
         .when(wrong_dim, "wrong_dim")
     )
-    ok_fields = ~malformed & ~bad_field
-    return df.select(
+    checked = fields.withColumn("reason", reason)
+    ok_fields = F.col("_object") & (t_doc == "STRING") & (t_text == "STRING") & t_cid.isin(*_INTEGER_TYPES)
+    return checked.select(
         "record_id",
         "shard",
-        F.when(~malformed & (t_doc == "STRING"), F.variant_get(j, "$.doc_id", "string")).alias("doc_id"),
-        F.when(ok_fields, cid.cast("int")).alias("chunk_id"),
-        F.when(ok_fields, F.variant_get(j, "$.text", "string")).alias("text"),
-        F.when(ok_fields & reason.isNull(), vec_f).alias("vec"),
-        reason.alias("reason"),
+        F.when(F.col("_object") & (t_doc == "STRING"), F.col("_doc")).alias("doc_id"),
+        F.when(ok_fields & cid.between(_INT_MIN, _INT_MAX), cid.cast("int")).alias("chunk_id"),
+        F.when(ok_fields, F.col("_text")).alias("text"),
+        F.when(F.col("reason").isNull(), vec_f).alias("vec"),
+        "reason",
     )
 
 
