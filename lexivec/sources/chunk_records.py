@@ -132,6 +132,16 @@ def _resolve(decoded: DataFrame) -> DataFrame:
     )
 
 
+def resolve_decoded(decoded: DataFrame) -> ChunkLoad:
+    """Chunks and conflict rejects from already-decoded records (valid ones only are used)."""
+    resolved = _resolve(decoded)
+    chunks = resolved.where(~F.col("_conflict") & (F.col("_n") == 1)).select(*CHUNK_COLUMNS)
+    conflicts = resolved.where(F.col("_conflict")).select(
+        "record_id", "shard", "doc_id", "chunk_id", F.lit("conflict").alias("reason")
+    )
+    return ChunkLoad(chunks=chunks, rejects=conflicts)
+
+
 def load_chunks(records: DataFrame, dim: int = DEFAULT_DIM) -> ChunkLoad:
     """Decode ``chunk_records`` (record_id, shard, value) into chunks and rejects.
 
