@@ -1,0 +1,159 @@
+"""Approximate nearest neighbours with an inverted-file (IVF) index.
+
+1. Member vectors are clustered with Spark ML's k-means (``n_lists`` lists).
+2. Each member joins the list of its nearest centroid; each probe visits
+   its ``n_probe`` nearest lists.  Centroids are few (bounded by
+   ``n_lists``), so they are broadcast and scored with NumPy per batch.
+3. Inside a list, probes and members are cut into blocks of at most
+   ``block`` rows; every (probe block, member block) pair is one cogroup,
+   so even a list holding a third of all vectors is spread over many
+   tasks.  Each group keeps its local top-k per probe (with anything tied
+   within 1e-6), and the exact tie order is applied at the end.
+
+Scores are exact cosines of the returned pairs; only the candidate set is
+approximate.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..functions.vectors import l2_normalize
+from ..session import checkpointed, ship_package
+from .ranking import top_k
+
+TIE_MARGIN = 1e-6
+
+
+def train_centroids(vectors: DataFrame, vec_col: str, n_lists: int, seed: int = 7, max_iter: int = 10) -> np.ndarray:
+    """k-means centroids of the unit vectors (distributed training; ``n_lists`` rows come back)."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    unit = vectors.select(array_to_vector(l2_normalize(vec_col)).alias("features"))
+    model = KMeans(k=n_lists, seed=seed, maxIter=max_iter).fit(unit)
+    return np.asarray([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
+
+
+def _assign_lists(df: DataFrame, vec_col: str, centroids, n: int, dim: int) -> DataFrame:
+    """Add ``lists``: the n nearest centroids (by cosine) of each row's vector."""
+    spark = df.sparkSession
+    ship_package(spark)
+    cb = spark.sparkContext.broadcast(centroids)
+    schema = T.StructType(df.schema.fields + [T.StructField("lists", T.ArrayType(T.IntegerType()))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cents = cb.value
+        cn = np.linalg.norm(cents, axis=1)
+        cn[cn == 0] = 1.0
+        for batch in batches:
+            m = batch.num_rows
+            if m == 0:
+                continue
+            v = batch.column(vec_col).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(m, dim)
+            sims = (v @ cents.T) / cn[None, :]
+            take = min(n, cents.shape[0])
+            order = np.argsort(-sims, axis=1, kind="stable")[:, :take].astype(np.int32)
+            lists = pa.array(order.tolist(), type=pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays(batch.columns + [lists], names=batch.schema.names + ["lists"])
+
+    return df.mapInArrow(run, schema)
+
+
+def ivf_nearest(
+    probes: DataFrame,
+    members: DataFrame,
+    probe_key: str,
+    member_keys: Sequence[str],
+    k: int,
+    dim: int,
+    exclude_self: bool = False,
+    n_lists: int | None = None,
+    n_probe: int | None = None,
+    block: int = 2048,
+    score_col: str = "score",
+) -> DataFrame:
+    """Approximate top-k members per probe by cosine: ``probe_key, rank, member keys, score``.
+
+    ``probes`` has ``probe_key`` and ``pvec``; ``members`` has the member
+    keys and ``mvec``.  With ``exclude_self`` a member whose first key
+    equals the probe key is skipped.
+    """
+    spark = probes.sparkSession
+    ship_package(spark)
+    n_members = members.count()
+    lists = n_lists or max(1, int(math.sqrt(max(n_members, 1))))
+    visit = n_probe or max(1, math.ceil(lists / 4))
+    centroids = train_centroids(members, "mvec", lists)
+
+    m = _assign_lists(members, "mvec", centroids, 1, dim).select(
+        *member_keys, "mvec", F.col("lists")[0].alias("list")
+    )
+    p = _assign_lists(probes, "pvec", centroids, visit, dim).select(
+        probe_key, "pvec", F.explode("lists").alias("list")
+    )
+    m, p = checkpointed(m), checkpointed(p)
+    sizes = (
+        m.groupBy("list").agg(F.count(F.lit(1)).alias("_m"))
+        .join(p.groupBy("list").agg(F.count(F.lit(1)).alias("_p")), "list")
+        .select("list", F.ceil(F.col("_m") / block).cast("int").alias("_mb"),
+                F.ceil(F.col("_p") / block).cast("int").alias("_pb"))
+    )
+    # One row per list: bounded by n_lists, so broadcast.
+    sizes = F.broadcast(sizes)
+    key0 = member_keys[0]
+    mm = m.join(sizes, "list").select(
+        "list", *member_keys, "mvec",
+        F.pmod(F.xxhash64(*member_keys), F.col("_mb")).cast("int").alias("_mblk"),
+        F.explode(F.sequence(F.lit(0), F.col("_pb") - 1)).alias("_pblk"),
+    )
+    pp = p.join(sizes, "list").select(
+        "list", probe_key, "pvec",
+        F.pmod(F.xxhash64(probe_key), F.col("_pb")).cast("int").alias("_pblk"),
+        F.explode(F.sequence(F.lit(0), F.col("_mb") - 1)).alias("_mblk"),
+    )
+    key_fields = [members.schema[c] for c in member_keys]
+    out_schema = T.StructType([probes.schema[probe_key], *key_fields, T.StructField(score_col, T.DoubleType())])
+
+    def score(pdf_p: pd.DataFrame, pdf_m: pd.DataFrame) -> pd.DataFrame:
+        empty = pd.DataFrame({f.name: pd.Series([], dtype=object) for f in out_schema.fields})
+        if pdf_p.empty or pdf_m.empty:
+            return empty
+        pv = np.vstack(pdf_p["pvec"].to_numpy()).astype(np.float64).reshape(len(pdf_p), dim)
+        mv = np.vstack(pdf_m["mvec"].to_numpy()).astype(np.float64).reshape(len(pdf_m), dim)
+        pn, mn = np.linalg.norm(pv, axis=1), np.linalg.norm(mv, axis=1)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            sims = (pv @ mv.T) / np.outer(pn, mn)
+        sims = np.where((pn[:, None] == 0) | (mn[None, :] == 0), 0.0, sims)
+        pkeys = pdf_p[probe_key].to_numpy()
+        if exclude_self:
+            same = pkeys[:, None] == pdf_m[key0].to_numpy()[None, :]
+            sims = np.where(same, -np.inf, sims)
+        cols = sims.shape[1]
+        if cols > k:
+            kth = np.partition(sims, cols - k, axis=1)[:, cols - k]
+            keep = (sims >= (kth - TIE_MARGIN)[:, None]) & np.isfinite(sims)
+        else:
+            keep = np.isfinite(sims)
+        rr, cc = np.nonzero(keep)
+        out = {probe_key: pkeys[rr]}
+        for c in member_keys:
+            out[c] = pdf_m[c].to_numpy()[cc]
+        out[score_col] = sims[rr, cc]
+        return pd.DataFrame(out)
+
+    scored = (
+        pp.groupBy("list", "_mblk", "_pblk")
+        .cogroup(mm.groupBy("list", "_mblk", "_pblk"))
+        .applyInPandas(lambda a, b: score(a, b), out_schema)
+    )
+    ranked = top_k(scored, [probe_key], score_col, list(member_keys), k)
+    return ranked.select(probe_key, F.col("rank").cast("int"), *member_keys, score_col)

@@ -123,3 +123,16 @@ def probe_neighbors(vectors: DataFrame, pairs: DataFrame, k: int = 10, dim: int
     probes = words.select(F.lit(0).alias("shard"), "word")
     out = token_neighbors(vectors, probes, k, dim)
     return out.select(F.col("token").alias("probe"), "rank", "neighbor", "similarity")
+
+
+def token_neighbors_approx(
+    vectors: DataFrame, k: int = 10, dim: int = DEFAULT_DIM, n_lists: int | None = None, n_probe: int | None = None
+) -> DataFrame:
+    """``token, rank, neighbor, similarity``: approximate k nearest other tokens of every token."""
+    from .ivf import ivf_nearest
+
+    probes = vectors.select("token", F.col("vec").alias("pvec"))
+    members = vectors.select(F.col("token").alias("neighbor"), F.col("vec").alias("mvec"))
+    out = ivf_nearest(probes, members, "token", ["neighbor"], k, dim, exclude_self=True,
+                      n_lists=n_lists, n_probe=n_probe, score_col="similarity")
+    return out.select("token", "rank", "neighbor", "similarity")

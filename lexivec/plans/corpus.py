@@ -107,3 +107,9 @@ def word_analogy_global(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus token nearest to a - b + c for each triplet."""
     out = R.word_analogy(stored_token_vectors(spark, folder, "global"), _triplets(spark, folder))
     return out.drop("shard")
+
+
+def token_neighbors_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate ten nearest tokens of every corpus token (inverted-file search)."""
+    tv = stored_token_vectors(spark, folder, "global")
+    return R.token_neighbors_approx(tv)
