@@ -35,27 +35,25 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder).
 
-    A local session without the setting gets a fresh temporary folder; a
-    cluster session without it is an error, since a machine-local folder
-    would not be visible to other executors.
+    A local session without either gets a fresh temporary folder; a cluster
+    session without one is an error, since a machine-local folder would not
+    be visible to other executors.
     """
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get().rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a shared folder (e.g. HDFS or S3)"
             )
         root = tempfile.mkdtemp(prefix="lexivec-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    sc.setCheckpointDir(root)
+    return sc._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

@@ -11,12 +11,9 @@ sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 def spark(tmp_path_factory):
     from lexivec.session import build_session
 
-    session = build_session("local[4]", shuffle_partitions=8)
+    folder = str(tmp_path_factory.mktemp("checkpoints"))
+    session = build_session("local[4]", shuffle_partitions=8, **{"spark.checkpoint.dir": folder})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = str(tmp_path_factory.mktemp("checkpoints"))
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
