@@ -6,10 +6,9 @@ computed per shard (``scope="shard"``) or over the corpus as one shard.
 
 Nearest-token searches compare every probe with every candidate token of
 its shard.  Probe tables whose row count is within ``broadcast_rows`` are
-broadcast, so candidates never move; larger probe tables are joined on a
-salt instead: candidates are spread over ``buckets`` by token hash and
-each probe is copied once per bucket, so no task holds one hot shard.  A
-partial top-k runs before the final shuffle either way.
+broadcast, so candidates never move; larger probe tables are scored in
+blocks of probes against blocks of candidates, so no task holds one hot
+shard.  Each task forwards only its local top-k either way.
 """
 
 from __future__ import annotations
@@ -33,7 +32,7 @@ def nearest_tokens(
     dim: int = DEFAULT_DIM,
     exclude: list[str] | None = None,
     broadcast_rows: int = BROADCAST_ROWS,
-    buckets: int | None = None,
+    block: int | None = None,
 ) -> DataFrame:
     """For each probe, the k tokens of its shard with the highest cosine to its vector.
 
@@ -48,7 +47,7 @@ def nearest_tokens(
     pairs = [(c, "neighbor") for c in (exclude or [])]
     return nearest(
         probes, cand, probe_keys, ["neighbor"], k, dim, scope=["shard"], exclude=pairs,
-        broadcast_rows=broadcast_rows, buckets=buckets, score_col="similarity",
+        broadcast_rows=broadcast_rows, score_col="similarity", **({"block": block} if block else {}),
     )
 
 

@@ -8,10 +8,12 @@ or all candidates).  Two physical strategies give the same rows:
   partition is scored with a NumPy matrix product inside ``mapInArrow``.
   Each Arrow batch forwards only its local top-k per probe (plus anything
   tied within 1e-6 of the k-th score), so no pair table is ever built.
-* **Salted join** for larger probe tables: candidates are spread over
-  buckets by key hash and each probe is copied to every bucket, so pairs
-  form in an ordinary equi-join with no single hot task; scores are Spark
-  expressions.
+* **Blocked cogroup** for larger probe tables: inside each scope, probes
+  and candidates are cut into hash blocks of at most ``block`` rows, and
+  every (probe block, candidate block) pair meets in one cogroup group,
+  where a NumPy product scores it and only its local top-k per probe is
+  kept.  A scope holding a third of all rows is thus spread over many
+  tasks, and no table of all pairs is ever built.
 
 Either way the final ranking is the library's exact tie order
 (:func:`lexivec.operators.ranking.top_k`).
@@ -22,17 +24,18 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.vectors import cosine_from_parts, dot
 from ..session import ship_package
 from .ranking import top_k
 
 BROADCAST_ROWS = 20000
 PROBE_BLOCK = 512
+BLOCK_ROWS = 4096
 TIE_MARGIN = 1e-6
 
 
@@ -111,13 +114,7 @@ def _scored_locally(p: DataFrame, c: DataFrame, scope, probe_keys, extra, candid
                                 j = position.get(v)
                                 if j is not None:
                                     sims[r, j] = -np.inf
-                    m = sims.shape[1]
-                    if m > k:
-                        part = np.partition(sims, m - k, axis=1)[:, m - k]
-                        keep = (sims >= (part - TIE_MARGIN)[:, None]) & np.isfinite(sims)
-                    else:
-                        keep = np.isfinite(sims)
-                    rr, cc = np.nonzero(keep)
+                    rr, cc = _local_top(sims, k)
                     if rr.size == 0:
                         continue
                     for si, sc in enumerate(scope):
@@ -138,6 +135,73 @@ def _scored_locally(p: DataFrame, c: DataFrame, scope, probe_keys, extra, candid
     return c.mapInArrow(run, out_schema)
 
 
+def _local_top(sims: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column indices of each row's k best finite scores, plus anything tied within the margin."""
+    m = sims.shape[1]
+    if m > k:
+        kth = np.partition(sims, m - k, axis=1)[:, m - k]
+        keep = (sims >= (kth - TIE_MARGIN)[:, None]) & np.isfinite(sims)
+    else:
+        keep = np.isfinite(sims)
+    return np.nonzero(keep)
+
+
+def _scored_in_blocks(p, c, scope, probe_keys, extra, candidate_keys, exclude, k, dim, score_col, block):
+    """Score every (probe block, candidate block) pair of each scope in one cogroup group; keep local top-k."""
+    ship_package(p.sparkSession)
+    sizes = (
+        p.groupBy(*scope).agg(F.count(F.lit(1)).alias("_np"))
+        .join(c.groupBy(*scope).agg(F.count(F.lit(1)).alias("_nc")), scope)
+        .select(*scope, F.ceil(F.col("_np") / block).cast("int").alias("_pb"),
+                F.ceil(F.col("_nc") / block).cast("int").alias("_cb"))
+    )
+    # One row per scope (shards, or one), so the size table is broadcast.
+    sizes = F.broadcast(sizes)
+    probe_cols = [*probe_keys, *extra]
+    pp = p.join(sizes, scope).select(
+        *scope, *probe_cols, "pvec", "pnorm",
+        F.pmod(F.xxhash64(*probe_keys), F.col("_pb")).cast("int").alias("_pblk"),
+        F.explode(F.sequence(F.lit(0), F.col("_cb") - 1)).alias("_cblk"),
+    )
+    cc = c.join(sizes, scope).select(
+        *scope, *candidate_keys, "cvec", "cnorm",
+        F.pmod(F.xxhash64(*candidate_keys), F.col("_cb")).cast("int").alias("_cblk"),
+        F.explode(F.sequence(F.lit(0), F.col("_pb") - 1)).alias("_pblk"),
+    )
+    out_schema = T.StructType(
+        [p.schema[n] for n in [*scope, *probe_cols]]
+        + [c.schema[n] for n in candidate_keys]
+        + [T.StructField(score_col, T.DoubleType())]
+    )
+
+    def score(pdf_p: pd.DataFrame, pdf_c: pd.DataFrame) -> pd.DataFrame:
+        if pdf_p.empty or pdf_c.empty:
+            return pd.DataFrame({f.name: pd.Series([], dtype=object) for f in out_schema.fields})
+        pv = np.vstack(pdf_p["pvec"].to_numpy()).astype(np.float64).reshape(len(pdf_p), dim)
+        cv = np.vstack(pdf_c["cvec"].to_numpy()).astype(np.float64).reshape(len(pdf_c), dim)
+        pn = pdf_p["pnorm"].to_numpy(dtype=np.float64)
+        cn = pdf_c["cnorm"].to_numpy(dtype=np.float64)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            sims = (pv @ cv.T) / np.outer(pn, cn)
+        sims = np.where((pn[:, None] == 0) | (cn[None, :] == 0), 0.0, sims)
+        for pc, ccol in exclude:
+            same = pdf_p[pc].to_numpy()[:, None] == pdf_c[ccol].to_numpy()[None, :]
+            sims = np.where(same, -np.inf, sims)
+        rr, ci = _local_top(sims, k)
+        out = {n: pdf_p[n].to_numpy()[rr] for n in [*scope, *probe_cols]}
+        for n in candidate_keys:
+            out[n] = pdf_c[n].to_numpy()[ci]
+        out[score_col] = sims[rr, ci]
+        return pd.DataFrame(out)
+
+    group = [*scope, "_pblk", "_cblk"]
+    return (
+        pp.groupBy(*group)
+        .cogroup(cc.groupBy(*group))
+        .applyInPandas(lambda a, b: score(a, b), out_schema)
+    )
+
+
 def _arrow_type(dt: T.DataType) -> pa.DataType:
     mapping = {
         T.IntegerType: pa.int32(),
@@ -165,7 +229,7 @@ def nearest(
     scope: Sequence[str] = (),
     exclude: Sequence[tuple[str, str]] = (),
     broadcast_rows: int = BROADCAST_ROWS,
-    buckets: int | None = None,
+    block: int = BLOCK_ROWS,
     score_col: str = "score",
 ) -> DataFrame:
     """Top-k candidates per probe by cosine.
@@ -196,16 +260,7 @@ def nearest(
         p._lexivec_exclude_cand = next(iter(cand_cols)) if cand_cols else None
         scored = _scored_locally(p, c, work_scope, probe_keys, extra, candidate_keys, k, dim, score_col)
     else:
-        spark = probes.sparkSession
-        b = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        salted = p.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(b - 1))))
-        keyed = c.withColumn("_bucket", F.pmod(F.xxhash64(*candidate_keys), F.lit(b)))
-        pairs = keyed.join(salted, [*work_scope, "_bucket"]).drop("_bucket")
-        for pc, cc in exclude:
-            pairs = pairs.where(F.col(pc) != F.col(cc))
-        scored = pairs.select(
-            *work_scope, *probe_keys, *extra, *candidate_keys,
-            cosine_from_parts(dot("pvec", "cvec"), F.col("pnorm"), F.col("cnorm")).alias(score_col),
-        )
+        scored = _scored_in_blocks(p, c, work_scope, probe_keys, extra, candidate_keys, list(exclude), k, dim,
+                                   score_col, block)
     ranked = top_k(scored, [*work_scope, *probe_keys], score_col, list(candidate_keys), k)
     return ranked.select(*scope, *probe_keys, *extra, F.col("rank").cast("int"), *candidate_keys, score_col)
