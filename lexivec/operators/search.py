@@ -43,9 +43,13 @@ class SearchIndex:
 
     postings: DataFrame
     shard_stats: DataFrame
+    stored_term_stats: DataFrame | None = None
 
     @property
     def term_stats(self) -> DataFrame:
+        """Per (shard, term) statistics: the stored table if there is one, else derived from the postings."""
+        if self.stored_term_stats is not None:
+            return self.stored_term_stats
         return term_stats(self.postings, self.shard_stats)
 
 
@@ -123,31 +127,37 @@ def _collection(index: SearchIndex) -> DataFrame:
     """One row: N (chunks with terms) and avgdl, pooled over all shards."""
     return index.shard_stats.agg(
         F.sum("n_chunks").alias("_N"), (F.sum("total_len") / F.sum("n_chunks")).alias("_avgdl")
-    ).withColumn("_one", F.lit(1))
+    )
 
 
 def score_terms(index: SearchIndex, weights: DataFrame, quantize_length: bool = True) -> DataFrame:
-    """Sum BM25 contributions: ``weights`` is (query_id, term, qtf); result (query_id, doc_id, chunk_id, score)."""
+    """Sum BM25 contributions: ``weights`` is (query_id, term, qtf); result (query_id, doc_id, chunk_id, score).
+
+    N and avgdl are scalar subqueries over the shard statistics (computed
+    once, then constants in generated code).  The term-frequency factor is
+    computed once per posting, before the join, so each matched (question,
+    chunk, term) row costs one multiplication.  The join on ``term`` is left
+    to adaptive execution: a small batch of question terms is broadcast and
+    the postings stream past it; a large one is shuffled on ``term``, with
+    hot terms split by skew-join handling.
+    """
     wanted = weights.select("term").distinct()
     df_global = (
-        index.postings.join(wanted, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+        index.term_stats.select("term", "df").join(wanted, "term", "left_semi")
+        .groupBy("term").agg(F.sum("df").alias("df"))
     )
-    coll = F.broadcast(_collection(index))
-    w = (
-        weights.join(df_global, "term")
-        .withColumn("_one", F.lit(1))
-        .join(coll, "_one")
-        .select(
-            "query_id",
-            "term",
-            (F.col("qtf") * F.log(1 + (F.col("_N") - F.col("df") + 0.5) / (F.col("df") + 0.5))).alias("_w"),
-            "_avgdl",
-        )
+    coll = _collection(index)
+    n_chunks, avgdl = coll.select("_N").scalar(), coll.select("_avgdl").scalar()
+    w = weights.join(df_global, "term").select(
+        "query_id",
+        "term",
+        (F.col("qtf") * F.log(1 + (n_chunks - F.col("df") + 0.5) / (F.col("df") + 0.5))).alias("_w"),
     )
     length = quantized_length(F.col("dl")) if quantize_length else F.col("dl")
-    matched = index.postings.select("term", "doc_id", "chunk_id", "tf", "dl").join(w, "term")
-    part = F.col("_w") * F.col("tf") / (F.col("tf") + K1 * (1 - B + B * length / F.col("_avgdl")))
-    return matched.groupBy("query_id", "doc_id", "chunk_id").agg(F.sum(part).alias("score"))
+    tf_part = F.col("tf") / (F.col("tf") + K1 * (1 - B + B * length / avgdl))
+    postings = index.postings.select("term", "doc_id", "chunk_id", tf_part.alias("_tfn"))
+    matched = postings.join(w, "term")
+    return matched.groupBy("query_id", "doc_id", "chunk_id").agg(F.sum(F.col("_w") * F.col("_tfn")).alias("score"))
 
 
 def rank_hits(scores: DataFrame, k: int) -> DataFrame:

@@ -44,5 +44,5 @@ def chunk_words(
     spark: SparkSession, folder: str, size: int = DEFAULT_SIZE, overlap: int = DEFAULT_OVERLAP
 ) -> DataFrame:
     """Overlapping word windows of every document."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = inputs.documents(spark, folder)
     return _chunk_words(docs, size, overlap)

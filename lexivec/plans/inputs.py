@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import read_table
+from ..operators import search as S
+from ..session import materialize, read_table, spread, work_dir
 from ..sources.chunk_records import DEFAULT_DIM, ChunkLoad, load_chunks
 
 
@@ -20,3 +21,27 @@ def chunks(spark: SparkSession, folder: str, dim: int = DEFAULT_DIM) -> DataFram
 
 def questions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "questions").select("query_id", "asked_at", "logged_at", "query")
+
+
+def documents(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, text`` of the documents table, spread over the cores when it arrives in few splits."""
+    return spread(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def search_index(chunks: DataFrame) -> S.SearchIndex:
+    """Build the keyword index of ``chunks`` and store it before it is searched.
+
+    Scoring reads document frequencies from the term statistics, then
+    matches from the postings; stored tables are read instead of
+    re-tokenising every chunk for each use, and they survive a lost executor.
+    """
+    spark = chunks.sparkSession
+    index = S.build_index(chunks)
+    out = work_dir(spark, "search-index")
+    postings = index.postings.sortWithinPartitions("term")
+    stored = S.SearchIndex(
+        postings=materialize(postings, out + "/postings"),
+        shard_stats=materialize(index.shard_stats, out + "/shard_stats"),
+    )
+    stored.stored_term_stats = materialize(stored.term_stats, out + "/term_stats")
+    return stored

@@ -57,7 +57,7 @@ def hybrid_search(spark: SparkSession, folder: str, k: int = 4, depth: int = 50)
     """Reciprocal rank fusion of BM25 and vector rankings (each to depth 50), top four."""
     out = work_dir(spark, "hybrid-search")
     chunks = materialize(inputs.chunks(spark, folder), out + "/chunks")
-    keyword = S.bm25_search(S.build_index(chunks), inputs.questions(spark, folder), k=depth)
+    keyword = S.bm25_search(inputs.search_index(chunks), inputs.questions(spark, folder), k=depth)
     vector = VS.vector_search(chunks, _query_vectors(spark, folder, out), k=depth)
     return VS.reciprocal_rank_fusion([keyword, vector], k)
 
@@ -74,7 +74,7 @@ def embed_questions(spark: SparkSession, folder: str, model=None) -> DataFrame:
 def embed_chunks(spark: SparkSession, folder: str, model=None, size: int = 64, overlap: int = 16) -> DataFrame:
     """Chunk the documents (64/16 words), embed every chunk in batches and store the result."""
     model = model or default_embedder()
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = inputs.documents(spark, folder)
     embedded = embed_texts(chunk_words(docs, size, overlap), model)
     return materialize(embedded, work_dir(spark, "embedded-chunks"))
 

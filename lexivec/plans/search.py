@@ -30,43 +30,43 @@ def term_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def bm25_search(spark: SparkSession, folder: str) -> DataFrame:
     """Top four chunks per logged question by BM25 over all shards."""
-    index = S.build_index(inputs.chunks(spark, folder))
+    index = inputs.search_index(inputs.chunks(spark, folder))
     return S.bm25_search(index, inputs.questions(spark, folder))
 
 
 def bm25_search_exact_length(spark: SparkSession, folder: str) -> DataFrame:
     """Textbook BM25: as ``bm25_search`` with exact chunk lengths."""
-    index = S.build_index(inputs.chunks(spark, folder))
+    index = inputs.search_index(inputs.chunks(spark, folder))
     return S.bm25_search(index, inputs.questions(spark, folder), quantize_length=False)
 
 
 def bm25_boolean(spark: SparkSession, folder: str) -> DataFrame:
     """BM25 search with AND / NOT constraints from the questions."""
-    index = S.build_index(inputs.chunks(spark, folder))
+    index = inputs.search_index(inputs.chunks(spark, folder))
     return S.bm25_boolean(index, inputs.questions(spark, folder))
 
 
 def search_hits(spark: SparkSession, folder: str) -> DataFrame:
     """BM25 hits with their stored text and a 200-character snippet."""
     c = inputs.chunks(spark, folder)
-    hits = S.bm25_search(S.build_index(c), inputs.questions(spark, folder))
+    hits = S.bm25_search(inputs.search_index(c), inputs.questions(spark, folder))
     return S.search_hits(hits, c)
 
 
 def search_benchmark(spark: SparkSession, folder: str, size: int = 64, overlap: int = 16) -> DataFrame:
     """Batch BM25 of the benchmark questions over the documents, chunked 64/16."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = inputs.documents(spark, folder)
     chunked = chunk_words(docs, size, overlap).withColumn("shard", F.lit(0))
     bench = read_table(spark, folder, "benchmark").select(
         F.col("item_id").alias("query_id"), F.col("text").alias("query")
     )
-    return S.bm25_search(S.build_index(chunked), bench)
+    return S.bm25_search(inputs.search_index(chunked), bench)
 
 
 def entry_question_hits(spark: SparkSession, folder: str, question: str) -> DataFrame:
     """Top chunks of the documents for one question, with their text (the flagship query)."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = inputs.documents(spark, folder)
     chunked = chunk_words(docs, 64, 16).withColumn("shard", F.lit(0))
     q = spark.createDataFrame([(1, question)], "query_id bigint, query string")
-    hits = S.bm25_search(S.build_index(chunked), q)
+    hits = S.bm25_search(inputs.search_index(chunked), q)
     return S.search_hits(hits, chunked).select("query_id", "rank", "doc_id", "chunk_id", "score", "text")
