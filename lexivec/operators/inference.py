@@ -21,6 +21,7 @@ fails the task instead of silently dropping rows.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import re
@@ -67,12 +68,19 @@ class HashingEmbedder:
             vec = [0.0] * self.dim
             for tok in _STAT_TOKEN.findall((text or "").lower()):
                 if 2 <= len(tok) <= 25:
-                    h = int(hashlib.md5(tok.encode("utf-8")).hexdigest()[:8], 16)
-                    vec[h % self.dim] += 1.0 if (h // self.dim) % 2 == 0 else -1.0
+                    slot, sign = _hashed_slot(tok, self.dim)
+                    vec[slot] += sign
             out.append(vec)
         return out
 
 
+@functools.lru_cache(maxsize=1 << 20)
+def _hashed_slot(token: str, dim: int) -> tuple[int, float]:
+    """Slot and sign of one token (memoised per worker process; the vocabulary repeats across texts)."""
+    h = int(hashlib.md5(token.encode("utf-8")).hexdigest()[:8], 16)
+    return h % dim, 1.0 if (h // dim) % 2 == 0 else -1.0
+
+
 class HttpEmbedder:
     """Embeddings from a model server's ``/api/embed`` endpoint."""
 
