@@ -87,6 +87,12 @@ def shard_stats_of(chunks: DataFrame) -> DataFrame:
     )
 
 
+def shard_stats_of_postings(postings: DataFrame) -> DataFrame:
+    """The same per-shard statistics as :func:`shard_stats_of`, from postings that carry ``dl``."""
+    per_chunk = postings.groupBy("shard", "doc_id", "chunk_id").agg(F.max("dl").alias("dl"))
+    return per_chunk.groupBy("shard").agg(F.count(F.lit(1)).alias("n_chunks"), F.sum("dl").alias("total_len"))
+
+
 def build_index(chunks: DataFrame) -> SearchIndex:
     """Postings and shard statistics of a chunk table."""
     return SearchIndex(postings=build_postings(chunks), shard_stats=shard_stats_of(chunks))

@@ -34,14 +34,15 @@ def search_index(chunks: DataFrame) -> S.SearchIndex:
     Scoring reads document frequencies from the term statistics, then
     matches from the postings; stored tables are read instead of
     re-tokenising every chunk for each use, and they survive a lost executor.
+    The chunks are read once: the shard statistics come from the stored
+    postings (a chunk with at least one term is a chunk with postings).
     """
     spark = chunks.sparkSession
-    index = S.build_index(chunks)
     out = work_dir(spark, "search-index")
-    postings = index.postings.sortWithinPartitions("term")
+    postings = materialize(S.build_postings(chunks).sortWithinPartitions("term"), out + "/postings")
     stored = S.SearchIndex(
-        postings=materialize(postings, out + "/postings"),
-        shard_stats=materialize(index.shard_stats, out + "/shard_stats"),
+        postings=postings,
+        shard_stats=materialize(S.shard_stats_of_postings(postings), out + "/shard_stats"),
     )
     stored.stored_term_stats = materialize(stored.term_stats, out + "/term_stats")
     return stored

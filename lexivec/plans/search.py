@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.text import search_terms
 from ..operators import search as S
 from ..operators.chunking import chunk_words
-from ..session import read_table
+from ..session import materialize, read_table, work_dir
 from . import inputs
 
 
@@ -48,7 +48,7 @@ def bm25_boolean(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_hits(spark: SparkSession, folder: str) -> DataFrame:
     """BM25 hits with their stored text and a 200-character snippet."""
-    c = inputs.chunks(spark, folder)
+    c = materialize(inputs.chunks(spark, folder), work_dir(spark, "search-hits") + "/chunks")
     hits = S.bm25_search(inputs.search_index(c), inputs.questions(spark, folder))
     return S.search_hits(hits, c)
 
