@@ -136,34 +136,53 @@ def _collection(index: SearchIndex) -> DataFrame:
     )
 
 
-def score_terms(index: SearchIndex, weights: DataFrame, quantize_length: bool = True) -> DataFrame:
-    """Sum BM25 contributions: ``weights`` is (query_id, term, qtf); result (query_id, doc_id, chunk_id, score).
-
-    N and avgdl are scalar subqueries over the shard statistics (computed
-    once, then constants in generated code).  The term-frequency factor is
-    computed once per posting, before the join, so each matched (question,
-    chunk, term) row costs one multiplication.  The join on ``term`` is left
-    to adaptive execution: a small batch of question terms is broadcast and
-    the postings stream past it; a large one is shuffled on ``term``, with
-    hot terms split by skew-join handling.
-    """
+def _term_weights(index: SearchIndex, weights: DataFrame) -> DataFrame:
+    """``query_id, term, df, _w``: each question term's weight qtf * idf, with N pooled over all shards."""
     wanted = weights.select("term").distinct()
     df_global = (
         index.term_stats.select("term", "df").join(wanted, "term", "left_semi")
         .groupBy("term").agg(F.sum("df").alias("df"))
     )
-    coll = _collection(index)
-    n_chunks, avgdl = coll.select("_N").scalar(), coll.select("_avgdl").scalar()
-    w = weights.join(df_global, "term").select(
+    n_chunks = _collection(index).select("_N").scalar()
+    return weights.join(df_global, "term").select(
         "query_id",
         "term",
+        "df",
         (F.col("qtf") * F.log(1 + (n_chunks - F.col("df") + 0.5) / (F.col("df") + 0.5))).alias("_w"),
     )
+
+
+def _tf_factors(index: SearchIndex, quantize_length: bool) -> DataFrame:
+    """``term, doc_id, chunk_id, _tfn``: each posting's tf / (tf + k1 * length norm), computed once per posting."""
+    avgdl = _collection(index).select("_avgdl").scalar()
     length = quantized_length(F.col("dl")) if quantize_length else F.col("dl")
     tf_part = F.col("tf") / (F.col("tf") + K1 * (1 - B + B * length / avgdl))
-    postings = index.postings.select("term", "doc_id", "chunk_id", tf_part.alias("_tfn"))
-    matched = postings.join(w, "term")
-    return matched.groupBy("query_id", "doc_id", "chunk_id").agg(F.sum(F.col("_w") * F.col("_tfn")).alias("score"))
+    return index.postings.select("term", "doc_id", "chunk_id", tf_part.alias("_tfn"))
+
+
+def _matches(factors: DataFrame, w: DataFrame) -> DataFrame:
+    """``query_id, term, doc_id, chunk_id, _c``: one row per question term found in a chunk, with its contribution."""
+    return factors.join(w.select("query_id", "term", "_w"), "term").select(
+        "query_id", "term", "doc_id", "chunk_id", (F.col("_w") * F.col("_tfn")).alias("_c")
+    )
+
+
+def _summed(matched: DataFrame) -> DataFrame:
+    return matched.groupBy("query_id", "doc_id", "chunk_id").agg(F.sum("_c").alias("score"))
+
+
+def score_terms(index: SearchIndex, weights: DataFrame, quantize_length: bool = True) -> DataFrame:
+    """Sum BM25 contributions: ``weights`` is (query_id, term, qtf); result (query_id, doc_id, chunk_id, score).
+
+    N and avgdl are scalar subqueries over the shard statistics (computed
+    once, then constants in generated code).  The term-frequency factor is
+    computed once per posting, before the join, so each matched (question,
+    chunk, term) row costs one multiplication.  The join on ``term`` is left
+    to adaptive execution: a small batch of question terms is broadcast and
+    the postings stream past it; a large one is shuffled on ``term``, with
+    hot terms split by skew-join handling.
+    """
+    return _summed(_matches(_tf_factors(index, quantize_length), _term_weights(index, weights)))
 
 
 def rank_hits(scores: DataFrame, k: int) -> DataFrame:
