@@ -16,7 +16,7 @@ from . import inputs
 
 def load_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the chunk records, store chunks and rejects, and return the stored chunks."""
-    stored = write_chunk_load(inputs.chunk_load(spark, folder), work_dir(spark, "chunks"))
+    stored = write_chunk_load(read_table(spark, folder, "chunk_records"), work_dir(spark, "chunks"))
     return stored.chunks
 
 

@@ -167,10 +167,45 @@ def chunk_validate(records: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
     return rejects.groupBy("shard", "reason").agg(F.count(F.lit(1)).alias("n_records"))
 
 
-def write_chunk_load(load: ChunkLoad, path: str) -> ChunkLoad:
-    """Store the chunk table (partitioned by shard) and the rejects; read both back."""
-    spark = load.chunks.sparkSession
-    load.chunks.write.mode("overwrite").partitionBy("shard").parquet(f"{path}/chunks")
-    load.rejects.write.mode("overwrite").parquet(f"{path}/rejects")
-    chunks = spark.read.parquet(f"{path}/chunks").select(*CHUNK_COLUMNS)
-    return ChunkLoad(chunks=chunks, rejects=spark.read.parquet(f"{path}/rejects"))
+def classified_records(records: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
+    """Every record once, with ``kind``: ``chunk`` (kept), ``reject`` (with reason) or ``repeat`` (dropped).
+
+    The same rules as :func:`load_chunks`, in a single pass: one shuffle and
+    window over all records.  Records that fail a per-record check are keyed
+    by their own record_id, so they spread over tasks instead of gathering
+    under a null key.
+    """
+    decoded = decode_records(records, dim)
+    valid = F.col("reason").isNull()
+    key = Window.partitionBy(
+        F.when(valid, F.col("doc_id")).otherwise(F.col("record_id").cast("string")),
+        F.when(valid, F.col("chunk_id")),
+    )
+    content = F.struct("shard", "text", "vec")
+    marked = (
+        decoded.withColumn("_lo", F.min(content).over(key))
+        .withColumn("_hi", F.max(content).over(key))
+        .withColumn("_n", F.row_number().over(key.orderBy("record_id")))
+    )
+    conflict = valid & (F.col("_lo") != F.col("_hi"))
+    return marked.select(
+        "record_id", *CHUNK_COLUMNS,
+        F.when(conflict, F.lit("conflict")).otherwise(F.col("reason")).alias("reason"),
+        F.when(~valid | conflict, F.lit("reject")).when(F.col("_n") == 1, F.lit("chunk"))
+        .otherwise(F.lit("repeat")).alias("kind"),
+    )
+
+
+def write_chunk_load(records: DataFrame, path: str, dim: int = DEFAULT_DIM) -> ChunkLoad:
+    """Decode ``records`` once and store the chunk table (partitioned by shard) and the rejects; read both back.
+
+    One job writes both tables, partitioned by kind: the JSON is parsed
+    once, and a failed job leaves neither half visible as complete.
+    """
+    spark = records.sparkSession
+    table = classified_records(records, dim).where(F.col("kind") != "repeat")
+    table.write.mode("overwrite").partitionBy("kind", "shard").parquet(f"{path}/records")
+    stored = spark.read.parquet(f"{path}/records")
+    chunks = stored.where(F.col("kind") == "chunk").select(*CHUNK_COLUMNS)
+    rejects = stored.where(F.col("kind") == "reject").select("record_id", "shard", "doc_id", "chunk_id", "reason")
+    return ChunkLoad(chunks=chunks, rejects=rejects)

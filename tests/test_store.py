@@ -145,3 +145,17 @@ def test_decoder_rejects_bad_records_and_keeps_repeats_once(spark):
     reasons = {r.record_id: r.reason for r in load.rejects.collect()}
     assert reasons == {3: "conflict", 4: "conflict", 5: "malformed", 6: "bad_field", 7: "wrong_dim",
                        8: "no_vec", 9: "malformed"}
+
+
+def test_one_pass_store_equals_load(spark, sf001):
+    from lexivec.session import read_table
+    from lexivec.sources.chunk_records import write_chunk_load
+
+    records = read_table(spark, sf001, "chunk_records")
+    expected = load_chunks(records)
+    stored = write_chunk_load(records, new_folder())
+    assert as_set(stored.chunks) == as_set(expected.chunks)
+    cols = ["record_id", "shard", "doc_id", "chunk_id", "reason"]
+    assert sorted(tuple(r) for r in stored.rejects.select(*cols).collect()) == sorted(
+        tuple(r) for r in expected.rejects.select(*cols).collect()
+    )
