@@ -17,14 +17,20 @@ from ..functions.vectors import norm
 from ..sources.chunk_records import DEFAULT_DIM
 
 
-def token_vectors(chunks: DataFrame, dim: int = DEFAULT_DIM, scope: str = "shard") -> DataFrame:
-    """``shard, token, vec`` (array<double>); ``scope="global"`` treats the corpus as shard 0."""
+def token_vectors(chunks: DataFrame, dim: int = DEFAULT_DIM, scope: str = "shard", with_freq: bool = False) -> DataFrame:
+    """``shard, token, vec`` (array<double>); ``scope="global"`` treats the corpus as shard 0.
+
+    With ``with_freq`` a ``freq`` column holds the token's occurrences in the
+    scope: the same count as the vocabulary, so one pass over the chunks can
+    give both.
+    """
     shard = F.col("shard") if scope == "shard" else F.lit(0)
     occ = chunks.select(shard.alias("shard"), "vec", F.explode(stat_tokens("text")).alias("token"))
     sums = [F.sum(F.col("vec")[i].cast("double")).alias(f"_s{i}") for i in range(dim)]
     agg = occ.groupBy("shard", "token").agg(F.count(F.lit(1)).alias("_n"), *sums)
     vec = F.array(*[F.col(f"_s{i}") / F.col("_n") for i in range(dim)])
-    return agg.select(F.col("shard").cast("int"), "token", vec.alias("vec"))
+    freq = [F.col("_n").alias("freq")] if with_freq else []
+    return agg.select(F.col("shard").cast("int"), "token", vec.alias("vec"), *freq)
 
 
 def with_norm(vectors: DataFrame, dim: int = DEFAULT_DIM, vec_col: str = "vec") -> DataFrame:

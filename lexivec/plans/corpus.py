@@ -80,9 +80,10 @@ def word_similarity_global(spark: SparkSession, folder: str) -> DataFrame:
 def token_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """Five nearest other tokens of each shard's 50 most frequent words."""
     c = inputs.chunks(spark, folder)
-    tv = checkpointed(_token_vectors(c, DEFAULT_DIM, "shard"))
-    probes = V.top_tokens(V.vocab_by_shard(c)).select("shard", "word")
-    return R.token_neighbors(tv, probes)
+    # Token vectors carry each token's count, so the probes need no second pass over the chunks.
+    tv = checkpointed(_token_vectors(c, DEFAULT_DIM, "shard", with_freq=True))
+    probes = V.top_tokens(tv.select("shard", F.col("token").alias("word"), "freq")).select("shard", "word")
+    return R.token_neighbors(tv.drop("freq"), probes)
 
 
 def token_neighbors_global(spark: SparkSession, folder: str) -> DataFrame:

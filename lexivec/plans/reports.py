@@ -53,8 +53,10 @@ def report_lines_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def shard_statistics(chunks: DataFrame, pairs: DataFrame, triplets: DataFrame, dim: int = DEFAULT_DIM):
     """Vocabulary, neighbours, similarities and analogies of every shard (token vectors stored once)."""
-    vocab = checkpointed(V.vocab_by_shard(chunks))
-    tv = checkpointed(token_vectors(chunks, dim, "shard"))
+    # One pass over the chunks: token vectors carry each token's count, which is the vocabulary.
+    counted = checkpointed(token_vectors(chunks, dim, "shard", with_freq=True))
+    vocab = counted.select("shard", F.col("token").alias("word"), "freq")
+    tv = counted.drop("freq")
     neighbors = R.token_neighbors(tv, V.top_tokens(vocab).select("shard", "word"), dim=dim)
     similarities = R.word_similarity(tv, pairs, dim)
     analogies = R.word_analogy(tv, triplets, dim)
