@@ -116,7 +116,9 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of a string column; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
+    texts = texts.cast(pa.large_binary())
+    if texts.null_count:
+        texts = pc.fill_null(texts, b"")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, dtype=np.uint8)
@@ -162,3 +164,13 @@ def windows(groups: np.ndarray, width: int) -> np.ndarray:
     if len(groups) < width:
         return np.zeros(0, dtype=np.int64)
     return np.flatnonzero(groups[: len(groups) - width + 1] == groups[width - 1 :])
+
+
+def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of every window of ``width`` values, by its start."""
+    if len(values) < width:
+        return np.zeros(0, dtype=np.uint64)
+    up, down = powers(len(values) + 1)
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * up[: len(values)], out=sums[1:])
+    return mix((sums[width:] - sums[:-width]) * down[: len(values) - width + 1])

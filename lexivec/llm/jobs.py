@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import read_table
-from . import additive_model, licence_spans, line_quality, secret_spans, sequence_packing, simhash, spaced_seeds
+from ..session import read_table, work_dir
+from . import additive_model, licence_spans, line_quality, repeated_bytes, repeated_words, secret_spans, sequence_packing, simhash, spaced_seeds, web_archive
 
 
 def quality_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,3 +72,27 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark texts that each document holds, word for word or with some words replaced."""
     return spaced_seeds.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back, by its URL, from the web archive that it was written to."""
+    pages = read_table(spark, folder, "pages")
+    archive = web_archive.write_archive(pages, work_dir(spark, "web-archive"))
+    records = web_archive.read_records(archive, web_archive.find_captures(archive, pages))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the strings of 100 bytes that occur earlier in the corpus."""
+    found = repeated_bytes.remove_repeats(read_table(spark, folder, "documents"))
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    return found.select(
+        "doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages of 35 words that occur anywhere else."""
+    found = repeated_words.remove_repeats(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

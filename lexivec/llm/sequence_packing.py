@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import os
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -175,11 +176,9 @@ def pack(pieces: DataFrame, groups: int, tokens: int = SEQUENCE_TOKENS) -> DataF
     values.  Each may leave one sequence partly filled, so tens of thousands
     of pieces in each keep the loss small.
     """
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        rows = pa.Table.from_batches(batches, schema=None) if (batches := list(batches)) else None
-        if rows is not None and rows.num_rows:
+    def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := [batch for batch in batches if batch.num_rows]:
+            rows = pa.Table.from_batches(batches)
             sequence, offset = fill_sequences(rows["length"].to_numpy(), tokens)
             sequence += TaskContext.get().partitionId() << 40
             yield from rows.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset)).to_batches()
