@@ -7,9 +7,10 @@
    string lies whole in exactly one.
 2. The dictionary holds each distinct phrase once, the parse lists where each
    occurs.  All but the first occurrence of a phrase repeat earlier text.
-3. Only the suffixes of dictionary phrases that share a trigger with another
-   phrase are still open.  They are ordered among each other, equal ones by
-   their place in the parse: all but the first of a run repeat earlier text.
+3. Only the suffixes of dictionary phrases that share a trigger, and half of
+   the text around it, with another phrase are still open.  They are ordered
+   among each other, equal ones by their place in the parse: all but the first
+   of a run repeat earlier text.
 
 Suffixes are compared over ``match`` bytes only, by hashes of 64 bits or more,
 since their order beyond that makes no difference to what is removed.
@@ -19,16 +20,16 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize, work_dir
-from .blocks import BYTE_VALUES, Block, blocks, covered, mix, rolling_hashes
+from .blocks import BYTE_VALUES, Block, blocks, covered, mix, rolling_hashes, span_hashes
 from .frames import map_batches
 from .stored_texts import join_spans, unpack, with_tag
 
 MATCH_BYTES = 100
-TRIGGER_BYTES = 32
+TRIGGER_BYTES = 20
 
 
 def smallest_in_window(values: np.ndarray, width: int) -> np.ndarray:
@@ -43,12 +44,16 @@ def smallest_in_window(values: np.ndarray, width: int) -> np.ndarray:
     return at
 
 
-def cut_phrases(block: Block, match: int, trigger: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Phrases as runs of string starts: first start, end of starts, trigger hash and hash of the phrase."""
+def cut_phrases(block: Block, match: int, trigger: int) -> tuple[np.ndarray, ...]:
+    """Phrases as runs of string starts: first start, end of starts, and hashes of four stretches.
+
+    These are the trigger, the whole phrase, and the trigger with the bytes
+    on its left and on its right that make up half of a string's other bytes:
+    a string around a trigger holds at least one of the two.
+    """
     n = len(block.data) - match + 1
     if n <= 0:
-        none = np.zeros(0, dtype=np.int64)
-        return none, none, none.astype(np.uint64), none.astype(np.uint64)
+        return *[np.zeros(0, dtype=np.int64)] * 2, *[np.zeros(0, dtype=np.uint64)] * 4
     values = BYTE_VALUES[block.data]
     hashes = rolling_hashes(values, trigger)
     at = smallest_in_window(hashes, match - trigger + 1)
@@ -63,10 +68,16 @@ def cut_phrases(block: Block, match: int, trigger: int) -> tuple[np.ndarray, np.
     edges = np.flatnonzero(edge)
     starts, stops = edges[:-1], edges[1:]
     starts, stops = starts[whole[starts]], stops[whole[starts]]
-    return starts, stops, hashes[at[starts]], block.hashes(starts, stops - 1 + match)
+    place, half = at[starts].astype(np.int64), (match - trigger) // 2
+    own = block.document_of(place)
+    lefts = np.maximum(place - half, block.offsets[own])
+    rights = np.minimum(place + trigger + half, block.offsets[own + 1])
+    return (starts, stops, hashes[place], span_hashes(values, starts, stops - 1 + match),
+            span_hashes(values, lefts, place + trigger), span_hashes(values, place, rights))
 
 
-def settle(batch: pa.RecordBatch, row: np.ndarray, starts: np.ndarray, stops: np.ndarray, trigger: np.ndarray, content: np.ndarray) -> pa.RecordBatch:
+def settle(batch: pa.RecordBatch, row: np.ndarray, starts: np.ndarray, stops: np.ndarray, trigger: np.ndarray, content: np.ndarray,
+           left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     """Rows for the spans of a batch, with those that repeat earlier ones of the same batch already ``settled``.
 
     This keeps what many documents share from travelling more than once per
@@ -95,20 +106,21 @@ def settle(batch: pa.RecordBatch, row: np.ndarray, starts: np.ndarray, stops: np
         pa.array(np.where(settled[at], lone, trigger[at]).view(np.int64)), pa.array(content[at].view(np.int64)),
         batch["doc_id"].take(pa.array(row[at])), batch["tag"].take(pa.array(row[at])),
         pa.array(starts[at].astype(np.int32)), pa.array(stops[lasts].astype(np.int32)), pa.array(settled[at]),
-    ], ["trigger", "content", "doc_id", "tag", "start", "stop", "settled"])
+        pa.array((left[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array((right[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+    ], ["trigger", "content", "doc_id", "tag", "start", "stop", "settled", "left", "right"])
 
 
 def repeated_spans(documents: DataFrame, match: int = MATCH_BYTES, trigger: int = TRIGGER_BYTES) -> DataFrame:
     """``doc_id``, ``tag`` and the starts (``start`` to before ``stop``) of all strings that also start earlier."""
     kind = dict(documents.dtypes)["doc_id"]
-    schema = f"trigger long, content long, doc_id {kind}, tag int, start int, stop int, settled boolean"
+    schema = f"trigger long, content long, doc_id {kind}, tag int, start int, stop int, settled boolean, left int, right int"
 
     def parse(batch: pa.RecordBatch) -> pa.RecordBatch:
         parts = []
         for part, block in blocks(batch["text"]):
-            starts, stops, triggers, contents = cut_phrases(block, match, trigger)
+            starts, stops, *hashes = cut_phrases(block, match, trigger)
             own = block.document_of(starts)
-            parts.append((own + part.start, starts - block.offsets[own], stops - block.offsets[own], triggers, contents))
+            parts.append((own + part.start, starts - block.offsets[own], stops - block.offsets[own], *hashes))
         return settle(batch, *map(np.concatenate, zip(*parts)))
 
     def suffixes(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -126,16 +138,21 @@ def repeated_spans(documents: DataFrame, match: int = MATCH_BYTES, trigger: int
             starts, row = starts[order], row[order]
             hashes = rolling_hashes(BYTE_VALUES[block.data], match)[starts]
             here = starts - block.offsets[row - part.start]
-            parts.append((row, here, here + 1, hashes, hashes))
+            parts.append((row, here, here + 1, *[hashes] * 4))
         return settle(batch, *map(np.concatenate, zip(*parts)))
 
     folder = work_dir(documents.sparkSession, "repeated-bytes")
     place = ("doc_id", "tag", "start")
     again = F.rank().over(Window.partitionBy("trigger", "content").orderBy(*place)) > 1
-    sharing = Window.partitionBy("trigger")
-    parse_rows = map_batches(with_tag(documents), parse, schema).withColumn("again", again | F.col("settled"))
-    several = F.min("content").over(sharing) != F.max("content").over(sharing)
-    found = parse_rows.withColumn("several", several).filter("again or several")
+    parsed = map_batches(with_tag(documents), parse, schema).withColumn("again", again | F.col("settled"))
+
+    def several(*columns: str) -> Column:
+        """Whether different phrases have the same values."""
+        own = Window.partitionBy(*columns)
+        return F.min("content").over(own) != F.max("content").over(own)
+
+    found = parsed.withColumn("shared", several("trigger")).filter("again or shared")
+    found = found.withColumn("shared", several("trigger", "left") | several("trigger", "right")).filter("again or shared")
     found = materialize(found.select(*place, "stop", "again"), folder + "/phrases")
     open_phrases = join_spans(documents, found.filter("not again"), "inner")
     ordered = map_batches(open_phrases, suffixes, schema).withColumn("again", again | F.col("settled"))
