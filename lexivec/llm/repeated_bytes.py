@@ -45,15 +45,16 @@ def smallest_in_window(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def cut_phrases(block: Block, match: int, trigger: int) -> tuple[np.ndarray, ...]:
-    """Phrases as runs of string starts: first start, end of starts, and hashes of four stretches.
+    """Phrases as runs of string starts: first start, end of starts, middle, and hashes of four stretches.
 
     These are the trigger, the whole phrase, and the trigger with the bytes
-    on its left and on its right that make up half of a string's other bytes:
-    a string around a trigger holds at least one of the two.
+    on its left and on its right that make up half of a string's other bytes.
+    Strings that start before the middle hold the left stretch, the others
+    the right one.
     """
     n = len(block.data) - match + 1
     if n <= 0:
-        return *[np.zeros(0, dtype=np.int64)] * 2, *[np.zeros(0, dtype=np.uint64)] * 4
+        return *[np.zeros(0, dtype=np.int64)] * 3, *[np.zeros(0, dtype=np.uint64)] * 4
     values = BYTE_VALUES[block.data]
     hashes = rolling_hashes(values, trigger)
     at = smallest_in_window(hashes, match - trigger + 1)
@@ -72,12 +73,12 @@ def cut_phrases(block: Block, match: int, trigger: int) -> tuple[np.ndarray, ...
     own = block.document_of(place)
     lefts = np.maximum(place - half, block.offsets[own])
     rights = np.minimum(place + trigger + half, block.offsets[own + 1])
-    return (starts, stops, hashes[place], span_hashes(values, starts, stops - 1 + match),
+    return (starts, stops, np.clip(place - half, starts, stops), hashes[place], span_hashes(values, starts, stops - 1 + match),
             span_hashes(values, lefts, place + trigger), span_hashes(values, place, rights))
 
 
-def settle(batch: pa.RecordBatch, row: np.ndarray, starts: np.ndarray, stops: np.ndarray, trigger: np.ndarray, content: np.ndarray,
-           left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+def settle(batch: pa.RecordBatch, row: np.ndarray, starts: np.ndarray, stops: np.ndarray, middle: np.ndarray,
+           trigger: np.ndarray, content: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     """Rows for the spans of a batch, with those that repeat earlier ones of the same batch already ``settled``.
 
     This keeps what many documents share from travelling more than once per
@@ -101,26 +102,27 @@ def settle(batch: pa.RecordBatch, row: np.ndarray, starts: np.ndarray, stops: np
     opens[1:] = ~(settled[1:] & settled[:-1] & (row[1:] == row[:-1]) & (starts[1:] == stops[:-1]))
     at = np.flatnonzero(opens)
     lasts = np.append(at[1:], len(key)) - 1 if len(at) else at
-    lone = mix(content[at] + place[at].astype(np.uint64))
+    lone = mix(trigger[at] + mix(place[at].astype(np.uint64)))
     return pa.RecordBatch.from_arrays([
         pa.array(np.where(settled[at], lone, trigger[at]).view(np.int64)), pa.array(content[at].view(np.int64)),
         batch["doc_id"].take(pa.array(row[at])), batch["tag"].take(pa.array(row[at])),
         pa.array(starts[at].astype(np.int32)), pa.array(stops[lasts].astype(np.int32)), pa.array(settled[at]),
-        pa.array((left[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array((right[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)),
-    ], ["trigger", "content", "doc_id", "tag", "start", "stop", "settled", "left", "right"])
+        pa.array((middle - starts)[at].astype(np.int16)), pa.array((left[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array((right[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+    ], ["trigger", "content", "doc_id", "tag", "start", "stop", "settled", "before_middle", "left", "right"])
 
 
 def repeated_spans(documents: DataFrame, match: int = MATCH_BYTES, trigger: int = TRIGGER_BYTES) -> DataFrame:
     """``doc_id``, ``tag`` and the starts (``start`` to before ``stop``) of all strings that also start earlier."""
     kind = dict(documents.dtypes)["doc_id"]
-    schema = f"trigger long, content long, doc_id {kind}, tag int, start int, stop int, settled boolean, left int, right int"
+    schema = f"trigger long, content long, doc_id {kind}, tag int, start int, stop int, settled boolean, before_middle short, left int, right int"
 
     def parse(batch: pa.RecordBatch) -> pa.RecordBatch:
         parts = []
         for part, block in blocks(batch["text"]):
-            starts, stops, *hashes = cut_phrases(block, match, trigger)
-            own = block.document_of(starts)
-            parts.append((own + part.start, starts - block.offsets[own], stops - block.offsets[own], *hashes))
+            *places, trigger_hashes, content, left, right = cut_phrases(block, match, trigger)
+            own = block.document_of(places[0])
+            places = [place - block.offsets[own] for place in places]
+            parts.append((own + part.start, *places, trigger_hashes, content, left, right))
         return settle(batch, *map(np.concatenate, zip(*parts)))
 
     def suffixes(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -138,7 +140,7 @@ def repeated_spans(documents: DataFrame, match: int = MATCH_BYTES, trigger: int
             starts, row = starts[order], row[order]
             hashes = rolling_hashes(BYTE_VALUES[block.data], match)[starts]
             here = starts - block.offsets[row - part.start]
-            parts.append((row, here, here + 1, *[hashes] * 4))
+            parts.append((row, here, here + 1, here, hashes, *[np.zeros(len(hashes), dtype=np.uint64)] * 3))
         return settle(batch, *map(np.concatenate, zip(*parts)))
 
     folder = work_dir(documents.sparkSession, "repeated-bytes")
@@ -152,8 +154,12 @@ def repeated_spans(documents: DataFrame, match: int = MATCH_BYTES, trigger: int
         return F.min("content").over(own) != F.max("content").over(own)
 
     found = parsed.withColumn("shared", several("trigger")).filter("again or shared")
-    found = found.withColumn("shared", several("trigger", "left") | several("trigger", "right")).filter("again or shared")
-    found = materialize(found.select(*place, "stop", "again"), folder + "/phrases")
+    found = found.withColumn("on_left", several("trigger", "left")).withColumn("on_right", several("trigger", "right"))
+    middle = F.col("start") + F.col("before_middle")
+    first = F.when(F.col("again") | F.col("on_left"), F.col("start")).otherwise(middle)
+    stop = F.when(F.col("again") | F.col("on_right"), F.col("stop")).otherwise(middle)
+    found = found.select("doc_id", "tag", first.alias("start"), stop.alias("stop"), "again").filter("start < stop")
+    found = materialize(found, folder + "/phrases")
     open_phrases = join_spans(documents, found.filter("not again"), "inner")
     ordered = map_batches(open_phrases, suffixes, schema).withColumn("again", again | F.col("settled"))
     return found.filter("again").select(*place, "stop").unionByName(ordered.filter("again").select(*place, "stop"))
