@@ -29,8 +29,8 @@ from pyspark.sql import types as T
 from ..functions.vectors import l2_normalize
 from ..session import checkpointed, ship_package
 from .ranking import top_k
+from .similarity import key_ranks, local_top
 
-TIE_MARGIN = 1e-6
 # Share of the lists each probe visits by default.  On the 128-dimension
 # chunk vectors, a quarter of the lists found 85% of the exact top 10 and
 # half of them 94%, so half is the default that keeps recall above 90%.
@@ -141,13 +141,7 @@ def ivf_nearest(
         if exclude_self:
             same = pkeys[:, None] == pdf_m[key0].to_numpy()[None, :]
             sims = np.where(same, -np.inf, sims)
-        cols = sims.shape[1]
-        if cols > k:
-            kth = np.partition(sims, cols - k, axis=1)[:, cols - k]
-            keep = (sims >= (kth - TIE_MARGIN)[:, None]) & np.isfinite(sims)
-        else:
-            keep = np.isfinite(sims)
-        rr, cc = np.nonzero(keep)
+        rr, cc = local_top(sims, k, lambda: key_ranks([pdf_m[name].tolist() for name in member_keys]))
         out = {probe_key: pkeys[rr]}
         for c in member_keys:
             out[c] = pdf_m[c].to_numpy()[cc]

@@ -5,10 +5,9 @@ words match tokens exactly: no trimming or lower-casing.  Relations are
 computed per shard (``scope="shard"``) or over the corpus as one shard.
 
 Nearest-token searches compare every probe with every candidate token of
-its shard.  Probe tables whose row count is within ``broadcast_rows`` are
-broadcast, so candidates never move; larger probe tables are scored in
-blocks of probes against blocks of candidates, so no task holds one hot
-shard.  Each task forwards only its local top-k either way.
+its shard.  Probe lists of bounded length are broadcast, so candidates never
+move; whole tables of probes are scored in blocks of probes against blocks of
+candidates, so no task holds one hot shard.  Each task forwards only its local top-k either way.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.vectors import cosine_from_parts, dot, norm, vector_offset
 from ..sources.chunk_records import DEFAULT_DIM
-from .similarity import BROADCAST_ROWS, nearest
+from .similarity import nearest
 from .token_vectors import with_norm
 
 NEIGHBORS_K = 5
@@ -31,7 +30,7 @@ def nearest_tokens(
     k: int,
     dim: int = DEFAULT_DIM,
     exclude: list[str] | None = None,
-    broadcast_rows: int = BROADCAST_ROWS,
+    few_probes: bool = False,
     block: int | None = None,
 ) -> DataFrame:
     """For each probe, the k tokens of its shard with the highest cosine to its vector.
@@ -47,7 +46,7 @@ def nearest_tokens(
     pairs = [(c, "neighbor") for c in (exclude or [])]
     return nearest(
         probes, cand, probe_keys, ["neighbor"], k, dim, scope=["shard"], exclude=pairs,
-        broadcast_rows=broadcast_rows, score_col="similarity", **({"block": block} if block else {}),
+        few_probes=few_probes, score_col="similarity", **({"block": block} if block else {}),
     )
 
 
@@ -63,17 +62,18 @@ def word_similarity(vectors: DataFrame, pairs: DataFrame, dim: int = DEFAULT_DIM
 
 
 def token_neighbors(
-    vectors: DataFrame, probe_words: DataFrame, k: int = NEIGHBORS_K, dim: int = DEFAULT_DIM
+    vectors: DataFrame, probe_words: DataFrame, k: int = NEIGHBORS_K, dim: int = DEFAULT_DIM, few_probes: bool = False
 ) -> DataFrame:
     """``shard, token, rank, neighbor, similarity``: k nearest other tokens of each probe word.
 
     ``probe_words`` has ``shard, word``; probes without a vector give no rows.
+    ``few_probes`` suits lists of bounded length, like each shard's top tokens.
     """
     v = with_norm(vectors, dim)
     probes = probe_words.select("shard", F.col("word").alias("token")).join(
         v.select("shard", "token", F.col("vec").alias("pvec"), F.col("norm").alias("pnorm")), ["shard", "token"]
     )
-    return nearest_tokens(probes, v, ["token"], k, dim, exclude=["token"]).select(
+    return nearest_tokens(probes, v, ["token"], k, dim, exclude=["token"], few_probes=few_probes).select(
         "shard", "token", "rank", "neighbor", "similarity"
     )
 

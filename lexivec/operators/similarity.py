@@ -3,12 +3,11 @@
 Every probe is compared with every candidate of its scope (the same shard,
 or all candidates).  Two physical strategies give the same rows:
 
-* **Broadcast probes** (row count checked against ``broadcast_rows``): the
-  probe vectors are broadcast as one matrix per scope, and each candidate
-  partition is scored with a NumPy matrix product inside ``mapInArrow``.
-  Each Arrow batch forwards only its local top-k per probe (plus anything
-  tied within 1e-6 of the k-th score), so no pair table is ever built.
-* **Blocked cogroup** for larger probe tables: inside each scope, probes
+* **Few probes** (``few_probes=True``, for tables that a parameter of the
+  caller bounds): the probe vectors are broadcast as one matrix per scope, and
+  each candidate partition is scored with a NumPy matrix product inside
+  ``mapInArrow``.  Each Arrow batch forwards only its local top-k per probe.
+* **Blocked cogroup** for probe tables of any size: inside each scope, probes
   and candidates are cut into hash blocks of at most ``block`` rows, and
   every (probe block, candidate block) pair meets in one cogroup group,
   where a NumPy product scores it and only its local top-k per probe is
@@ -21,7 +20,7 @@ Either way the final ranking is the library's exact tie order
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -33,7 +32,6 @@ from pyspark.sql import types as T
 from ..session import ship_package
 from .ranking import top_k
 
-BROADCAST_ROWS = 20000
 PROBE_BLOCK = 512
 BLOCK_ROWS = 4096
 TIE_MARGIN = 1e-6
@@ -89,6 +87,7 @@ def _scored_locally(p: DataFrame, c: DataFrame, scope, probe_keys, extra, candid
             cnorm = batch.column("cnorm").to_numpy(zero_copy_only=False).astype(np.float64)
             scope_vals = [batch.column(sc).to_pylist() for sc in scope]
             scope_keys = list(zip(*scope_vals)) if scope else [()] * n
+            keys = [batch.column(name).to_pylist() for name in candidate_keys]
             excl_key = batch.column(exclude_cand).to_pylist() if exclude_cand else None
             by_scope: dict = {}
             for i, s in enumerate(scope_keys):
@@ -114,14 +113,13 @@ def _scored_locally(p: DataFrame, c: DataFrame, scope, probe_keys, extra, candid
                                 j = position.get(v)
                                 if j is not None:
                                     sims[r, j] = -np.inf
-                    rr, cc = _local_top(sims, k)
+                    rr, cc = local_top(sims, k, lambda: key_ranks([[column[i] for i in idx_list] for column in keys]))
                     if rr.size == 0:
                         continue
                     for si, sc in enumerate(scope):
                         cols[sc].extend([s[si]] * rr.size)
-                    keys = g["keys"]
                     for ki, kc in enumerate(probe_out):
-                        cols[kc].extend(keys[start + r][ki] for r in rr)
+                        cols[kc].extend(g["keys"][start + r][ki] for r in rr)
                     take = idx[cc]
                     for kc in candidate_keys:
                         cols[kc].extend(batch.column(kc).take(pa.array(take)).to_pylist())
@@ -135,12 +133,29 @@ def _scored_locally(p: DataFrame, c: DataFrame, scope, probe_keys, extra, candid
     return c.mapInArrow(run, out_schema)
 
 
-def _local_top(sims: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column indices of each row's k best finite scores, plus anything tied within the margin."""
+def key_ranks(keys: Sequence[Sequence]) -> np.ndarray:
+    """The place of each candidate in the order of its key columns."""
+    order = sorted(range(len(keys[0])), key=lambda j: tuple(column[j] for column in keys))
+    ranks = np.empty(len(order), dtype=np.int64)
+    ranks[order] = np.arange(len(order))
+    return ranks
+
+
+def local_top(sims: np.ndarray, k: int, ranks: Callable[[], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column indices of each row's k best finite scores, plus near ties within the margin.
+
+    Of scores equal to the k-th, only the k with the smallest keys are kept:
+    a zero vector scores 0 with every candidate.
+    """
     m = sims.shape[1]
     if m > k:
         kth = np.partition(sims, m - k, axis=1)[:, m - k]
         keep = (sims >= (kth - TIE_MARGIN)[:, None]) & np.isfinite(sims)
+        crowded = np.flatnonzero((sims == kth[:, None]).sum(axis=1) > k)
+        by_key = ranks() if crowded.size else None
+        for row in crowded:
+            tied = np.flatnonzero(sims[row] == kth[row])
+            keep[row, tied[np.argsort(by_key[tied])[k:]]] = False
     else:
         keep = np.isfinite(sims)
     return np.nonzero(keep)
@@ -168,6 +183,7 @@ def _scored_in_blocks(p, c, scope, probe_keys, extra, candidate_keys, exclude, k
         F.pmod(F.xxhash64(*candidate_keys), F.col("_cb")).cast("int").alias("_cblk"),
         F.explode(F.sequence(F.lit(0), F.col("_pb") - 1)).alias("_pblk"),
     )
+    cc = cc.select(*[F.col(name).alias(name) for name in cc.columns])  # probes may stem from the candidates
     out_schema = T.StructType(
         [p.schema[n] for n in [*scope, *probe_cols]]
         + [c.schema[n] for n in candidate_keys]
@@ -187,7 +203,7 @@ def _scored_in_blocks(p, c, scope, probe_keys, extra, candidate_keys, exclude, k
         for pc, ccol in exclude:
             same = pdf_p[pc].to_numpy()[:, None] == pdf_c[ccol].to_numpy()[None, :]
             sims = np.where(same, -np.inf, sims)
-        rr, ci = _local_top(sims, k)
+        rr, ci = local_top(sims, k, lambda: key_ranks([pdf_c[name].tolist() for name in candidate_keys]))
         out = {n: pdf_p[n].to_numpy()[rr] for n in [*scope, *probe_cols]}
         for n in candidate_keys:
             out[n] = pdf_c[n].to_numpy()[ci]
@@ -228,7 +244,7 @@ def nearest(
     dim: int,
     scope: Sequence[str] = (),
     exclude: Sequence[tuple[str, str]] = (),
-    broadcast_rows: int = BROADCAST_ROWS,
+    few_probes: bool = False,
     block: int = BLOCK_ROWS,
     score_col: str = "score",
 ) -> DataFrame:
@@ -240,7 +256,8 @@ def nearest(
     ``exclude`` lists (probe column, candidate column) pairs that must
     differ (the candidate column must be one candidate key).  Returns scope,
     probe keys, exclude columns, ``rank``, candidate keys and ``score_col``;
-    ties go to the smaller candidate key.
+    ties go to the smaller candidate key.  With ``few_probes``, the probes
+    are sent to every task; the caller must know a bound on their number.
     """
     scope = list(scope)
     extra = [pc for pc, _ in exclude if pc not in probe_keys and pc not in scope]
@@ -255,7 +272,7 @@ def nearest(
     cand_cols = {cc for _, cc in exclude}
     if len(cand_cols) > 1:
         raise ValueError("exclusions must all refer to one candidate column")
-    if p.count() <= broadcast_rows:
+    if few_probes:
         p._lexivec_exclude = list(exclude)
         p._lexivec_exclude_cand = next(iter(cand_cols)) if cand_cols else None
         scored = _scored_locally(p, c, work_scope, probe_keys, extra, candidate_keys, k, dim, score_col)

@@ -10,7 +10,7 @@ from ..operators.chunking import DEFAULT_OVERLAP, DEFAULT_SIZE
 from ..operators.chunking import chunk_words as _chunk_words
 from ..session import read_table, work_dir
 from ..sources.chunk_records import chunk_validate as _chunk_validate
-from ..sources.chunk_records import write_chunk_load
+from ..sources.chunk_records import classified_records, write_chunk_load
 from . import inputs
 
 
@@ -26,8 +26,16 @@ def chunk_validate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_assign(spark: SparkSession, folder: str, num_shards: int = 4) -> DataFrame:
-    """Shard of every document id by the Java string hash, checked against the recorded shard."""
-    c = inputs.chunks(spark, folder)
+    """Shard of every document id by the Java string hash, checked against the recorded shard.
+
+    All records that are valid by themselves count, also those that contradict each other.
+    """
+    return check_shards(read_table(spark, folder, "chunk_records"), num_shards)
+
+
+def check_shards(records: DataFrame, num_shards: int) -> DataFrame:
+    """``doc_id, shard, recorded_shard, mismatch`` for the documents of some chunk records."""
+    c = classified_records(records).where("reason is null or reason = 'conflict'")
     per_doc = c.groupBy("doc_id").agg(
         F.min("shard").alias("recorded_shard"), F.collect_set("shard").alias("_seen")
     )

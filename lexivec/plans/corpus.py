@@ -83,7 +83,7 @@ def token_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     # Token vectors carry each token's count, so the probes need no second pass over the chunks.
     tv = checkpointed(_token_vectors(c, DEFAULT_DIM, "shard", with_freq=True))
     probes = V.top_tokens(tv.select("shard", F.col("token").alias("word"), "freq")).select("shard", "word")
-    return R.token_neighbors(tv.drop("freq"), probes)
+    return R.token_neighbors(tv.drop("freq"), probes, few_probes=True)
 
 
 def token_neighbors_global(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +91,7 @@ def token_neighbors_global(spark: SparkSession, folder: str) -> DataFrame:
     c = inputs.chunks(spark, folder)
     tv = checkpointed(_token_vectors(c, DEFAULT_DIM, "global"))
     probes = V.top_words(V.vocab_by_shard(c)).select(F.lit(0).alias("shard"), "word")
-    return R.token_neighbors(tv, probes).drop("shard")
+    return R.token_neighbors(tv, probes, few_probes=True).drop("shard")
 
 
 def probe_neighbors(spark: SparkSession, folder: str) -> DataFrame:

@@ -111,14 +111,14 @@ def index_from_files(
     embedded = embed_texts(chunked, model).withColumn("shard", shard_of("doc_id", num_shards))
     chunks = materialize(embedded.select(*CHUNK_COLUMNS), f"{out}/_work/embedded")
 
-    store.write_tables(chunks, out)
+    builds = store.write_tables(chunks, out)
     if pairs is None or triplets is None:
         pairs, triplets = default_probes(spark)
     stats = shard_statistics(chunks, pairs, triplets, dim)
-    lines_table = materialize(REP.shard_report_lines(*stats), f"{out}/report_lines")
+    lines_table = materialize(REP.shard_report_lines(chunks.select("shard"), *stats), f"{out}/report_lines")
     REP.write_report_files(lines_table, f"{out}/reports")
-    store.write_manifest(spark, out, build_params(size, overlap, num_shards, model, dim))
-    return spark.read.parquet(f"{out}/chunks").select(*CHUNK_COLUMNS)
+    store.write_record(spark, out, build_params(size, overlap, num_shards, model, dim), builds, list(builds))
+    return store.read_chunks(spark, out)[0]
 
 
 def build_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +127,8 @@ def build_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _chunk_params(num_shards: int = 4) -> dict:
-    return {"source": "chunk_records", "num_shards": num_shards, "dim": DEFAULT_DIM}
+    """Parameters of an index of ready-made chunks, whose windows and model are those of the records."""
+    return {"size": "recorded", "overlap": "recorded", "num_shards": num_shards, "model": "recorded", "dim": DEFAULT_DIM}
 
 
 def write_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,16 +177,13 @@ def reshard_index(spark: SparkSession, folder: str, num_shards: int = 16) -> Dat
     out = work_dir(spark, "index")
     chunks = materialize(inputs.chunks(spark, folder), f"{out}/_work/source")
     moved = reshard(chunks, num_shards)
-    new_chunks = chunks.join(moved.select("doc_id", "chunk_id", "new_shard"), ["doc_id", "chunk_id"]).withColumn(
-        "shard", F.col("new_shard")
-    ).select(*CHUNK_COLUMNS)
-    store.write_tables(new_chunks, out)
+    builds = store.write_tables(chunks.withColumn("shard", shard_of("doc_id", num_shards)), out)
     pairs = read_table(spark, folder, "word_pairs").select("pair_id", "word1", "word2")
     triplets = read_table(spark, folder, "word_triplets").select("triplet_id", "a", "b", "c")
-    stored = spark.read.parquet(f"{out}/chunks").select(*CHUNK_COLUMNS)
-    lines = materialize(REP.shard_report_lines(*shard_statistics(stored, pairs, triplets)), f"{out}/report_lines")
+    stored = chunks.withColumn("shard", shard_of("doc_id", num_shards)).select(*CHUNK_COLUMNS)
+    lines = materialize(REP.shard_report_lines(stored.select("shard"), *shard_statistics(stored, pairs, triplets)), f"{out}/report_lines")
     REP.write_report_files(lines, f"{out}/reports")
-    store.write_manifest(spark, out, _chunk_params(num_shards))
+    store.write_record(spark, out, _chunk_params(num_shards), builds, list(builds))
     return moved
 
 
@@ -207,10 +205,9 @@ def answer_question(
     report_lines = spark.read.parquet(f"{out}/report_lines").withColumn("line_id", F.lit(0).cast("bigint"))
     REP.write_merged_stats(report_lines, f"{out}/merged-stats")
 
-    chunks = spark.read.parquet(f"{out}/chunks").select(*CHUNK_COLUMNS)
+    chunks = store.read_chunks(spark, out)[0]
     index = S.SearchIndex(
-        postings=spark.read.parquet(f"{out}/postings").select("shard", "term", "doc_id", "chunk_id", "tf", "dl"),
-        shard_stats=spark.read.parquet(f"{out}/shard_stats").select("shard", "n_chunks", "total_len"),
+        postings=store.open_table(spark, out, "postings"), shard_stats=store.open_table(spark, out, "shard_stats")
     )
     q = spark.createDataFrame([(0, question)], "query_id bigint, query string")
     hits = materialize(S.search_hits(S.bm25_search(index, q, k), chunks), f"{out}/answers/hits")

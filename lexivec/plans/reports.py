@@ -57,7 +57,7 @@ def shard_statistics(chunks: DataFrame, pairs: DataFrame, triplets: DataFrame, d
     counted = checkpointed(token_vectors(chunks, dim, "shard", with_freq=True))
     vocab = counted.select("shard", F.col("token").alias("word"), "freq")
     tv = counted.drop("freq")
-    neighbors = R.token_neighbors(tv, V.top_tokens(vocab).select("shard", "word"), dim=dim)
+    neighbors = R.token_neighbors(tv, V.top_tokens(vocab).select("shard", "word"), dim=dim, few_probes=True)
     similarities = R.word_similarity(tv, pairs, dim)
     analogies = R.word_analogy(tv, triplets, dim)
     return vocab, neighbors, similarities, analogies
@@ -74,7 +74,7 @@ def write_shard_reports(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "shard-reports")
     chunks = materialize(inputs.chunks(spark, folder), out + "/chunks")
     stats = shard_statistics(chunks, *_probes(spark, folder))
-    lines = materialize(REP.shard_report_lines(*stats), out + "/lines")
+    lines = materialize(REP.shard_report_lines(chunks.select("shard"), *stats), out + "/lines")
     REP.write_report_files(lines, out + "/csv")
     return lines
 

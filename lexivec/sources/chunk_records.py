@@ -40,9 +40,10 @@ REASONS = ("malformed", "bad_field", "no_vec", "bad_vec", "wrong_dim", "conflict
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _NUMERIC_ARRAY = r"^ARRAY<(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))>$"
-# A JSON object starts with '{' and ends with '}', each beside JSON white space only.
 _OBJECT_START = "^[ \\t\\n\\r]*\\{"
-_OBJECT_END = "\\}[ \\t\\n\\r]*$"
+# The parser ignores what follows a complete value.  So a record is parsed as the first element of a list
+# that this mark ends: text after the object breaks the list, or gives it another length.
+_END_MARK = "end of record"
 
 
 def _type_of(parsed: Column, path: str) -> Column:
@@ -68,23 +69,24 @@ def decode_records(records: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
     parsed = spread(records.select("record_id", "shard", "value")).select(
         "record_id",
         "shard",
-        (F.col("value").rlike(_OBJECT_START) & F.col("value").rlike(_OBJECT_END)).alias("_braced"),
-        F.try_parse_json(F.col("value")).alias("_j"),
+        F.col("value").rlike(_OBJECT_START).alias("_braced"),
+        F.try_parse_json(F.concat(F.lit("["), "value", F.lit(f',"{_END_MARK}"]'))).alias("_j"),
     )
     j = F.col("_j")
+    alone = (F.size(F.try_variant_get(j, "$", "array<variant>")) == 2) & (F.try_variant_get(j, "$[1]", "string") == _END_MARK)
     fields = parsed.select(
         "record_id",
         "shard",
-        (j.isNotNull() & F.col("_braced")).alias("_object"),
-        _type_of(j, "$.doc_id").alias("_t_doc"),
-        _type_of(j, "$.chunk_id").alias("_t_cid"),
-        _type_of(j, "$.text").alias("_t_text"),
-        _type_of(j, "$.vec").alias("_t_vec"),
-        F.try_variant_get(j, "$.doc_id", "string").alias("_doc"),
-        F.try_variant_get(j, "$.chunk_id", "bigint").alias("_cid"),
-        F.try_variant_get(j, "$.text", "string").alias("_text"),
-        F.try_variant_get(j, "$.vec", "array<float>").alias("_vec"),
-        F.size(F.try_variant_get(j, "$.vec", "array<variant>")).alias("_vec_n"),
+        F.coalesce(alone & F.col("_braced"), F.lit(False)).alias("_object"),
+        _type_of(j, "$[0].doc_id").alias("_t_doc"),
+        _type_of(j, "$[0].chunk_id").alias("_t_cid"),
+        _type_of(j, "$[0].text").alias("_t_text"),
+        _type_of(j, "$[0].vec").alias("_t_vec"),
+        F.try_variant_get(j, "$[0].doc_id", "string").alias("_doc"),
+        F.try_variant_get(j, "$[0].chunk_id", "bigint").alias("_cid"),
+        F.try_variant_get(j, "$[0].text", "string").alias("_text"),
+        F.try_variant_get(j, "$[0].vec", "array<float>").alias("_vec"),
+        F.size(F.try_variant_get(j, "$[0].vec", "array<variant>")).alias("_vec_n"),
     )
     t_doc, t_cid, t_text, t_vec = (F.col(c) for c in ("_t_doc", "_t_cid", "_t_text", "_t_vec"))
     cid, vec_f, vec_n = F.col("_cid"), F.col("_vec"), F.col("_vec_n")
@@ -119,27 +121,39 @@ def decode_records(records: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
     )
 
 
-def _resolve(decoded: DataFrame) -> DataFrame:
-    """Mark conflicts and repeats among per-record-valid rows (one shuffle)."""
-    key = Window.partitionBy("doc_id", "chunk_id")
+def classify(decoded: DataFrame) -> DataFrame:
+    """Every decoded record once, with ``kind``: ``chunk`` (kept), ``reject`` (with reason) or ``repeat`` (dropped).
+
+    One window over all records finds repeats and conflicts.  Records that
+    fail a per-record check get a key of their own there, so they spread over
+    tasks instead of gathering under a null key.  ``key_doc`` and
+    ``key_chunk`` are ``doc_id`` and ``chunk_id`` for all others; the result
+    is partitioned by them.
+    """
+    valid = F.col("reason").isNull()
+    own = F.concat(F.lit("\0record "), F.col("record_id").cast("string"))
+    keyed = decoded.withColumn("key_doc", F.when(valid, F.col("doc_id")).otherwise(own)).withColumn(
+        "key_chunk", F.when(valid, F.col("chunk_id")).otherwise(F.lit(-1))
+    )
+    key = Window.partitionBy("key_doc", "key_chunk")
     content = F.struct("shard", "text", "vec")
-    valid = decoded.where(F.col("reason").isNull())
-    return (
-        valid.withColumn("_lo", F.min(content).over(key))
+    marked = (
+        keyed.withColumn("_lo", F.min(content).over(key))
         .withColumn("_hi", F.max(content).over(key))
         .withColumn("_n", F.row_number().over(key.orderBy("record_id")))
-        .withColumn("_conflict", F.col("_lo") != F.col("_hi"))
+    )
+    conflict = valid & (F.col("_lo") != F.col("_hi"))
+    return marked.select(
+        "record_id", *CHUNK_COLUMNS, "key_doc", "key_chunk",
+        F.when(conflict, F.lit("conflict")).otherwise(F.col("reason")).alias("reason"),
+        F.when(~valid | conflict, F.lit("reject")).when(F.col("_n") == 1, F.lit("chunk"))
+        .otherwise(F.lit("repeat")).alias("kind"),
     )
 
 
-def resolve_decoded(decoded: DataFrame) -> ChunkLoad:
-    """Chunks and conflict rejects from already-decoded records (valid ones only are used)."""
-    resolved = _resolve(decoded)
-    chunks = resolved.where(~F.col("_conflict") & (F.col("_n") == 1)).select(*CHUNK_COLUMNS)
-    conflicts = resolved.where(F.col("_conflict")).select(
-        "record_id", "shard", "doc_id", "chunk_id", F.lit("conflict").alias("reason")
-    )
-    return ChunkLoad(chunks=chunks, rejects=conflicts)
+def classified_records(records: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
+    """Decode and :func:`classify` chunk records."""
+    return classify(decode_records(records, dim))
 
 
 def load_chunks(records: DataFrame, dim: int = DEFAULT_DIM) -> ChunkLoad:
@@ -148,17 +162,20 @@ def load_chunks(records: DataFrame, dim: int = DEFAULT_DIM) -> ChunkLoad:
     ``chunks`` has one row per (doc_id, chunk_id): shard, doc_id, chunk_id,
     text (byte for byte) and vec (array<float>).  ``rejects`` has
     record_id, shard, doc_id, chunk_id and reason for every refused record.
+    Both are chosen after the window over all records: a filter on the
+    reason before it would parse each record again for every condition.
     """
-    decoded = decode_records(records, dim)
-    resolved = _resolve(decoded)
-    chunks = resolved.where(~F.col("_conflict") & (F.col("_n") == 1)).select(*CHUNK_COLUMNS)
-    conflicts = resolved.where(F.col("_conflict")).select(
-        "record_id", "shard", "doc_id", "chunk_id", F.lit("conflict").alias("reason")
-    )
-    invalid = decoded.where(F.col("reason").isNotNull()).select(
-        "record_id", "shard", "doc_id", "chunk_id", "reason"
+    return resolve_decoded(decode_records(records, dim))
+
+
+def resolve_decoded(decoded: DataFrame) -> ChunkLoad:
+    """Chunks and rejects from records that are decoded already."""
+    classified = classify(decoded)
+    chunks = classified.where(F.col("kind") == "chunk").select(
+        "shard", F.col("key_doc").alias("doc_id"), F.col("key_chunk").alias("chunk_id"), "text", "vec"
     )
-    return ChunkLoad(chunks=chunks, rejects=invalid.unionByName(conflicts))
+    rejects = classified.where(F.col("kind") == "reject").select("record_id", "shard", "doc_id", "chunk_id", "reason")
+    return ChunkLoad(chunks=chunks, rejects=rejects)
 
 
 def chunk_validate(records: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
@@ -167,35 +184,6 @@ def chunk_validate(records: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
     return rejects.groupBy("shard", "reason").agg(F.count(F.lit(1)).alias("n_records"))
 
 
-def classified_records(records: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
-    """Every record once, with ``kind``: ``chunk`` (kept), ``reject`` (with reason) or ``repeat`` (dropped).
-
-    The same rules as :func:`load_chunks`, in a single pass: one shuffle and
-    window over all records.  Records that fail a per-record check are keyed
-    by their own record_id, so they spread over tasks instead of gathering
-    under a null key.
-    """
-    decoded = decode_records(records, dim)
-    valid = F.col("reason").isNull()
-    key = Window.partitionBy(
-        F.when(valid, F.col("doc_id")).otherwise(F.col("record_id").cast("string")),
-        F.when(valid, F.col("chunk_id")),
-    )
-    content = F.struct("shard", "text", "vec")
-    marked = (
-        decoded.withColumn("_lo", F.min(content).over(key))
-        .withColumn("_hi", F.max(content).over(key))
-        .withColumn("_n", F.row_number().over(key.orderBy("record_id")))
-    )
-    conflict = valid & (F.col("_lo") != F.col("_hi"))
-    return marked.select(
-        "record_id", *CHUNK_COLUMNS,
-        F.when(conflict, F.lit("conflict")).otherwise(F.col("reason")).alias("reason"),
-        F.when(~valid | conflict, F.lit("reject")).when(F.col("_n") == 1, F.lit("chunk"))
-        .otherwise(F.lit("repeat")).alias("kind"),
-    )
-
-
 def write_chunk_load(records: DataFrame, path: str, dim: int = DEFAULT_DIM) -> ChunkLoad:
     """Decode ``records`` once and store the chunk table (partitioned by shard) and the rejects; read both back.
 
@@ -203,7 +191,7 @@ def write_chunk_load(records: DataFrame, path: str, dim: int = DEFAULT_DIM) -> C
     once, and a failed job leaves neither half visible as complete.
     """
     spark = records.sparkSession
-    table = classified_records(records, dim).where(F.col("kind") != "repeat")
+    table = classified_records(records, dim).where(F.col("kind") != "repeat").drop("key_doc", "key_chunk")
     table.write.mode("overwrite").partitionBy("kind", "shard").parquet(f"{path}/records")
     stored = spark.read.parquet(f"{path}/records")
     chunks = stored.where(F.col("kind") == "chunk").select(*CHUNK_COLUMNS)

@@ -1,32 +1,43 @@
-"""The stored index: shard-partitioned Parquet tables plus a completion manifest.
+"""The stored index: Parquet tables partitioned by build and shard, and records of what is complete.
 
 Layout under an index folder::
 
-    chunks/shard=<n>/        shard, doc_id, chunk_id, text, vec
-    postings/shard=<n>/      term, doc_id, chunk_id, tf, dl (sorted by term)
-    term_stats/shard=<n>/    term, df, n_chunks, total_len
-    shard_stats/shard=<n>/   n_chunks, total_len
-    _manifest/shard=<n>/     path, n_chunks, n_docs, status, params  (written last)
-
-The manifest has one record per shard and is written only after that
-shard's data, so a reader (or a restarted build) trusts exactly the shards
-it lists with the expected parameters.  Whole rebuilds overwrite every
-table; single shards are replaced with dynamic partition overwrite, which
-leaves other shards' files untouched.
+    chunks/build=<b>/shard=<n>/        doc_id, chunk_id, text, vec
+    postings/build=<b>/shard=<n>/      term, doc_id, chunk_id, tf, dl (sorted by term)
+    term_stats/build=<b>/shard=<n>/    term, df, n_chunks, total_len
+    shard_stats/build=<b>/shard=<n>/   n_chunks, total_len
+    records/<number>/                  the whole index: parameters, expected shards, and each finished shard's build
+
+Every write makes a new build and touches no stored file.  It counts only
+once a record names it, and records are written last.  The record with the
+highest number is the index: readers open exactly the shards and builds that
+it lists, so a stopped write leaves the earlier index as it was.  An index is
+complete when its record lists every expected shard.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import search as S
 from .chunk_records import CHUNK_COLUMNS
 
-CHUNK_TABLE_SCHEMA = "doc_id string, chunk_id int, text string, vec array<float>, shard int"
-MANIFEST = "_manifest"
+SCHEMAS = {
+    "chunks": "doc_id string, chunk_id int, text string, vec array<float>",
+    "postings": "term string, doc_id string, chunk_id int, tf bigint, dl bigint",
+    "term_stats": "term string, df bigint, n_chunks bigint, total_len bigint",
+    "shard_stats": "n_chunks bigint, total_len bigint",
+}
+RECORD_SCHEMA = (
+    "params string, expected array<int>, "
+    "shards array<struct<shard: int, build: string, path: string, n_chunks: bigint, n_docs: bigint>>"
+)
+POSTING_SPLITS = 16  # tasks that share the postings of one shard
 
 
 def canonical_params(params: Mapping[str, object]) -> str:
@@ -34,56 +45,100 @@ def canonical_params(params: Mapping[str, object]) -> str:
     return ";".join(f"{k}={params[k]}" for k in sorted(params))
 
 
-def _writer(df: DataFrame, only_shards: bool):
-    w = df.write.partitionBy("shard").mode("overwrite")
-    return w.option("partitionOverwriteMode", "dynamic" if only_shards else "static")
+def _stored(spark: SparkSession, path: str, table: str, builds: Mapping[str, list[int]], **options: str) -> DataFrame:
+    """The rows of the given shards of each build, with ``shard`` first."""
+    if not builds:
+        return spark.createDataFrame([], f"shard int, {SCHEMAS[table]}")
+    rows = spark.read.options(**options).schema(f"{SCHEMAS[table]}, build string, shard int").parquet(f"{path}/{table}")
+    wanted = [(F.col("build") == build) & F.col("shard").isin(shards) for build, shards in builds.items()]
+    return rows.where(reduce(Column.__or__, wanted)).drop("build").select("shard", *rows.drop("build", "shard").columns)
 
 
-def write_tables(chunks: DataFrame, path: str, only_shards: bool = False) -> None:
-    """Write the chunk table and its search tables (whole, or just the shards present)."""
-    index = S.build_index(chunks)
-    _writer(chunks.select(*CHUNK_COLUMNS), only_shards).parquet(f"{path}/chunks")
-    postings = index.postings.repartition("shard").sortWithinPartitions("shard", "term")
-    _writer(postings, only_shards).parquet(f"{path}/postings")
-    _writer(index.term_stats, only_shards).parquet(f"{path}/term_stats")
-    _writer(index.shard_stats, only_shards).parquet(f"{path}/shard_stats")
+def write_tables(chunks: DataFrame, path: str) -> dict[int, str]:
+    """Store chunks and their search tables as a new build; returns the build of each shard written.
 
-
-def write_manifest(spark: SparkSession, path: str, params: Mapping[str, object], shards: list[int] | None = None,
-                   only_shards: bool = False) -> DataFrame:
-    """Record the stored shards (all, or ``shards``) as complete with ``params``; returns the records."""
-    stored = spark.read.parquet(f"{path}/chunks")
-    if shards is not None:
-        stored = stored.where(F.col("shard").isin(shards))
-    records = stored.groupBy("shard").agg(
+    The chunks are read once; the search tables come from the stored rows.
+    The postings of a shard are written by several tasks.
+    """
+    spark, build = chunks.sparkSession, f"b{uuid4().hex[:12]}"
+
+    def write(table: str, rows: DataFrame) -> None:
+        rows.write.partitionBy("shard").parquet(f"{path}/{table}/build={build}")
+
+    write("chunks", chunks.select(*CHUNK_COLUMNS))
+    layout = spark.read.schema("build string, shard int").parquet(f"{path}/chunks")
+    shards = sorted(row.shard for row in layout.where(F.col("build") == build).select("shard").distinct().collect())
+    builds = {build: shards} if shards else {}
+    postings = S.build_postings(_stored(spark, path, "chunks", builds))
+    split = F.pmod(F.xxhash64("term"), F.lit(POSTING_SPLITS))
+    write("postings", postings.repartition("shard", split).sortWithinPartitions("shard", "term"))
+    postings = _stored(spark, path, "postings", builds)
+    write("shard_stats", S.shard_stats_of_postings(postings))
+    write("term_stats", S.term_stats(postings, _stored(spark, path, "shard_stats", builds)))
+    return dict.fromkeys(shards, build)
+
+
+def _last_record(spark: SparkSession, path: str) -> int:
+    """The number of the newest finished record, or 0."""
+    folder, fs = _hadoop_path(spark, f"{path}/records")
+    if not fs.exists(folder):
+        return 0
+    numbers = [entry.getPath().getName() for entry in fs.listStatus(folder)]
+    return max([int(n) for n in numbers if exists(spark, f"{path}/records/{n}/_SUCCESS")], default=0)
+
+
+def current_record(spark: SparkSession, path: str):
+    """The newest record as a row of ``RECORD_SCHEMA``, or None."""
+    number = _last_record(spark, path)
+    return spark.read.schema(RECORD_SCHEMA).json(f"{path}/records/{number}").first() if number else None
+
+
+def write_record(spark: SparkSession, path: str, params: Mapping[str, object], builds: Mapping[int, str],
+                 expected: list[int]) -> DataFrame:
+    """Make ``builds`` (shard to build) the index; it is complete if that covers all ``expected`` shards."""
+    by_build: dict[str, list[int]] = {}
+    for shard, build in builds.items():
+        by_build.setdefault(build, []).append(shard)
+    counted = _stored(spark, path, "chunks", by_build).groupBy("shard").agg(
         F.count(F.lit(1)).alias("n_chunks"), F.countDistinct("doc_id").alias("n_docs")
-    ).select(
-        "shard",
-        F.concat(F.lit(f"{path}/chunks/shard="), F.col("shard").cast("string")).alias("path"),
-        "n_chunks",
-        "n_docs",
-        F.lit("complete").alias("status"),
-        F.lit(canonical_params(params)).alias("params"),
-    )
-    _writer(records, only_shards).json(f"{path}/{MANIFEST}")
+    ).collect()
+    shards = [(r.shard, builds[r.shard], f"{path}/chunks/build={builds[r.shard]}/shard={r.shard}", r.n_chunks, r.n_docs)
+              for r in sorted(counted)]
+    record = spark.createDataFrame([(canonical_params(params), sorted(expected), shards)], RECORD_SCHEMA)
+    record.coalesce(1).write.json(f"{path}/records/{_last_record(spark, path) + 1}")
     return read_manifest(spark, path)
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame | None:
-    """The manifest records (``shard, path, n_chunks, n_docs, status, params``), or None."""
-    if not exists(spark, f"{path}/{MANIFEST}"):
+    """One row per finished shard (``shard, path, n_chunks, n_docs, status, params``), or None without a record."""
+    number = _last_record(spark, path)
+    if not number:
         return None
-    m = spark.read.schema(
-        "path string, n_chunks bigint, n_docs bigint, status string, params string, shard int"
-    ).json(f"{path}/{MANIFEST}")
-    return m.select("shard", "path", "n_chunks", "n_docs", "status", "params")
+    record = spark.read.schema(RECORD_SCHEMA).json(f"{path}/records/{number}")
+    return record.select("params", F.inline("shards")).select(
+        "shard", "path", "n_chunks", "n_docs", F.lit("complete").alias("status"), "params"
+    )
 
 
 def write_index(chunks: DataFrame, path: str, params: Mapping[str, object]) -> DataFrame:
-    """Replace the whole index with ``chunks`` and its search tables; manifest last."""
-    spark = chunks.sparkSession
-    write_tables(chunks, path)
-    return write_manifest(spark, path, params)
+    """Replace the whole index with ``chunks`` and its search tables; the record comes last."""
+    builds = write_tables(chunks, path)
+    return write_record(chunks.sparkSession, path, params, builds, list(builds))
+
+
+def _builds(record) -> dict[int, str]:
+    return {shard.shard: shard.build for shard in record.shards} if record else {}
+
+
+def open_table(spark: SparkSession, path: str, table: str, **options: str) -> DataFrame:
+    """One table of the index (``chunks``, ``postings``, ``term_stats`` or ``shard_stats``), all finished shards."""
+    record = current_record(spark, path)
+    if record is None:
+        raise FileNotFoundError(f"no finished index under {path}")
+    by_build: dict[str, list[int]] = {}
+    for shard, build in _builds(record).items():
+        by_build.setdefault(build, []).append(shard)
+    return _stored(spark, path, table, by_build, **options)
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -113,27 +168,19 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_chunks(spark: SparkSession, path: str, skip_unreadable: bool = False) -> tuple[DataFrame, list[str]]:
-    """Open all shards as one chunk table; returns (chunks, skipped files).
+    """Open all finished shards as one chunk table; returns (chunks, skipped files).
 
     Unreadable files fail the read unless ``skip_unreadable``; then the
     rows of readable files are returned and the skipped files listed.
-    An empty or missing folder is an error.
+    A folder without a finished index is an error.
     """
-    folder = f"{path}/chunks"
-    files = data_files(spark, folder)
-    if not files:
-        raise FileNotFoundError(f"no stored chunks under {folder}")
-    reader = spark.read.schema(CHUNK_TABLE_SCHEMA).option("ignoreCorruptFiles", str(skip_unreadable).lower())
-    chunks = reader.parquet(folder).select(*CHUNK_COLUMNS)
+    chunks = open_table(spark, path, "chunks", ignoreCorruptFiles=str(skip_unreadable).lower())
     skipped: list[str] = []
     if skip_unreadable:
-        seen = {
-            r.f for r in reader.parquet(folder).select(F.col("_metadata.file_path").alias("f")).distinct().collect()
-        }
-        for f in files:
-            if f not in seen and not _readable(spark, f):
-                skipped.append(f)
-    return chunks, skipped
+        seen = {r.f for r in chunks.select(F.col("_metadata.file_path").alias("f")).distinct().collect()}
+        folders = [shard.path for shard in current_record(spark, path).shards]
+        skipped = [f for folder in folders for f in data_files(spark, folder) if f not in seen and not _readable(spark, f)]
+    return chunks.select(*CHUNK_COLUMNS), skipped
 
 
 def _readable(spark: SparkSession, file: str) -> bool:
@@ -146,56 +193,48 @@ def _readable(spark: SparkSession, file: str) -> bool:
 
 
 def replace_shard(spark: SparkSession, path: str, shard: int, rows: DataFrame, params: Mapping[str, object]) -> DataFrame:
-    """Rebuild one shard in place from ``rows``; other shards' files are untouched.
+    """Rebuild one shard from ``rows``; other shards' files are untouched.
 
-    The shard's data is committed by Spark's dynamic partition overwrite (a
-    failed job leaves the old shard), then its manifest record is rewritten.
+    The new shard is a build of its own and takes effect with the record
+    that names it, so a failure at any point leaves the old shard in use.
     """
-    new = rows.select(*CHUNK_COLUMNS).where(F.col("shard") == shard)
-    write_tables(new, path, only_shards=True)
-    write_manifest(spark, path, params, [shard], only_shards=True)
-    chunks, _ = read_chunks(spark, path)
-    return chunks
+    record = current_record(spark, path)
+    new = write_tables(rows.select(*CHUNK_COLUMNS).where(F.col("shard") == shard), path)
+    others = {k: build for k, build in _builds(record).items() if k != shard}
+    write_record(spark, path, params, {**others, **new}, [s for s in record.expected if s != shard or new])
+    return read_chunks(spark, path)[0]
 
 
 def completed_shards(spark: SparkSession, path: str, params: Mapping[str, object]) -> set[int]:
-    """Shards whose manifest record is complete with these parameters."""
-    m = read_manifest(spark, path)
-    if m is None:
-        return set()
-    ok = m.where((F.col("status") == "complete") & (F.col("params") == canonical_params(params)))
-    return {r.shard for r in ok.select("shard").collect()}
+    """Shards that the index holds, if it was built with these parameters."""
+    record = current_record(spark, path)
+    return set(_builds(record)) if record and record.params == canonical_params(params) else set()
 
 
 def can_reuse(spark: SparkSession, path: str, params: Mapping[str, object]) -> bool:
-    """True when every stored shard has a complete manifest record with these parameters."""
-    done = completed_shards(spark, path, params)
-    if not done or not exists(spark, f"{path}/chunks"):
-        return False
-    stored = {r.shard for r in spark.read.parquet(f"{path}/chunks").select("shard").distinct().collect()}
-    return bool(stored) and stored <= done
+    """True when the index was built with these parameters and holds every expected shard."""
+    record = current_record(spark, path)
+    return bool(record) and record.params == canonical_params(params) and set(record.expected) <= set(_builds(record))
 
 
 def reuse_or_build(spark: SparkSession, path: str, chunks: DataFrame, params: Mapping[str, object]) -> str:
     """Reuse a complete index with equal parameters; otherwise rebuild it whole. Returns the action."""
-    done = completed_shards(spark, path, params)
-    stored = {r.shard for r in spark.read.parquet(f"{path}/chunks").select("shard").distinct().collect()} \
-        if exists(spark, f"{path}/chunks") else set()
-    if done and stored and stored <= done:
+    if can_reuse(spark, path, params):
         return "reuse"
     write_index(chunks, path, params)
     return "build"
 
 
 def resume_build(spark: SparkSession, path: str, chunks: DataFrame, params: Mapping[str, object]) -> list[int]:
-    """Finish a stopped build: keep completed shards, replace the others whole; manifest last.
+    """Finish a stopped build: keep finished shards, write the others whole; the record comes last.
 
-    Returns the shards written (empty when everything was complete).
+    Shards built with other parameters are not kept.  Returns the shards
+    written (empty when everything was complete).
     """
+    if can_reuse(spark, path, params):
+        return []
     done = completed_shards(spark, path, params)
-    todo = chunks.where(~F.col("shard").isin(list(done))) if done else chunks
-    shards = sorted(r.shard for r in todo.select("shard").distinct().collect())
-    if shards:
-        write_tables(todo, path, only_shards=True)
-        write_manifest(spark, path, params, shards, only_shards=True)
-    return shards
+    kept = {shard: build for shard, build in _builds(current_record(spark, path)).items() if shard in done}
+    new = write_tables(chunks.where(~F.col("shard").isin(list(done))) if done else chunks, path)
+    write_record(spark, path, params, {**kept, **new}, [*kept, *new])
+    return sorted(new)

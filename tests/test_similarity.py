@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from lexivec.operators.similarity import nearest
+from lexivec.operators.similarity import local_top, nearest
 
 DIM = 4
 
@@ -55,7 +55,7 @@ def test_nearest_matches_brute_force(spark, path):
     rng = np.random.default_rng(3)
     probes, cands, p, c = tables(spark, rng)
     k = 5
-    options = {"broadcast_rows": 10_000} if path == "broadcast" else {"broadcast_rows": 0, "block": 7}
+    options = {"few_probes": True} if path == "broadcast" else {"block": 7}
     got = nearest(p, c, ["token"], ["neighbor"], k, DIM, scope=["shard"],
                   exclude=[("token", "neighbor")], **options)
     rows = {(r.shard, r.token, r.rank, r.neighbor, round(r.similarity, 6))
@@ -66,7 +66,7 @@ def test_nearest_matches_brute_force(spark, path):
 def test_blocked_path_builds_no_pair_table(spark):
     rng = np.random.default_rng(4)
     _, _, p, c = tables(spark, rng)
-    got = nearest(p, c, ["token"], ["neighbor"], 3, DIM, scope=["shard"], broadcast_rows=0, block=7)
+    got = nearest(p, c, ["token"], ["neighbor"], 3, DIM, scope=["shard"], block=7)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "FlatMapCoGroupsInPandas" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
@@ -75,8 +75,15 @@ def test_blocked_path_builds_no_pair_table(spark):
 def test_global_scope(spark):
     rng = np.random.default_rng(5)
     probes, cands, p, c = tables(spark, rng)
-    got = nearest(p.drop("shard"), c.drop("shard"), ["token"], ["neighbor"], 4, DIM, broadcast_rows=0, block=11)
+    got = nearest(p.drop("shard"), c.drop("shard"), ["token"], ["neighbor"], 4, DIM, block=11)
     rows = {(0, r.token, r.rank, r.neighbor, round(r.score, 6)) for r in got.collect()}
     flat_p = [(0, w, v) for _, w, v in probes]
     flat_c = [(0, w, v) for _, w, v in cands]
     assert rows == brute_force(flat_p, flat_c, 4, exclude_same=False)
+
+
+def test_zero_probe_forwards_k_candidates_of_each_block():
+    sims = np.zeros((1, 4096))
+    rows, columns = local_top(sims, 4, lambda: np.arange(4096)[::-1])
+    assert rows.tolist() == [0] * 4
+    assert sorted(columns.tolist()) == [4092, 4093, 4094, 4095]  # the smallest keys

@@ -74,11 +74,12 @@ def test_replace_shard_leaves_other_shards_untouched(spark):
     chunks = odd_chunks(spark)
     path = new_folder()
     store.write_index(chunks, path, PARAMS)
-    before = {f: t for f, t in file_times(path + "/chunks").items() if "shard=1" not in f}
+    before = file_times(path + "/chunks")
     new_rows = chunks.where("shard = 1").withColumn("text", F.upper("text"))
     back = store.replace_shard(spark, path, 1, new_rows, PARAMS)
-    after = {f: t for f, t in file_times(path + "/chunks").items() if "shard=1" not in f}
-    assert before == after
+    after = file_times(path + "/chunks")
+    assert before == {f: after[f] for f in before}
+    assert all("shard=1" in f for f in set(after) - set(before) if f.endswith(".parquet"))
     expected = as_set(chunks.where("shard != 1")) | as_set(new_rows)
     assert as_set(back) == expected
 
@@ -94,12 +95,43 @@ def test_reuse_needs_a_complete_index_with_equal_parameters(spark):
     assert not store.can_reuse(spark, path + "/index", PARAMS)
 
 
+def stop_after_first_shard(spark, chunks, path):
+    """A build of three shards that stopped when only shard 0 was recorded."""
+    done = store.write_tables(chunks.where("shard = 0"), path)
+    store.write_record(spark, path, PARAMS, done, [0, 1, 2])
+    store.write_tables(chunks.where("shard = 1 and chunk_id < 3"), path)
+
+
+def test_partly_finished_index_is_not_reused(spark):
+    chunks = odd_chunks(spark)
+    path = new_folder()
+    stop_after_first_shard(spark, chunks, path)
+    assert not store.can_reuse(spark, path, PARAMS)
+    assert store.reuse_or_build(spark, path, chunks, PARAMS) == "build"
+    assert as_set(store.read_chunks(spark, path)[0]) == as_set(chunks)
+
+
+def test_stopped_rebuild_leaves_the_earlier_index(spark):
+    chunks = odd_chunks(spark)
+    path = new_folder()
+    store.write_index(chunks, path, PARAMS)
+    store.write_tables(chunks.where("shard = 0").withColumn("text", F.lit("new")), path)  # stopped before its record
+    assert as_set(store.read_chunks(spark, path)[0]) == as_set(chunks)
+    assert store.can_reuse(spark, path, PARAMS)
+
+
+def test_resume_with_other_parameters_rebuilds_everything(spark):
+    chunks = odd_chunks(spark)
+    path = new_folder()
+    stop_after_first_shard(spark, chunks.withColumn("text", F.lit("old")), path)
+    assert store.resume_build(spark, path, chunks, {**PARAMS, "dim": 8}) == [0, 1, 2]
+    assert as_set(store.read_chunks(spark, path)[0]) == as_set(chunks)
+
+
 def test_resume_finishes_only_incomplete_shards(spark):
     chunks = odd_chunks(spark)
     path = new_folder()
-    # A build stopped after shard 0 was recorded: data of all shards, a manifest record for shard 0 only.
-    store.write_tables(chunks.where("shard = 0"), path)
-    store.write_manifest(spark, path, PARAMS, [0])
+    stop_after_first_shard(spark, chunks, path)
     assert store.resume_build(spark, path, chunks, PARAMS) == [1, 2]
     assert store.completed_shards(spark, path, PARAMS) == {0, 1, 2}
     back, _ = store.read_chunks(spark, path)
@@ -159,3 +191,30 @@ def test_one_pass_store_equals_load(spark, sf001):
     assert sorted(tuple(r) for r in stored.rejects.select(*cols).collect()) == sorted(
         tuple(r) for r in expected.rejects.select(*cols).collect()
     )
+
+
+def test_text_after_the_object_is_malformed(spark):
+    # Made-up records: a valid object followed by something else.
+    good = '{"doc_id":"a.pdf","chunk_id":0,"text":"x","vec":[1,0,0,0]}'
+    values = [f" {good}\n", good + "}", f"{good} {good}", f"{good},{good}", f"{good}] [{good}", f"[{good}]", "{}"]
+    raw = spark.createDataFrame(list(enumerate(values)), "record_id bigint, value string").withColumn("shard", F.lit(0))
+    load = load_chunks(raw, dim=4)
+    assert load.chunks.count() == 1
+    reasons = {r.record_id: r.reason for r in load.rejects.collect()}
+    assert reasons == {**dict.fromkeys(range(1, 6), "malformed"), 6: "bad_field"}
+
+
+def test_each_record_is_parsed_once(spark, sf0001):
+    from lexivec.plans import inputs
+
+    plan = inputs.chunks(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") + plan.count("parse_json") == 1
+
+
+def test_document_recorded_on_two_shards_is_a_mismatch(spark):
+    from lexivec.plans.chunks import check_shards
+
+    vec = ",".join(["1"] * 128)
+    value = '{"doc_id":"42","chunk_id":0,"text":"x","vec":[' + vec + "]}"
+    raw = spark.createDataFrame([(1, 2, value), (2, 3, value)], "record_id bigint, shard int, value string")
+    assert [tuple(r) for r in check_shards(raw, 4).collect()] == [("42", 2, 2, True)]
