@@ -78,11 +78,14 @@ def token_neighbors(
     )
 
 
-def word_analogy(vectors: DataFrame, triplets: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
+def word_analogy(
+    vectors: DataFrame, triplets: DataFrame, dim: int = DEFAULT_DIM, few_probes: bool = False
+) -> DataFrame:
     """Complete ``a : b :: c : ?`` with the token nearest to ``a - b + c`` (per shard).
 
     One row per (triplet_id, shard) where a, b and c all have vectors;
     ``predicted`` is ``(none)`` with score 0.0 when the shard has no other token.
+    ``few_probes`` suits a short configured list of triplets.
     """
     v = with_norm(vectors, dim)
     va = v.select("shard", F.col("token").alias("a"), F.col("vec").alias("_va"))
@@ -98,7 +101,7 @@ def word_analogy(vectors: DataFrame, triplets: DataFrame, dim: int = DEFAULT_DIM
         .select("triplet_id", "shard", "a", "b", "c", vector_offset("_va", "_vb", "_vc").alias("pvec"))
         .withColumn("pnorm", norm("pvec"))
     )
-    best = nearest_tokens(targets, v, ["triplet_id"], 1, dim, exclude=["a", "b", "c"])
+    best = nearest_tokens(targets, v, ["triplet_id"], 1, dim, exclude=["a", "b", "c"], few_probes=few_probes)
     best = best.select("triplet_id", "shard", F.col("neighbor").alias("predicted"), F.col("similarity").alias("score"))
     return targets.select("triplet_id", "shard", "a", "b", "c").join(best, ["triplet_id", "shard"], "left").select(
         "triplet_id",

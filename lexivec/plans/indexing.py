@@ -112,9 +112,10 @@ def index_from_files(
     chunks = materialize(embedded.select(*CHUNK_COLUMNS), f"{out}/_work/embedded")
 
     builds = store.write_tables(chunks, out)
-    if pairs is None or triplets is None:
+    configured = pairs is None or triplets is None
+    if configured:
         pairs, triplets = default_probes(spark)
-    stats = shard_statistics(chunks, pairs, triplets, dim)
+    stats = shard_statistics(chunks, pairs, triplets, dim, few_triplets=configured)
     lines_table = materialize(REP.shard_report_lines(chunks.select("shard"), *stats), f"{out}/report_lines")
     REP.write_report_files(lines_table, f"{out}/reports")
     store.write_record(spark, out, build_params(size, overlap, num_shards, model, dim), builds, list(builds))

@@ -51,7 +51,9 @@ def report_lines_audit(spark: SparkSession, folder: str) -> DataFrame:
     return REP.audit_report_lines(_reports(spark, folder))
 
 
-def shard_statistics(chunks: DataFrame, pairs: DataFrame, triplets: DataFrame, dim: int = DEFAULT_DIM):
+def shard_statistics(
+    chunks: DataFrame, pairs: DataFrame, triplets: DataFrame, dim: int = DEFAULT_DIM, few_triplets: bool = False
+):
     """Vocabulary, neighbours, similarities and analogies of every shard (token vectors stored once)."""
     # One pass over the chunks: token vectors carry each token's count, which is the vocabulary.
     counted = checkpointed(token_vectors(chunks, dim, "shard", with_freq=True))
@@ -59,7 +61,7 @@ def shard_statistics(chunks: DataFrame, pairs: DataFrame, triplets: DataFrame, d
     tv = counted.drop("freq")
     neighbors = R.token_neighbors(tv, V.top_tokens(vocab).select("shard", "word"), dim=dim, few_probes=True)
     similarities = R.word_similarity(tv, pairs, dim)
-    analogies = R.word_analogy(tv, triplets, dim)
+    analogies = R.word_analogy(tv, triplets, dim, few_probes=few_triplets)
     return vocab, neighbors, similarities, analogies
 
 
