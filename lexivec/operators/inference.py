@@ -2,7 +2,8 @@
 
 A model is a small picklable object shipped to the executors:
 
-* an embedding model has ``embed(texts) -> list[list[float]]``;
+* an embedding model has ``embed(texts) -> list[list[float]]`` and the width
+  ``dim`` of its vectors;
 * a chat model has ``chat(messages) -> str`` where ``messages`` is a list
   of ``{"role": ..., "content": ...}`` dicts.
 
@@ -84,7 +85,7 @@ def _hashed_slot(token: str, dim: int) -> tuple[int, float]:
 class HttpEmbedder:
     """Embeddings from a model server's ``/api/embed`` endpoint."""
 
-    def __init__(self, host: str, model: str, dim: int | None = None, timeout_s: float = 900.0,
+    def __init__(self, host: str, model: str, dim: int, timeout_s: float = 900.0,
                  transport: Transport | None = None):
         self.host, self.name, self.dim, self.timeout_s = host.rstrip("/"), model, dim, timeout_s
         self.transport = transport or http_transport
@@ -98,7 +99,10 @@ class HttpEmbedder:
 
 
 class ExtractiveChat:
-    """A stand-in chat model: replies with the first words of the last message."""
+    """A stand-in chat model: replies with the first words of the last message, after its instruction.
+
+    An instruction is a first paragraph that ends in a colon.
+    """
 
     def __init__(self, n_words: int = 30):
         self.n_words = n_words
@@ -106,7 +110,8 @@ class ExtractiveChat:
 
     def chat(self, messages: list[dict]) -> str:
         last = messages[-1]["content"] if messages else ""
-        return " ".join((last or "").split()[: self.n_words])
+        first, _, rest = (last or "").partition("\n\n")
+        return " ".join((rest if first.endswith(":") else last or "").split()[: self.n_words])
 
 
 class HttpChat:
@@ -132,12 +137,9 @@ def _checked_vectors(model, texts: list[str]) -> list[list[float]]:
     vectors = model.embed(texts)
     if len(vectors) != len(texts):
         raise RuntimeError(f"embedding reply has {len(vectors)} vectors for {len(texts)} texts")
-    width = getattr(model, "dim", None)
     for v in vectors:
-        if width is None:
-            width = len(v)
-        if len(v) != width:
-            raise RuntimeError(f"embedding of width {len(v)}, expected {width}")
+        if len(v) != model.dim:
+            raise RuntimeError(f"embedding of width {len(v)}, expected {model.dim}")
     return vectors
 
 

@@ -16,25 +16,35 @@ terms it holds of
 
 where L is the chunk length, by default quantised to its four highest bits
 above 24 terms (the length norm of a compact index); ``quantize_length=False``
-gives textbook BM25.  Joins let adaptive execution pick broadcast or
-sort-merge from the runtime sizes, and split hot terms with its skew-join
-handling.
+gives textbook BM25.
+
+Ranked search cuts chunks and questions into hash blocks.  Each pair of
+blocks meets in one task, which sums the scores of its chunks and forwards
+only the k best of each question, so a term found in every chunk never
+makes a table of all its matches.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import is_operator, query_terms, query_words, search_terms
+from ..session import checkpointed, ship_package, shuffle_partitions
 from .ranking import top_k
+from .similarity import local_top
 
 K1 = 1.2
 B = 0.75
 DEFAULT_K = 4
 HIT_COLUMNS = ["query_id", "rank", "doc_id", "chunk_id", "score"]
+BLOCK_POSTINGS = 2_000_000  # postings and question terms that one task holds at a time, about
+BLOCK_QUESTION_TERMS = 500_000
 
 
 @dataclass
@@ -199,7 +209,61 @@ def bm25_search(
 
     Questions without any matching chunk give no rows.
     """
-    return rank_hits(score_terms(index, question_terms(questions), quantize_length), k)
+    ship_package(questions.sparkSession)
+    weights = checkpointed(_term_weights(index, question_terms(questions)).select("query_id", "term", "_w"))
+    n_terms = index.shard_stats.agg(F.sum("total_len")).first()[0] or 0
+    chunk_blocks = max(-(-n_terms // BLOCK_POSTINGS), shuffle_partitions(questions.sparkSession))
+    question_blocks = max(-(-weights.count() // BLOCK_QUESTION_TERMS), 1)
+
+    def copies(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def block(n: int, *key: str) -> Column:
+        return F.pmod(F.xxhash64(*key), F.lit(n)).cast("int")
+
+    wanted = _tf_factors(index, quantize_length).join(weights.select("term").distinct(), "term", "left_semi")
+    postings = wanted.select("*", block(chunk_blocks, "doc_id", "chunk_id").alias("_c"), copies(question_blocks).alias("_q"))
+    asked = weights.select("*", block(question_blocks, "query_id").alias("_q"), copies(chunk_blocks).alias("_c"))
+    doc_type = index.postings.schema["doc_id"].dataType.simpleString()
+    best = postings.groupBy("_c", "_q").cogroup(asked.groupBy("_c", "_q")).applyInArrow(
+        lambda p, w: best_in_block(p, w, k), f"query_id bigint, doc_id {doc_type}, chunk_id int, score double"
+    )
+    return rank_hits(best, k)
+
+
+def best_in_block(postings: pa.Table, weights: pa.Table, k: int) -> pa.Table:
+    """Each question's k best chunks of one block (with near ties), by summed term contributions."""
+    postings = postings.sort_by([("doc_id", "ascending"), ("chunk_id", "ascending")]).combine_chunks()
+    weights = weights.sort_by([("query_id", "ascending"), ("term", "ascending")])
+    doc, chunk = postings["doc_id"].combine_chunks(), postings["chunk_id"].to_numpy()
+    doc_code = doc.dictionary_encode().indices.to_numpy()
+    starts = np.flatnonzero(np.r_[True, (np.diff(doc_code) != 0) | (np.diff(chunk) != 0)][: len(chunk)])
+    place = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(chunk)]))
+
+    terms = pc.unique(weights["term"])
+    code = pc.fill_null(pc.index_in(postings["term"], value_set=terms), -1).to_numpy()
+    by_term = np.argsort(code, kind="stable")
+    place, factor = place[by_term], postings["_tfn"].to_numpy()[by_term]
+    bounds = np.searchsorted(code[by_term], np.arange(len(terms) + 1))
+    asked, weight = pc.index_in(weights["term"], value_set=terms).to_numpy(), weights["_w"].to_numpy()
+    question = weights["query_id"].to_numpy()
+    edges = np.r_[np.flatnonzero(np.r_[True, np.diff(question) != 0][: len(question)]), len(question)]
+
+    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    for first, last in zip(edges[:-1], edges[1:]):
+        scores = np.zeros(len(starts))
+        for t, w in zip(asked[first:last], weight[first:last]):
+            matches = slice(bounds[t], bounds[t + 1])
+            scores[place[matches]] += w * factor[matches]  # a term has one posting a chunk
+        hit = np.flatnonzero(scores)
+        if hit.size:
+            _, best = local_top(scores[None, hit], k, lambda: np.arange(hit.size))
+            found.append((np.full(best.size, question[first]), starts[hit[best]], scores[hit[best]]))
+    ids, rows, scores = (np.concatenate(part) for part in zip(*found)) if found else (np.array([], dtype=t) for t in "qqd")
+    return pa.table({
+        "query_id": pa.array(ids, pa.int64()), "doc_id": doc.take(pa.array(rows)),
+        "chunk_id": pa.array(chunk[rows], pa.int32()), "score": pa.array(scores, pa.float64()),
+    })
 
 
 def boolean_query_terms(questions: DataFrame) -> DataFrame:

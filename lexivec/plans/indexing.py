@@ -11,14 +11,17 @@ from ..operators import search as S
 from ..operators import vocabulary as V
 from ..operators.chunking import chunk_words
 from ..operators.inference import embed_texts
-from ..session import materialize, read_table, work_dir
+from ..functions.text import split_words
+from ..session import materialize, qualified_path, read_table, work_dir
 from ..sources import index_store as store
 from ..sources import reports as REP
 from ..sources.chunk_records import CHUNK_COLUMNS, DEFAULT_DIM
 from ..sources.json_lines import read_json_lines, write_json_lines
 from ..sources.manifest import manifest_check as _manifest_check
 from ..sources.manifest import manifest_scan as _manifest_scan
+from ..sources.manifest import read_manifest_files
 from ..sources.papers import extract_text as _extract_text
+from ..sources.papers import read_papers
 from . import inputs
 from .answers import default_chat
 from .reports import shard_statistics
@@ -69,16 +72,25 @@ def default_probes(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
     return pairs, triplets
 
 
-def build_params(size: int, overlap: int, num_shards: int, model, dim: int) -> dict:
-    return {"size": size, "overlap": overlap, "num_shards": num_shards, "model": model.name, "dim": dim}
+def build_params(size: int, overlap: int, num_shards: int, model, dim: int, source: str = "") -> dict:
+    params = {"size": size, "overlap": overlap, "num_shards": num_shards, "model": model.name, "dim": dim}
+    return {**params, "source": source} if source else params
+
+
+def texts_path(out: str, source: str = "") -> str:
+    """Where an index build stores the texts of its files."""
+    return f"{out}/_work/texts{'-' if source else ''}{source}"
 
 
 def index_from_files(
     lines: DataFrame, files: DataFrame, out: str, model=None, size: int = 1800, overlap: int = 250,
-    num_shards: int = 4, pairs: DataFrame | None = None, triplets: DataFrame | None = None,
+    num_shards: int = 4, pairs: DataFrame | None = None, triplets: DataFrame | None = None, source: str = "",
 ) -> DataFrame:
     """The whole indexing job; returns the stored chunk table.
 
+    ``source`` identifies the input files; the record keeps it with the other
+    parameters, and texts are then cut from their words joined by single spaces.
+
     Listed files (non-blank lines, trimmed, ``file:``-prefixed; each path
     read once) are extracted, chunked and embedded; each chunk gets its
     shard from the Java hash of its doc_id.  Files sharing a doc_id,
@@ -92,7 +104,12 @@ def index_from_files(
     dim = getattr(model, "dim", None) or DEFAULT_DIM
     listed = _manifest_scan(lines).select("path", "doc_id")
     present = files.join(listed.select("path"), "path", "left_semi")
-    texts = materialize(_extract_text(present), f"{out}/_work/texts")
+    extracted = _extract_text(present)
+    if source:
+        words = F.filter(split_words("text"), lambda w: w != "")
+        extracted = extracted.withColumn("n_words", F.size(words).cast("bigint")).withColumn(
+            "text", F.array_join(words, " ")).withColumn("n_words", F.when(F.col("error").isNull(), F.col("n_words")))
+    texts = materialize(extracted, texts_path(out, source))
     existing = listed.join(files.select("path"), "path", "left_semi")
     shared = existing.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("doc_id")
     good = texts.where(F.col("error").isNull()).join(shared, "doc_id", "left_anti")
@@ -107,6 +124,8 @@ def index_from_files(
     rejects.write.mode("overwrite").parquet(f"{out}/rejects/files")
     _manifest_check(lines, files.select("path", "length")).write.mode("overwrite").parquet(f"{out}/rejects/lines")
 
+    if source:
+        good = good.where("n_words > 0")
     chunked = chunk_words(good.select("doc_id", "text"), size, overlap)
     embedded = embed_texts(chunked, model).withColumn("shard", shard_of("doc_id", num_shards))
     chunks = materialize(embedded.select(*CHUNK_COLUMNS), f"{out}/_work/embedded")
@@ -118,7 +137,7 @@ def index_from_files(
     stats = shard_statistics(chunks, pairs, triplets, dim, few_triplets=configured)
     lines_table = materialize(REP.shard_report_lines(chunks.select("shard"), *stats), f"{out}/report_lines")
     REP.write_report_files(lines_table, f"{out}/reports")
-    store.write_record(spark, out, build_params(size, overlap, num_shards, model, dim), builds, list(builds))
+    store.write_record(spark, out, build_params(size, overlap, num_shards, model, dim, source), builds, list(builds))
     return store.read_chunks(spark, out)[0]
 
 
@@ -127,6 +146,59 @@ def build_index(spark: SparkSession, folder: str) -> DataFrame:
     return index_from_files(_lines(spark, folder), _files(spark, folder), work_dir(spark, "index"))
 
 
+def files_below(files: DataFrame, root: str) -> DataFrame:
+    """Files read from ``root``, with their paths as if it were the root of the file system."""
+    prefix = qualified_path(files.sparkSession, root)
+    return files.withColumn("path", F.concat(F.lit("file:"), F.substr("path", F.lit(len(prefix) + 1))))
+
+
+def fingerprint(lines: DataFrame, files: DataFrame) -> str:
+    """A short string that changes when a manifest line or a file's path, length or time changes."""
+    rows = lines.select(F.xxhash64("list_name", "line").alias("_h")).unionByName(
+        files.select(F.xxhash64("path", "length", "modification_time").alias("_h"))
+    )
+    n, total = rows.agg(F.count(F.lit(1)), F.sum(F.col("_h").cast("decimal(20,0)"))).first()
+    return f"{n}x{total or 0}".replace("-", "m")
+
+
+def paper_status(lines: DataFrame, files: DataFrame, texts: DataFrame, chunks: DataFrame) -> DataFrame:
+    """``path, doc_id, status, n_words, n_chunks`` of every listed path.
+
+    ``status`` is the first that applies: ``missing``, ``duplicate_id``
+    (another existing listed path has the id), ``unreadable`` or ``indexed``.
+    """
+    listed = _manifest_scan(lines).select("path", "doc_id")
+    found = listed.join(files.select("path", F.lit(True).alias("_file")), "path", "left")
+    ids = found.where("_file").groupBy("doc_id").agg(F.count(F.lit(1)).alias("_paths"))
+    counts = chunks.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_chunks"))
+    status = (
+        F.when(F.col("_file").isNull(), "missing").when(F.col("_paths") > 1, "duplicate_id")
+        .when(F.col("error").isNotNull(), "unreadable").otherwise("indexed")
+    )
+    joined = found.join(ids, "doc_id", "left").join(texts.select("path", "n_words", "error"), "path", "left").join(counts, "doc_id", "left")
+    indexed = F.col("status") == "indexed"
+    return joined.withColumn("status", status).select(
+        "path", "doc_id", "status", F.when(indexed, F.col("n_words")).alias("n_words"),
+        F.when(indexed, F.coalesce("_chunks", F.lit(0))).cast("bigint").alias("n_chunks"),
+    )
+
+
+def index_paper_folder(
+    spark: SparkSession, manifests: str, papers: str, out: str, model=None, size: int = 1800, overlap: int = 250, num_shards: int = 4,
+) -> DataFrame:
+    """Index the papers below ``papers`` that the text files below ``manifests`` list; one row per listed path.
+
+    The index under ``out`` is reused if neither files nor parameters have
+    changed since it was built.  See :func:`paper_status` for the columns.
+    """
+    model = model or default_embedder()
+    lines, files = read_manifest_files(spark, manifests), files_below(read_papers(spark, papers, "*"), papers)
+    source = fingerprint(lines, files)
+    if not store.can_reuse(spark, out, build_params(size, overlap, num_shards, model, model.dim, source)):
+        index_from_files(lines, files, out, model, size, overlap, num_shards, source=source)
+    return paper_status(lines, files, spark.read.parquet(texts_path(out, source)), store.read_chunks(spark, out)[0])
+
+
 def _chunk_params(num_shards: int = 4) -> dict:
     """Parameters of an index of ready-made chunks, whose windows and model are those of the records."""
     return {"size": "recorded", "overlap": "recorded", "num_shards": num_shards, "model": "recorded", "dim": DEFAULT_DIM}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import search as S
-from ..session import materialize, read_table, spread, work_dir
+from ..session import materialize, read_table, shuffle_partitions, work_dir
 from ..sources.chunk_records import DEFAULT_DIM, ChunkLoad, load_chunks
 
 
@@ -24,8 +24,13 @@ def questions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id, text`` of the documents table, spread over the cores when it arrives in few splits."""
-    return spread(read_table(spark, folder, "documents").select("doc_id", "text"))
+    """``doc_id, text`` of the documents table, partitioned by ``doc_id``.
+
+    A table of few row groups is then cut into words by all cores, and
+    counts per document or chunk need no further shuffle.
+    """
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return documents.repartition(shuffle_partitions(spark), "doc_id")
 
 
 def search_index(chunks: DataFrame) -> S.SearchIndex:

@@ -72,13 +72,13 @@ def _probes(spark: SparkSession, folder: str):
 
 
 def write_shard_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Compute and write the four CSV reports of every shard; return their lines."""
+    """Compute and write the four CSV reports of every shard; return their lines, read back from the files."""
     out = work_dir(spark, "shard-reports")
     chunks = materialize(inputs.chunks(spark, folder), out + "/chunks")
     stats = shard_statistics(chunks, *_probes(spark, folder))
     lines = materialize(REP.shard_report_lines(chunks.select("shard"), *stats), out + "/lines")
     REP.write_report_files(lines, out + "/csv")
-    return lines
+    return REP.read_report_files(spark, out + "/csv")
 
 
 def build_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import has_content
+from ..functions.vectors import norm
 from ..operators import search as S
 from ..operators import vector_search as VS
 from ..operators.chunking import chunk_words
 from ..operators.inference import HashingEmbedder, embed_texts
-from ..session import materialize, read_table, work_dir
+from ..operators.similarity import nearest
+from ..session import checkpointed, materialize, read_table, work_dir
 from ..sources.chunk_records import CHUNK_COLUMNS, DEFAULT_DIM, decode_records
 from ..sources.questions import clean_questions as _clean_questions
 from . import inputs
@@ -116,3 +118,18 @@ def embed_missing_chunks(spark: SparkSession, folder: str, model=None) -> DataFr
     records = read_table(spark, folder, "chunk_records")
     merged = materialize(embed_missing(table, records, model), base + "/v1")
     return merged
+
+
+def related(chunks: DataFrame, k: int = 5, dim: int = DEFAULT_DIM) -> DataFrame:
+    """``doc_id, rank, related_id, score``: the k other documents whose mean chunk vectors are most similar."""
+    means = chunks.groupBy("doc_id").agg(*[F.avg(F.col("vec")[i].cast("double")).alias(f"_m{i}") for i in range(dim)])
+    vectors = checkpointed(means.select("doc_id", F.array(*[f"_m{i}" for i in range(dim)]).alias("vec")).withColumn("norm", norm("vec", dim)))
+    probes = vectors.select("doc_id", F.col("vec").alias("pvec"), F.col("norm").alias("pnorm"))
+    others = vectors.select(F.col("doc_id").alias("related_id"), F.col("vec").alias("cvec"), F.col("norm").alias("cnorm"))
+    best = nearest(probes, others, ["doc_id"], ["related_id"], k, dim, exclude=[("doc_id", "related_id")])
+    return best.select("doc_id", "rank", "related_id", "score")
+
+
+def related_papers(spark: SparkSession, folder: str) -> DataFrame:
+    """For every paper, the five papers most similar to it by their chunk embeddings."""
+    return related(inputs.chunks(spark, folder))

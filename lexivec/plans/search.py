@@ -9,6 +9,7 @@ from ..functions.text import search_terms
 from ..operators import search as S
 from ..operators.chunking import chunk_words
 from ..session import materialize, read_table, work_dir
+from ..sources import index_store as store
 from . import inputs
 
 
@@ -53,6 +54,28 @@ def search_hits(spark: SparkSession, folder: str) -> DataFrame:
     return S.search_hits(hits, c)
 
 
+def search_shards(spark: SparkSession, index: str, questions: DataFrame, shards: list[int]) -> DataFrame:
+    """BM25 over chosen shards of a stored index, as if it held no others: hits with their ``shard``.
+
+    The shards and builds that were read are stored beside the index, under
+    ``<index>/searches``.
+    """
+    tables = {name: store.open_table(spark, index, name, shards) for name in ("postings", "shard_stats", "term_stats", "chunks")}
+    read = store.read_manifest(spark, index).where(F.col("shard").isin(list(shards)))
+    read.select("shard", "path", "n_chunks").write.mode("append").json(f"{index}/searches")
+    hits = S.bm25_search(S.SearchIndex(tables["postings"], tables["shard_stats"], tables["term_stats"]), questions)
+    return hits.join(tables["chunks"].select("shard", "doc_id", "chunk_id"), ["doc_id", "chunk_id"]).select(
+        "query_id", "rank", "shard", "doc_id", "chunk_id", "score"
+    )
+
+
+def index_search_by_shard(spark: SparkSession, folder: str, shards: tuple[int, ...] = (0, 1)) -> DataFrame:
+    """Store the chunks as an index, then search two of its shards."""
+    out = work_dir(spark, "index")
+    store.write_index(inputs.chunks(spark, folder), out, {"num_shards": 4})
+    return search_shards(spark, out, inputs.questions(spark, folder), list(shards))
+
+
 def search_benchmark(spark: SparkSession, folder: str, size: int = 64, overlap: int = 16) -> DataFrame:
     """Batch BM25 of the benchmark questions over the documents, chunked 64/16."""
     docs = inputs.documents(spark, folder)

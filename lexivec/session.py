@@ -117,14 +117,12 @@ def ship_package(spark: SparkSession) -> None:
     spark.conf.set(_SHIPPED_KEY, marker)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a table over the cluster's cores when it arrives in fewer partitions.
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, which jobs use to spread costly per-row work."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    Small inputs stored as one or two row groups would otherwise run every
-    per-row parse on one or two cores; large inputs already have enough
-    splits and are left alone (no extra shuffle).
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, as file listings show it, and without a slash at the end."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toString().rstrip("/")

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.vectors import is_finite_vector
-from ..session import spread
+from ..session import shuffle_partitions
 
 DEFAULT_DIM = 128
 
@@ -59,14 +59,15 @@ class ChunkLoad:
 
 
 def decode_records(records: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
-    """Parse and type-check every record; no shuffle.
+    """Parse and type-check every record, spread evenly over the tasks first (parsing costs more than moving).
 
     Returns ``record_id, shard, doc_id, chunk_id, text, vec, reason`` where
     ``reason`` is null for records that pass all per-record checks.  Each
     parsed field is projected once and then tested, so no variant path is
     evaluated twice.
     """
-    parsed = spread(records.select("record_id", "shard", "value")).select(
+    spread = records.select("record_id", "shard", "value").repartition(shuffle_partitions(records.sparkSession))
+    parsed = spread.select(
         "record_id",
         "shard",
         F.col("value").rlike(_OBJECT_START).alias("_braced"),

@@ -17,7 +17,7 @@ complete when its record lists every expected shard.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from uuid import uuid4
 
@@ -130,14 +130,20 @@ def _builds(record) -> dict[int, str]:
     return {shard.shard: shard.build for shard in record.shards} if record else {}
 
 
-def open_table(spark: SparkSession, path: str, table: str, **options: str) -> DataFrame:
-    """One table of the index (``chunks``, ``postings``, ``term_stats`` or ``shard_stats``), all finished shards."""
+def open_table(spark: SparkSession, path: str, table: str, shards: Iterable[int] | None = None, **options: str) -> DataFrame:
+    """One table of the index (``chunks``, ``postings``, ``term_stats`` or ``shard_stats``).
+
+    It holds all finished shards, or those of ``shards`` that are finished;
+    files of other shards are not read.
+    """
     record = current_record(spark, path)
     if record is None:
         raise FileNotFoundError(f"no finished index under {path}")
+    chosen = None if shards is None else set(shards)
     by_build: dict[str, list[int]] = {}
     for shard, build in _builds(record).items():
-        by_build.setdefault(build, []).append(shard)
+        if chosen is None or shard in chosen:
+            by_build.setdefault(build, []).append(shard)
     return _stored(spark, path, table, by_build, **options)
 
 

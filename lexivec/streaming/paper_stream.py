@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.hashing import shard_of
 from ..operators.chunking import chunk_words
 from ..operators.inference import embed_texts
+from ..session import materialize
 from ..sources.chunk_records import CHUNK_COLUMNS
 from ..sources.papers import extract_text
 from .tables import DEFAULT_BUCKETS, epoch_done, key_bucket, read_epochs, replace_partitions, write_epoch
@@ -32,7 +33,9 @@ def _update(batch: DataFrame, epoch_id: int, out: str, listed: DataFrame, model,
     if epoch_done(spark, f"{out}/docs", epoch_id):
         return
     wanted = batch.join(listed.select("path"), "path", "left_semi")
-    texts = extract_text(wanted).withColumn("bucket", key_bucket("doc_id", buckets=buckets)).cache()
+    # Stored rather than cached: a lost executor must not parse the files again.
+    extracted = extract_text(wanted).withColumn("bucket", key_bucket("doc_id", buckets=buckets))
+    texts = materialize(extracted, f"{out}/texts/{epoch_id}")
     readable = texts.where(F.col("error").isNull())
     chunks = embed_texts(chunk_words(readable.select("doc_id", "text"), size, overlap), model)
     with_path = chunks.join(readable.select("doc_id", "path"), "doc_id").withColumn(
@@ -41,7 +44,6 @@ def _update(batch: DataFrame, epoch_id: int, out: str, listed: DataFrame, model,
     write_epoch(with_path.select("path", *CHUNK_COLUMNS, "bucket"), f"{out}/chunks", epoch_id, ("bucket",))
     write_epoch(texts.select("path", "doc_id", "error", "bucket"), f"{out}/docs", epoch_id, ("bucket",))
     touched = [r.bucket for r in texts.select("bucket").distinct().collect()]
-    texts.unpersist()
     if not touched:
         return
     docs = spark.read.parquet(f"{out}/docs").where(F.col("bucket").isin(touched))
