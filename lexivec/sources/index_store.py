@@ -78,18 +78,18 @@ def write_tables(chunks: DataFrame, path: str) -> dict[int, str]:
     return dict.fromkeys(shards, build)
 
 
-def _last_record(spark: SparkSession, path: str) -> int:
-    """The number of the newest finished record, or 0."""
-    folder, fs = _hadoop_path(spark, f"{path}/records")
+def last_version(spark: SparkSession, path: str) -> int:
+    """The highest number of a finished version in ``<path>/<number>``, or 0."""
+    folder, fs = _hadoop_path(spark, path)
     if not fs.exists(folder):
         return 0
     numbers = [entry.getPath().getName() for entry in fs.listStatus(folder)]
-    return max([int(n) for n in numbers if exists(spark, f"{path}/records/{n}/_SUCCESS")], default=0)
+    return max([int(n) for n in numbers if exists(spark, f"{path}/{n}/_SUCCESS")], default=0)
 
 
 def current_record(spark: SparkSession, path: str):
     """The newest record as a row of ``RECORD_SCHEMA``, or None."""
-    number = _last_record(spark, path)
+    number = last_version(spark, f"{path}/records")
     return spark.read.schema(RECORD_SCHEMA).json(f"{path}/records/{number}").first() if number else None
 
 
@@ -105,13 +105,13 @@ def write_record(spark: SparkSession, path: str, params: Mapping[str, object], b
     shards = [(r.shard, builds[r.shard], f"{path}/chunks/build={builds[r.shard]}/shard={r.shard}", r.n_chunks, r.n_docs)
               for r in sorted(counted)]
     record = spark.createDataFrame([(canonical_params(params), sorted(expected), shards)], RECORD_SCHEMA)
-    record.coalesce(1).write.json(f"{path}/records/{_last_record(spark, path) + 1}")
+    record.coalesce(1).write.json(f"{path}/records/{last_version(spark, f'{path}/records') + 1}")
     return read_manifest(spark, path)
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame | None:
     """One row per finished shard (``shard, path, n_chunks, n_docs, status, params``), or None without a record."""
-    number = _last_record(spark, path)
+    number = last_version(spark, f"{path}/records")
     if not number:
         return None
     record = spark.read.schema(RECORD_SCHEMA).json(f"{path}/records/{number}")

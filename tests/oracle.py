@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = (
     "chunk_records questions question_vectors word_pairs word_triplets shard_reports paper_files "
-    "manifest_lines documents benchmark conversations embeddings"
+    "manifest_lines judged_questions documents benchmark conversations embeddings"
 ).split()
 
 
