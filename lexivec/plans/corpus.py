@@ -88,10 +88,9 @@ def token_neighbors(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_neighbors_global(spark: SparkSession, folder: str) -> DataFrame:
     """Five nearest other tokens of the corpus's 50 most frequent words."""
-    c = inputs.chunks(spark, folder)
-    tv = checkpointed(_token_vectors(c, DEFAULT_DIM, "global"))
-    probes = V.top_words(V.vocab_by_shard(c)).select(F.lit(0).alias("shard"), "word")
-    return R.token_neighbors(tv, probes, few_probes=True).drop("shard")
+    tv = checkpointed(_token_vectors(inputs.chunks(spark, folder), DEFAULT_DIM, "global", with_freq=True))
+    probes = V.top_words(tv.select("shard", F.col("token").alias("word"), "freq")).select(F.lit(0).alias("shard"), "word")
+    return R.token_neighbors(tv.drop("freq"), probes, few_probes=True).drop("shard")
 
 
 def probe_neighbors(spark: SparkSession, folder: str) -> DataFrame:

@@ -141,9 +141,9 @@ def index_from_files(
     return store.read_chunks(spark, out)[0]
 
 
-def build_index(spark: SparkSession, folder: str) -> DataFrame:
+def build_index(spark: SparkSession, folder: str, model=None) -> DataFrame:
     """Index the listed papers of a folder into a new stored index (1800/250 words, 4 shards)."""
-    return index_from_files(_lines(spark, folder), _files(spark, folder), work_dir(spark, "index"))
+    return index_from_files(_lines(spark, folder), _files(spark, folder), work_dir(spark, "index"), model)
 
 
 def files_below(files: DataFrame, root: str) -> DataFrame:
@@ -295,6 +295,12 @@ def answer_question(
     return materialize(result, f"{out}/answers/result")
 
 
-def index_and_answer(spark: SparkSession, folder: str) -> DataFrame:
-    """The single entry run over a folder's manifest and uploads, answering the default question."""
-    return answer_question(spark, _lines(spark, folder), _files(spark, folder), work_dir(spark, "index"))
+def index_and_answer(
+    spark: SparkSession, folder: str, index: str | None = None, question: str = DEFAULT_QUESTION, embedder=None, chat=None,
+) -> DataFrame:
+    """The single entry run over a folder's manifest and uploads: index them, then answer one question.
+
+    An index kept under ``index`` is reused by later runs.
+    """
+    out = index or work_dir(spark, "index")
+    return answer_question(spark, _lines(spark, folder), _files(spark, folder), out, question, embedder=embedder, chat=chat)

@@ -38,7 +38,7 @@ def stats_union(spark: SparkSession, folder: str) -> DataFrame:
     for name in REP.RELATION_REPORTS:
         part = union.where(F.col("report") == name)
         REP.write_ordered_lines(part, [F.col("shard"), F.col("line_no")], REP.HEADERS[name], f"{out}/{name}.csv")
-    return union
+    return union.orderBy("report", "shard", "line_no")
 
 
 def merge_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ def postings(spark: SparkSession, folder: str) -> DataFrame:
 
 def term_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per shard and term: ``df``, plus the shard's ``n_chunks`` and ``total_len``."""
-    return S.build_index(inputs.chunks(spark, folder)).term_stats
+    return inputs.search_index(inputs.chunks(spark, folder)).term_stats
 
 
 def bm25_search(spark: SparkSession, folder: str) -> DataFrame:
