@@ -146,20 +146,20 @@ def _collection(index: SearchIndex) -> DataFrame:
     )
 
 
-def _term_weights(index: SearchIndex, weights: DataFrame) -> DataFrame:
-    """``query_id, term, df, _w``: each question term's weight qtf * idf, with N pooled over all shards."""
-    wanted = weights.select("term").distinct()
+def _term_weights(index: SearchIndex, asked: DataFrame) -> DataFrame:
+    """``asked`` with ``_w``: each question term's weight qtf * idf, with N pooled over all shards.
+
+    Terms that no chunk holds stay, since a question may require them.
+    """
+    wanted = asked.select("term").distinct()
     df_global = (
         index.term_stats.select("term", "df").join(wanted, "term", "left_semi")
-        .groupBy("term").agg(F.sum("df").alias("df"))
+        .groupBy("term").agg(F.sum("df").alias("_df"))
     )
     n_chunks = _collection(index).select("_N").scalar()
-    return weights.join(df_global, "term").select(
-        "query_id",
-        "term",
-        "df",
-        (F.col("qtf") * F.log(1 + (n_chunks - F.col("df") + 0.5) / (F.col("df") + 0.5))).alias("_w"),
-    )
+    df = F.coalesce("_df", F.lit(0))
+    weight = F.col("qtf") * F.log(1 + (n_chunks - df + 0.5) / (df + 0.5))
+    return asked.join(df_global, "term", "left").select("query_id", "term", "excluded", "required", weight.alias("_w"))
 
 
 def _tf_factors(index: SearchIndex, quantize_length: bool) -> DataFrame:
@@ -170,31 +170,6 @@ def _tf_factors(index: SearchIndex, quantize_length: bool) -> DataFrame:
     return index.postings.select("term", "doc_id", "chunk_id", tf_part.alias("_tfn"))
 
 
-def _matches(factors: DataFrame, w: DataFrame) -> DataFrame:
-    """``query_id, term, doc_id, chunk_id, _c``: one row per question term found in a chunk, with its contribution."""
-    return factors.join(w.select("query_id", "term", "_w"), "term").select(
-        "query_id", "term", "doc_id", "chunk_id", (F.col("_w") * F.col("_tfn")).alias("_c")
-    )
-
-
-def _summed(matched: DataFrame) -> DataFrame:
-    return matched.groupBy("query_id", "doc_id", "chunk_id").agg(F.sum("_c").alias("score"))
-
-
-def score_terms(index: SearchIndex, weights: DataFrame, quantize_length: bool = True) -> DataFrame:
-    """Sum BM25 contributions: ``weights`` is (query_id, term, qtf); result (query_id, doc_id, chunk_id, score).
-
-    N and avgdl are scalar subqueries over the shard statistics (computed
-    once, then constants in generated code).  The term-frequency factor is
-    computed once per posting, before the join, so each matched (question,
-    chunk, term) row costs one multiplication.  The join on ``term`` is left
-    to adaptive execution: a small batch of question terms is broadcast and
-    the postings stream past it; a large one is shuffled on ``term``, with
-    hot terms split by skew-join handling.
-    """
-    return _summed(_matches(_tf_factors(index, quantize_length), _term_weights(index, weights)))
-
-
 def rank_hits(scores: DataFrame, k: int) -> DataFrame:
     ranked = top_k(scores, ["query_id"], "score", ["doc_id", "chunk_id"], k)
     return ranked.select(
@@ -209,10 +184,17 @@ def bm25_search(
 
     Questions without any matching chunk give no rows.
     """
-    ship_package(questions.sparkSession)
-    weights = checkpointed(_term_weights(index, question_terms(questions)).select("query_id", "term", "_w"))
+    free = question_terms(questions).select("*", F.lit(False).alias("excluded"), F.lit(False).alias("required"))
+    return _search(index, free, k, quantize_length)
+
+
+def _search(index: SearchIndex, asked: DataFrame, k: int, quantize_length: bool) -> DataFrame:
+    """Hits for ``asked``: ``query_id, term, qtf, excluded, required``."""
+    spark = asked.sparkSession
+    ship_package(spark)
+    weights = checkpointed(_term_weights(index, asked))
     n_terms = index.shard_stats.agg(F.sum("total_len")).first()[0] or 0
-    chunk_blocks = max(-(-n_terms // BLOCK_POSTINGS), shuffle_partitions(questions.sparkSession))
+    chunk_blocks = max(-(-n_terms // BLOCK_POSTINGS), shuffle_partitions(spark))
     question_blocks = max(-(-weights.count() // BLOCK_QUESTION_TERMS), 1)
 
     def copies(n: int) -> Column:
@@ -232,7 +214,10 @@ def bm25_search(
 
 
 def best_in_block(postings: pa.Table, weights: pa.Table, k: int) -> pa.Table:
-    """Each question's k best chunks of one block (with near ties), by summed term contributions."""
+    """Each question's k best chunks of one block (with near ties), by summed term contributions.
+
+    Chunks that hold an excluded term or lack a required one are left out.
+    """
     postings = postings.sort_by([("doc_id", "ascending"), ("chunk_id", "ascending")]).combine_chunks()
     weights = weights.sort_by([("query_id", "ascending"), ("term", "ascending")])
     doc, chunk = postings["doc_id"].combine_chunks(), postings["chunk_id"].to_numpy()
@@ -247,6 +232,7 @@ def best_in_block(postings: pa.Table, weights: pa.Table, k: int) -> pa.Table:
     bounds = np.searchsorted(code[by_term], np.arange(len(terms) + 1))
     asked, weight = pc.index_in(weights["term"], value_set=terms).to_numpy(), weights["_w"].to_numpy()
     question = weights["query_id"].to_numpy()
+    excluded, required = (weights[name].to_numpy().astype(bool) for name in ("excluded", "required"))
     edges = np.r_[np.flatnonzero(np.r_[True, np.diff(question) != 0][: len(question)]), len(question)]
 
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
@@ -255,6 +241,10 @@ def best_in_block(postings: pa.Table, weights: pa.Table, k: int) -> pa.Table:
         for t, w in zip(asked[first:last], weight[first:last]):
             matches = slice(bounds[t], bounds[t + 1])
             scores[place[matches]] += w * factor[matches]  # a term has one posting a chunk
+        for t in asked[first:last][excluded[first:last]]:
+            scores[place[bounds[t] : bounds[t + 1]]] = 0
+        for t in asked[first:last][required[first:last]]:
+            scores[np.setdiff1d(np.arange(len(starts)), place[bounds[t] : bounds[t + 1]])] = 0
         hit = np.flatnonzero(scores)
         if hit.size:
             _, best = local_top(scores[None, hit], k, lambda: np.arange(hit.size))
@@ -310,30 +300,7 @@ def bm25_boolean(
     required term and no excluded term; scores sum over the scoring terms
     (those not excluded).  Questions without operators match ``bm25_search``.
     """
-    terms = boolean_query_terms(questions)
-    excluded = terms.where("excluded").select("query_id", "term")
-    required = terms.where("required").select("query_id", "term")
-    also_required_and_excluded = terms.where("required AND excluded").select("query_id").distinct()
-    scoring = terms.where("NOT excluded AND qtf > 0").select("query_id", "term", "qtf")
-    scores = score_terms(index, scoring, quantize_length)
-
-    postings = index.postings.select("term", "doc_id", "chunk_id")
-    n_required = required.groupBy("query_id").agg(F.count(F.lit(1)).alias("_n_req"))
-    have_required = (
-        postings.join(required, "term")
-        .groupBy("query_id", "doc_id", "chunk_id")
-        .agg(F.count(F.lit(1)).alias("_n_have"))
-    )
-    hit_excluded = postings.join(excluded, "term").select("query_id", "doc_id", "chunk_id").distinct()
-    constrained = (
-        scores.join(n_required, "query_id", "left")
-        .join(have_required, ["query_id", "doc_id", "chunk_id"], "left")
-        .where(F.coalesce("_n_req", F.lit(0)) == F.coalesce("_n_have", F.lit(0)))
-        .join(hit_excluded, ["query_id", "doc_id", "chunk_id"], "left_anti")
-        .join(also_required_and_excluded, "query_id", "left_anti")
-        .select("query_id", "doc_id", "chunk_id", "score")
-    )
-    return rank_hits(constrained, k)
+    return _search(index, boolean_query_terms(questions), k, quantize_length)
 
 
 def search_hits(hits: DataFrame, chunks: DataFrame, snippet_chars: int = 200) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,6 +84,13 @@ def texts_path(out: str, source: str = "") -> str:
     return f"{out}/_work/texts{'-' if source else ''}{source}"
 
 
+def single_spaced(texts: DataFrame) -> DataFrame:
+    """Extracted texts as their words joined by single spaces, with ``n_words`` counting the same words."""
+    words = F.filter(split_words("text"), lambda w: w != "")
+    return texts.withColumns({"n_words": F.when(F.col("error").isNull(), F.size(words).cast("bigint")),
+                              "text": F.array_join(words, " ")})
+
+
 def index_from_files(
     lines: DataFrame, files: DataFrame, out: str, model=None, size: int = 1800, overlap: int = 250,
     num_shards: int = 4, pairs: DataFrame | None = None, triplets: DataFrame | None = None, source: str = "",
@@ -106,9 +115,7 @@ def index_from_files(
     present = files.join(listed.select("path"), "path", "left_semi")
     extracted = _extract_text(present)
     if source:
-        words = F.filter(split_words("text"), lambda w: w != "")
-        extracted = extracted.withColumn("n_words", F.size(words).cast("bigint")).withColumn(
-            "text", F.array_join(words, " ")).withColumn("n_words", F.when(F.col("error").isNull(), F.col("n_words")))
+        extracted = single_spaced(extracted)
     texts = materialize(extracted, texts_path(out, source))
     existing = listed.join(files.select("path"), "path", "left_semi")
     shared = existing.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("doc_id")
@@ -199,6 +206,76 @@ def index_paper_folder(
     return paper_status(lines, files, spark.read.parquet(texts_path(out, source)), store.read_chunks(spark, out)[0])
 
 
+STATE_SCHEMA = "path string, doc_id string, length bigint, modification_time timestamp, error string, n_chunks bigint"
+
+
+def sync_index(
+    lines: DataFrame, files: DataFrame, out: str, model=None, size: int = 1800, overlap: int = 250, num_shards: int = 4,
+) -> DataFrame:
+    """Bring the index under ``out`` in line with a manifest: ``path, doc_id, action, n_chunks``.
+
+    One row per paper that is indexed before or after: ``added``,
+    ``removed`` or ``kept``.  A listed paper is indexed if it is readable and
+    no other listed file has its doc_id.  Only new papers, and those whose
+    file has changed, are read and embedded; only their shards, and those of
+    removed papers, are written anew.  Each index keeps its list of papers
+    and its reports under ``states``.  The record comes last, so a stopped run
+    leaves the earlier index in use; with nothing to change, nothing is
+    written but an empty list of texts.  Other parameters than those of the
+    stored index replace all of it.
+    """
+    spark, model = lines.sparkSession, model or default_embedder()
+    params = build_params(size, overlap, num_shards, model, model.dim)
+    record = store.current_record(spark, out)
+    before = spark.createDataFrame([], STATE_SCHEMA)
+    if record and record.state:
+        before = spark.read.schema(STATE_SCHEMA).parquet(f"{out}/{record.state}/papers")
+    usable = bool(record and record.state) and record.params == store.canonical_params(params)
+    builds = store.recorded_builds(record) if usable else {}
+
+    stamp = ["path", "doc_id", "length", "modification_time"]
+    existing = _manifest_scan(lines).select("path", "doc_id").join(files.select("path", "length", "modification_time"), "path")
+    shared = existing.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    wanted = existing.join(shared, "doc_id", "left_anti").select(*stamp)
+    kept = before.where(F.lit(usable)).join(wanted, stamp, "left_semi")
+    gone = before.where(F.lit(usable)).join(wanted, stamp, "left_anti")
+    new = wanted.join(kept, stamp, "left_anti")
+
+    state = f"states/{uuid4().hex[:12]}"
+    texts = materialize(single_spaced(_extract_text(files.join(new.select("path"), "path", "left_semi"))), f"{out}/{state}/texts")
+    if usable and texts.isEmpty() and gone.isEmpty():
+        after = before
+    else:
+        readable = texts.where("error IS NULL AND n_words > 0").select("doc_id", "text")
+        moved = readable.select("doc_id").unionByName(gone.where("n_chunks > 0").select("doc_id"))
+        # At most one value per shard reaches the driver.
+        touched = {r.shard for r in moved.select(shard_of("doc_id", num_shards).alias("shard")).distinct().collect()}
+        fresh = embed_texts(chunk_words(readable, size, overlap), model).withColumn("shard", shard_of("doc_id", num_shards))
+        stay = store.open_builds(spark, out, "chunks", {s: b for s, b in builds.items() if s in touched})
+        rows = stay.join(kept.select("doc_id"), "doc_id", "left_semi").select(*CHUNK_COLUMNS).unionByName(fresh.select(*CHUNK_COLUMNS))
+        written = store.write_tables(rows, out) if touched else {}
+
+        chunks = store.open_builds(spark, out, "chunks", written)
+        counts = chunks.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_chunks"))
+        read = new.join(texts.select("path", "error"), "path").join(counts, "doc_id", "left").select(
+            *stamp, "error", F.when(F.col("error").isNull(), F.coalesce("_chunks", F.lit(0))).alias("n_chunks"))
+        after = materialize(kept.unionByName(read), f"{out}/{state}/papers")
+
+        untouched = {s: b for s, b in builds.items() if s not in touched}
+        reports = REP.shard_report_lines(chunks.select("shard"), *shard_statistics(chunks, *default_probes(spark), model.dim, few_triplets=True))
+        if untouched:
+            stored = spark.read.parquet(f"{out}/{record.state}/report_lines")
+            reports = reports.unionByName(stored.where(F.col("shard").isin(list(untouched))))
+        REP.write_report_files(materialize(reports, f"{out}/{state}/report_lines"), f"{out}/{state}/reports")
+        now = {**untouched, **written}
+        store.write_record(spark, out, params, now, list(now), state)
+
+    sides = [side.where("error IS NULL").select("path", "doc_id", F.col("n_chunks").alias(name)) for side, name in ((before, "_old"), (after, "_new"))]
+    action = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("kept")
+    return sides[0].join(sides[1], ["path", "doc_id"], "full").select(
+        "path", "doc_id", action.alias("action"), F.coalesce("_new", "_old").alias("n_chunks"))
+
+
 def _chunk_params(num_shards: int = 4) -> dict:
     """Parameters of an index of ready-made chunks, whose windows and model are those of the records."""
     return {"size": "recorded", "overlap": "recorded", "num_shards": num_shards, "model": "recorded", "dim": DEFAULT_DIM}

@@ -34,7 +34,7 @@ SCHEMAS = {
     "shard_stats": "n_chunks bigint, total_len bigint",
 }
 RECORD_SCHEMA = (
-    "params string, expected array<int>, "
+    "params string, state string, expected array<int>, "
     "shards array<struct<shard: int, build: string, path: string, n_chunks: bigint, n_docs: bigint>>"
 )
 POSTING_SPLITS = 16  # tasks that share the postings of one shard
@@ -45,12 +45,15 @@ def canonical_params(params: Mapping[str, object]) -> str:
     return ";".join(f"{k}={params[k]}" for k in sorted(params))
 
 
-def _stored(spark: SparkSession, path: str, table: str, builds: Mapping[str, list[int]], **options: str) -> DataFrame:
-    """The rows of the given shards of each build, with ``shard`` first."""
+def open_builds(spark: SparkSession, path: str, table: str, builds: Mapping[int, str], **options: str) -> DataFrame:
+    """The rows of the given shards, each from its build, with ``shard`` first; recorded or not."""
     if not builds:
         return spark.createDataFrame([], f"shard int, {SCHEMAS[table]}")
+    by_build: dict[str, list[int]] = {}
+    for shard, build in builds.items():
+        by_build.setdefault(build, []).append(shard)
     rows = spark.read.options(**options).schema(f"{SCHEMAS[table]}, build string, shard int").parquet(f"{path}/{table}")
-    wanted = [(F.col("build") == build) & F.col("shard").isin(shards) for build, shards in builds.items()]
+    wanted = [(F.col("build") == build) & F.col("shard").isin(shards) for build, shards in by_build.items()]
     return rows.where(reduce(Column.__or__, wanted)).drop("build").select("shard", *rows.drop("build", "shard").columns)
 
 
@@ -68,14 +71,14 @@ def write_tables(chunks: DataFrame, path: str) -> dict[int, str]:
     write("chunks", chunks.select(*CHUNK_COLUMNS))
     layout = spark.read.schema("build string, shard int").parquet(f"{path}/chunks")
     shards = sorted(row.shard for row in layout.where(F.col("build") == build).select("shard").distinct().collect())
-    builds = {build: shards} if shards else {}
-    postings = S.build_postings(_stored(spark, path, "chunks", builds))
+    builds = dict.fromkeys(shards, build)
+    postings = S.build_postings(open_builds(spark, path, "chunks", builds))
     split = F.pmod(F.xxhash64("term"), F.lit(POSTING_SPLITS))
     write("postings", postings.repartition("shard", split).sortWithinPartitions("shard", "term"))
-    postings = _stored(spark, path, "postings", builds)
+    postings = open_builds(spark, path, "postings", builds)
     write("shard_stats", S.shard_stats_of_postings(postings))
-    write("term_stats", S.term_stats(postings, _stored(spark, path, "shard_stats", builds)))
-    return dict.fromkeys(shards, build)
+    write("term_stats", S.term_stats(postings, open_builds(spark, path, "shard_stats", builds)))
+    return builds
 
 
 def last_version(spark: SparkSession, path: str) -> int:
@@ -94,17 +97,17 @@ def current_record(spark: SparkSession, path: str):
 
 
 def write_record(spark: SparkSession, path: str, params: Mapping[str, object], builds: Mapping[int, str],
-                 expected: list[int]) -> DataFrame:
-    """Make ``builds`` (shard to build) the index; it is complete if that covers all ``expected`` shards."""
-    by_build: dict[str, list[int]] = {}
-    for shard, build in builds.items():
-        by_build.setdefault(build, []).append(shard)
-    counted = _stored(spark, path, "chunks", by_build).groupBy("shard").agg(
+                 expected: list[int], state: str | None = None) -> DataFrame:
+    """Make ``builds`` (shard to build) the index; it is complete if that covers all ``expected`` shards.
+
+    ``state`` may name a folder of further tables that describe this index.
+    """
+    counted = open_builds(spark, path, "chunks", builds).groupBy("shard").agg(
         F.count(F.lit(1)).alias("n_chunks"), F.countDistinct("doc_id").alias("n_docs")
     ).collect()
     shards = [(r.shard, builds[r.shard], f"{path}/chunks/build={builds[r.shard]}/shard={r.shard}", r.n_chunks, r.n_docs)
               for r in sorted(counted)]
-    record = spark.createDataFrame([(canonical_params(params), sorted(expected), shards)], RECORD_SCHEMA)
+    record = spark.createDataFrame([(canonical_params(params), state, sorted(expected), shards)], RECORD_SCHEMA)
     record.coalesce(1).write.json(f"{path}/records/{last_version(spark, f'{path}/records') + 1}")
     return read_manifest(spark, path)
 
@@ -126,7 +129,8 @@ def write_index(chunks: DataFrame, path: str, params: Mapping[str, object]) -> D
     return write_record(chunks.sparkSession, path, params, builds, list(builds))
 
 
-def _builds(record) -> dict[int, str]:
+def recorded_builds(record) -> dict[int, str]:
+    """The build of each finished shard of a record; none without a record."""
     return {shard.shard: shard.build for shard in record.shards} if record else {}
 
 
@@ -140,11 +144,8 @@ def open_table(spark: SparkSession, path: str, table: str, shards: Iterable[int]
     if record is None:
         raise FileNotFoundError(f"no finished index under {path}")
     chosen = None if shards is None else set(shards)
-    by_build: dict[str, list[int]] = {}
-    for shard, build in _builds(record).items():
-        if chosen is None or shard in chosen:
-            by_build.setdefault(build, []).append(shard)
-    return _stored(spark, path, table, by_build, **options)
+    builds = {shard: build for shard, build in recorded_builds(record).items() if chosen is None or shard in chosen}
+    return open_builds(spark, path, table, builds, **options)
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -206,7 +207,7 @@ def replace_shard(spark: SparkSession, path: str, shard: int, rows: DataFrame, p
     """
     record = current_record(spark, path)
     new = write_tables(rows.select(*CHUNK_COLUMNS).where(F.col("shard") == shard), path)
-    others = {k: build for k, build in _builds(record).items() if k != shard}
+    others = {k: build for k, build in recorded_builds(record).items() if k != shard}
     write_record(spark, path, params, {**others, **new}, [s for s in record.expected if s != shard or new])
     return read_chunks(spark, path)[0]
 
@@ -214,13 +215,13 @@ def replace_shard(spark: SparkSession, path: str, shard: int, rows: DataFrame, p
 def completed_shards(spark: SparkSession, path: str, params: Mapping[str, object]) -> set[int]:
     """Shards that the index holds, if it was built with these parameters."""
     record = current_record(spark, path)
-    return set(_builds(record)) if record and record.params == canonical_params(params) else set()
+    return set(recorded_builds(record)) if record and record.params == canonical_params(params) else set()
 
 
 def can_reuse(spark: SparkSession, path: str, params: Mapping[str, object]) -> bool:
     """True when the index was built with these parameters and holds every expected shard."""
     record = current_record(spark, path)
-    return bool(record) and record.params == canonical_params(params) and set(record.expected) <= set(_builds(record))
+    return bool(record) and record.params == canonical_params(params) and set(record.expected) <= set(recorded_builds(record))
 
 
 def reuse_or_build(spark: SparkSession, path: str, chunks: DataFrame, params: Mapping[str, object]) -> str:
@@ -240,7 +241,7 @@ def resume_build(spark: SparkSession, path: str, chunks: DataFrame, params: Mapp
     if can_reuse(spark, path, params):
         return []
     done = completed_shards(spark, path, params)
-    kept = {shard: build for shard, build in _builds(current_record(spark, path)).items() if shard in done}
+    kept = {shard: build for shard, build in recorded_builds(current_record(spark, path)).items() if shard in done}
     new = write_tables(chunks.where(~F.col("shard").isin(list(done))) if done else chunks, path)
     write_record(spark, path, params, {**kept, **new}, [*kept, *new])
     return sorted(new)

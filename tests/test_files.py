@@ -1,5 +1,7 @@
 """Jobs that start from files on disk: manifests, papers, stored reports, and one shard of an index."""
 
+from pyspark.sql import functions as F
+
 from lexivec.operators import search as S
 from lexivec.operators.inference import HashingEmbedder
 from lexivec.plans import indexing
@@ -37,6 +39,51 @@ def test_paper_folder_is_indexed_and_reused(spark, tmp_path, monkeypatch):
     assert run()["file:/x/two.PDF"] == ("indexed", 5, 2)
 
 
+def embedder_refusing(word, dim):
+    """An embedder that fails on texts with ``word``, to show that they are not embedded again."""
+
+    class Refusing(HashingEmbedder):
+        def embed(self, texts):
+            assert not any(word in text.split() for text in texts)
+            return super().embed(texts)
+
+    return Refusing(dim)
+
+
+def test_index_follows_its_manifest(spark, tmp_path):
+    papers = {"/x/one.pdf": small_pdf("bugs are fixed", "by people"), "/x/two.pdf": small_pdf("tests fail"), "/y/two.pdf": small_pdf("other"),
+              "/x/three.pdf": small_pdf("code is read"), "/x/bad.pdf": b"<html>", "/x/blank.pdf": small_pdf(" ")}
+    files = spark.createDataFrame([(f"file:{p}", None, len(c), bytearray(c)) for p, c in papers.items()],
+                                  "path string, modification_time timestamp, length bigint, content binary")
+    files = files.withColumn("modification_time", F.lit("2024-01-01").cast("timestamp"))
+    out = str(tmp_path / "synced")
+
+    def sync(*paths, refused=None, whole=None):
+        lines = spark.createDataFrame([(i, "l", p) for i, p in enumerate(paths)], "line_id bigint, list_name string, line string")
+        changes = indexing.sync_index(lines, files, out, embedder_refusing(refused, 16), size=3, overlap=1)
+        got = {r.path[5:]: (r.action, r.n_chunks) for r in changes.collect()}
+        if not whole:
+            return got
+        indexing.index_from_files(lines, files, whole, HashingEmbedder(16), size=3, overlap=1, source="s")
+        for table in ("chunks", "postings", "term_stats", "shard_stats"):
+            synced, built = (sorted(map(repr, store.open_table(spark, path, table).collect())) for path in (out, whole))
+            assert synced == built, table
+        reports_now = f"{out}/{store.current_record(spark, out).state}/reports"
+        read = [sorted(map(repr, reports.read_report_files(spark, path).collect())) for path in (reports_now, f"{whole}/reports")]
+        assert read[0] == read[1]
+        return got
+
+    assert sync("/x/one.pdf", "/x/two.pdf", "/x/bad.pdf", "/x/none.pdf") == {"/x/one.pdf": ("added", 2), "/x/two.pdf": ("added", 1)}
+    grown = ["/x/one.pdf", "/x/two.pdf", "/y/two.pdf", "/x/three.pdf", "/x/bad.pdf", "/x/blank.pdf"]
+    assert sync(*grown, refused="bugs", whole=str(tmp_path / "whole")) == {
+        "/x/one.pdf": ("kept", 2), "/x/two.pdf": ("removed", 1), "/x/three.pdf": ("added", 1), "/x/blank.pdf": ("added", 0)}
+    record = store.last_version(spark, f"{out}/records")
+    assert set(sync(*grown, refused="bugs").values()) == {("kept", 2), ("kept", 1), ("kept", 0)}
+    assert store.last_version(spark, f"{out}/records") == record
+    assert sync("/y/two.pdf", "/x/three.pdf", refused="read") == {
+        "/x/one.pdf": ("removed", 2), "/x/blank.pdf": ("removed", 0), "/x/three.pdf": ("kept", 1), "/y/two.pdf": ("added", 1)}
+
+
 def test_second_question_reuses_the_index(spark, tmp_path, monkeypatch):
     lines = spark.createDataFrame([(1, "l", "/a/one.pdf"), (2, "l", "/a/two.pdf")], "line_id bigint, list_name string, line string")
     content = {"one": small_pdf("bugs are fixed by people"), "two": small_pdf("tests fail often")}

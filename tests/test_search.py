@@ -37,7 +37,8 @@ def test_boolean_constraints(spark):
     chunks = small_corpus(spark)
     index = S.build_index(chunks)
     q = spark.createDataFrame(
-        [(1, "bug NOT test"), (2, "bug AND code"), (3, "NOT bug"), (4, "bug fix")],
+        [(1, "bug NOT test"), (2, "bug AND code"), (3, "NOT bug"), (4, "bug fix"),
+         (5, "bug AND zebra"), (6, "NOT bug AND fix"), (7, "fix OR zebra")],
         "query_id bigint, query string",
     )
     got = {}
@@ -45,7 +46,8 @@ def test_boolean_constraints(spark):
         got.setdefault(r.query_id, set()).add((r.doc_id, r.chunk_id))
     assert got[1] == {("a", 0)}
     assert got[2] == {("b", 0)}
-    assert 3 not in got
+    assert got[7] == {("a", 0), ("a", 1)}
+    assert not {3, 5, 6} & set(got)  # all excluded; a required word that no chunk holds; required and excluded
     plain = {(r.doc_id, r.chunk_id) for r in S.bm25_search(index, q.where("query_id = 4")).collect()}
     assert got[4] == plain
 
