@@ -1,13 +1,12 @@
 """Decode arriving chunk records into the stored chunk table, exactly once across restarts.
 
 Each micro-batch of raw records is decoded and stored under its epoch,
-partitioned by key bucket.  The buckets the batch touches are then
-recomputed from every stored record of those buckets with the chunk
-loader's rules, so a repeat arriving later collapses into the existing
-row and a conflicting record arriving later withdraws the earlier row.
-Buckets are replaced whole with dynamic partition overwrite; keys that
-lost their row are kept as tombstones (``live = false``) so that a bucket
-is never left stale.
+partitioned by key bucket.  The keys of the batch are then decided anew from
+all their stored records with the chunk loader's rules, so a repeat arriving
+later collapses into the existing row and a conflicting record arriving later
+withdraws the earlier row.  The outcome of these keys is stored under the
+epoch, and nothing older is rewritten; keys that lost their row are kept as
+tombstones (``live = false``).  Readers take each key's newest outcome.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..sources.chunk_records import CHUNK_COLUMNS, DEFAULT_DIM, ChunkLoad, decode_records, resolve_decoded
-from .tables import DEFAULT_BUCKETS, key_bucket, read_epochs, replace_partitions, write_epoch
+from .tables import DEFAULT_BUCKETS, key_bucket, latest, read_epochs, write_epoch
 
 RECORD_SCHEMA = "record_id bigint, shard int, value string"
 DECODED_SCHEMA = (
@@ -32,21 +31,20 @@ def _update(batch: DataFrame, epoch_id: int, out: str, dim: int, buckets: int) -
         "bucket", F.when(F.col("doc_id").isNotNull(), key_bucket("doc_id", "chunk_id", buckets=buckets)).otherwise(-1)
     )
     write_epoch(decoded, f"{out}/records", epoch_id, ("bucket",))
-    touched = [r.bucket for r in spark.read.parquet(f"{out}/records/epoch={epoch_id}")
-               .where("reason IS NULL").select("bucket").distinct().collect()]
+    arrived = spark.read.parquet(f"{out}/records/epoch={epoch_id}").where("reason IS NULL")
+    touched = [r.bucket for r in arrived.select("bucket").distinct().collect()]
     if not touched:
         return
     stored = spark.read.parquet(f"{out}/records").where(F.col("bucket").isin(touched))
-    valid = stored.where(F.col("reason").isNull())
+    keys = arrived.select("doc_id", "chunk_id").distinct()
+    valid = stored.where(F.col("reason").isNull()).join(keys, ["doc_id", "chunk_id"], "left_semi")
     live = resolve_decoded(valid).chunks.withColumn("live", F.lit(True))
-    keys = valid.select("doc_id", "chunk_id").distinct()
     dead = keys.join(live.select("doc_id", "chunk_id"), ["doc_id", "chunk_id"], "left_anti").select(
         F.lit(None).cast("int").alias("shard"), "doc_id", "chunk_id",
         F.lit(None).cast("string").alias("text"), F.lit(None).cast("array<float>").alias("vec"),
         F.lit(False).alias("live"),
     )
-    state = live.unionByName(dead).withColumn("bucket", key_bucket("doc_id", "chunk_id", buckets=buckets))
-    replace_partitions(state, f"{out}/table", "bucket")
+    write_epoch(live.unionByName(dead), f"{out}/table", epoch_id)
 
 
 def start(
@@ -64,7 +62,7 @@ def start(
 
 def read_table(spark: SparkSession, out: str) -> ChunkLoad:
     """The current chunk table and rejects kept by the stream."""
-    table = spark.read.parquet(f"{out}/table").where("live").select(*CHUNK_COLUMNS)
+    table = latest(spark.read.parquet(f"{out}/table"), "doc_id", "chunk_id").where("live").select(*CHUNK_COLUMNS)
     records = read_epochs(spark, f"{out}/records", DECODED_SCHEMA)
     invalid = records.where(F.col("reason").isNotNull()).select("record_id", "shard", "doc_id", "chunk_id", "reason")
     conflicts = resolve_decoded(records.where(F.col("reason").isNull())).rejects

@@ -5,8 +5,8 @@ and embeds them once, and stores the per-file outcome and chunks under the
 epoch.  The documents the batch touches are then re-decided from every
 stored upload with their id: one readable file gives the document's
 chunks; a second listed file with the same id moves the id to rejects and
-removes its chunks; an unreadable file is quarantined.  Only the key
-buckets of touched documents are rewritten.
+removes its chunks; an unreadable file is quarantined.  Their outcome is
+stored under the epoch, and readers take each document's newest one.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from ..operators.inference import embed_texts
 from ..session import materialize
 from ..sources.chunk_records import CHUNK_COLUMNS
 from ..sources.papers import extract_text
-from .tables import DEFAULT_BUCKETS, epoch_done, key_bucket, read_epochs, replace_partitions, write_epoch
+from .tables import DEFAULT_BUCKETS, epoch_done, key_bucket, latest, read_epochs, write_epoch
 
 FILE_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
 DOC_SCHEMA = "path string, doc_id string, error string, bucket int, epoch bigint"
@@ -30,7 +30,7 @@ DOC_SCHEMA = "path string, doc_id string, error string, bucket int, epoch bigint
 def _update(batch: DataFrame, epoch_id: int, out: str, listed: DataFrame, model, size: int, overlap: int,
             num_shards: int, buckets: int) -> None:
     spark = batch.sparkSession
-    if epoch_done(spark, f"{out}/docs", epoch_id):
+    if epoch_done(spark, f"{out}/table", epoch_id):
         return
     wanted = batch.join(listed.select("path"), "path", "left_semi")
     # Stored rather than cached: a lost executor must not parse the files again.
@@ -46,20 +46,19 @@ def _update(batch: DataFrame, epoch_id: int, out: str, listed: DataFrame, model,
     touched = [r.bucket for r in texts.select("bucket").distinct().collect()]
     if not touched:
         return
-    docs = spark.read.parquet(f"{out}/docs").where(F.col("bucket").isin(touched))
+    docs = spark.read.parquet(f"{out}/docs").where(F.col("bucket").isin(touched)).join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
     per_doc = docs.groupBy("doc_id").agg(
-        F.countDistinct("path").alias("_paths"), F.max(F.col("error").isNull()).alias("_readable"),
-        F.first("bucket").alias("bucket"),
+        F.countDistinct("path").alias("_paths"), F.max(F.col("error").isNull()).alias("_readable")
     )
     live_docs = per_doc.where((F.col("_paths") == 1) & F.col("_readable")).select("doc_id")
     stored = spark.read.parquet(f"{out}/chunks").where(F.col("bucket").isin(touched))
-    live = stored.join(live_docs, "doc_id", "left_semi").select(*CHUNK_COLUMNS, "bucket", F.lit(True).alias("live"))
+    live = stored.join(live_docs, "doc_id", "left_semi").select(*CHUNK_COLUMNS, F.lit(True).alias("live"))
     dead = per_doc.join(live_docs, "doc_id", "left_anti").select(
         F.lit(None).cast("int").alias("shard"), "doc_id", F.lit(None).cast("int").alias("chunk_id"),
-        F.lit(None).cast("string").alias("text"), F.lit(None).cast("array<float>").alias("vec"), "bucket",
+        F.lit(None).cast("string").alias("text"), F.lit(None).cast("array<float>").alias("vec"),
         F.lit(False).alias("live"),
     )
-    replace_partitions(live.unionByName(dead), f"{out}/table", "bucket")
+    write_epoch(live.unionByName(dead), f"{out}/table", epoch_id)
 
 
 def start(
@@ -81,7 +80,7 @@ def start(
 
 def read_index(spark: SparkSession, out: str) -> DataFrame:
     """The current chunk table kept by the stream."""
-    return spark.read.parquet(f"{out}/table").where("live").select(*CHUNK_COLUMNS)
+    return latest(spark.read.parquet(f"{out}/table"), "doc_id").where("live").select(*CHUNK_COLUMNS)
 
 
 def read_rejects(spark: SparkSession, out: str) -> DataFrame:
