@@ -76,6 +76,8 @@ class Group:
         hashes, places, reference = map(np.concatenate, zip(*self.parts))
         again, earlier = repeats(hashes)
         settled = places[again]
+        first = again & ~earlier  # stands for all its repeats, so it is a reference block if any of them is
+        reference[first] = np.isin(hashes[first], hashes[again & reference])
         hashes, places, reference = hashes[~earlier], places[~earlier], reference[~earlier]
         bucket = (hashes % np.uint64(self.buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")

@@ -45,6 +45,14 @@ def test_repeated_passages_equal_brute_force(documents, odd_documents):
     assert {row.doc_id: row.n_words for row in rows} == {doc_id: len(own) for doc_id, own in words.items()}
 
 
+def test_passages_are_found_past_a_part_that_repeats_beside_them(spark):
+    words = [f"p{i}" for i in range(35)]
+    rows = [(1, " ".join(["x", *words[:18]])), (2, " ".join(words)), (3, " ".join(["y", *words])), (4, "")]
+    halves = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "doc_id long, text string")
+    found = {row.doc_id: row.n_removed for row in repeated_words.remove_repeats(halves).collect()}
+    assert found == {1: 0, 2: 35, 3: 35, 4: 0}
+
+
 @pytest.mark.parametrize("remove", [repeated_bytes.remove_repeats, repeated_words.remove_repeats])
 def test_empty_table_and_repeated_rows(remove, nothing, repeated_rows):
     assert remove(nothing).collect() == []
