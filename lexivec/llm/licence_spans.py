@@ -182,16 +182,19 @@ def _scan(block: Block, licences: Licences) -> list[tuple]:
         for k in at:
             places[document[k]].append((int(k - first_word[document[k]]), label))
     spans: list[list[tuple[str, float, int, int]]] = [[] for _ in range(block.size)]
-    known = np.concatenate([[False], numbers >= 0, [False]])
-    run_starts, run_ends = np.flatnonzero(known[1:] & ~known[:-1]), np.flatnonzero(known[:-1] & ~known[1:])
+    known = numbers >= 0
+    edge = np.zeros(len(known) + 1, dtype=bool)
+    edge[first_word] = edge[-1] = True  # runs end with their document
+    before, after = np.concatenate([[False], known[:-1]]), np.concatenate([known[1:], [False]])
+    run_starts, run_ends = np.flatnonzero(known & (~before | edge[:-1])), np.flatnonzero(known & (~after | edge[1:])) + 1
     long = run_ends - run_starts >= MIN_MATCH
-    for i in np.unique(np.concatenate([document[run_starts[long]], document[run_ends[long] - 1]])):
-        first, last = first_word[i], first_word[i] + n_words[i]
-        own = long & (run_ends > first) & (run_starts < last)
-        low, high = max(first, run_starts[own].min()), min(last, run_ends[own].max())
+    run_starts, run_ends = run_starts[long], run_ends[long]
+    holders, firsts = np.unique(document[run_starts], return_index=True)
+    lasts = np.searchsorted(document[run_starts], holders, side="right") - 1
+    for i, low, high in zip(holders, run_starts[firsts], run_ends[lasts]):
         for notice, (cover, start, end) in licences.covers(numbers[low:high].tolist()).items():
             if cover >= MIN_COVER:
-                shift = int(low - first)
+                shift = int(low - first_word[i])
                 spans[i].append((licences.notices[notice][0], cover, start + shift, end + shift))
     return [(int(n), p, s) for n, p, s in zip(n_words, places, spans)]
 
