@@ -1,9 +1,11 @@
 """Benchmark decontamination: find benchmark passages in documents, even with some words replaced.
 
 A spaced seed hashes only some of the words in a short window, so a replaced
-word between them does not hide a copy.  Seeds of the benchmark texts are
-looked up at every word of every document, and each hit is checked by laying
-the whole benchmark text over the document there and counting equal words.
+word between them does not hide a copy.  Short texts are cut into more pieces
+than words may be replaced, so one piece is always whole, and each piece is a
+seed.  Seeds of the benchmark texts are looked up at every word of every
+document, and each hit is checked by laying the whole benchmark text over the
+document there and counting equal words.
 The benchmark is read in blocks of bounded size, each sent to all tasks.
 """
 
@@ -28,7 +30,6 @@ MASKS = (
 )
 STRETCH = 25  # words that must agree, or the whole benchmark text if it is shorter
 MIN_EQUAL = 0.8
-MIN_WORDS = 5  # shorter benchmark texts are common phrases and are left out
 BLOCK_WORDS = 500_000  # words of benchmark text sent to the tasks at once
 
 WORD = byte_class((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF))  # after lower-casing A-Z
@@ -51,6 +52,12 @@ def _seeds(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     return seed ^ (seed >> np.uint64(29))
 
 
+def pieces(n_words: int) -> tuple[int, int]:
+    """How many pieces a short text is cut into, one more than the words that may differ, and the words in each."""
+    n = 1 + sum((n_words - changed) / n_words >= MIN_EQUAL for changed in range(1, n_words))
+    return n, n_words // n
+
+
 @dataclass
 class SeedIndex:
     """The seeds of some benchmark texts."""
@@ -65,14 +72,17 @@ class SeedIndex:
         data, offsets = text_bytes(pa.array(texts, pa.string()))
         words, offsets = _words(Block(data, offsets))
         lengths = np.diff(offsets)
-        masks = [*MASKS, *(tuple(range(n)) for n in range(MIN_WORDS, MASKS[0][-1] + 1) if (lengths == n).any())]
+        cuts = np.array([(0, 0), *map(pieces, range(1, STRETCH))])[np.where(lengths < STRETCH, lengths, 0)]
+        masks = [*MASKS, *(tuple(range(n)) for n in np.unique(cuts[:, 1]).tolist() if n)]
         seeds = []
         for mask in masks:
             values = _seeds(words, mask)
             own = np.searchsorted(offsets, np.arange(len(values)), side="right") - 1
-            fits = np.arange(len(values)) + mask[-1] < offsets[own + 1]
-            if mask not in MASKS:
-                fits &= lengths[own] == len(mask)
+            place = np.arange(len(values)) - offsets[own]
+            if mask in MASKS:
+                fits = (lengths[own] >= STRETCH) & (place + mask[-1] < lengths[own])
+            else:
+                fits = (cuts[own, 1] == len(mask)) & (place % len(mask) == 0) & (place < cuts[own, 0] * len(mask))
             at = np.flatnonzero(fits)
             at = at[np.argsort(values[at], kind="stable")]
             known = np.zeros(1 << FILTER_BITS, dtype=bool)
@@ -95,14 +105,20 @@ class SeedIndex:
             found.append(np.stack([document, here - (there - self.offsets[item]), item], axis=1))
         return np.unique(np.concatenate(found), axis=0)
 
-    def overlap(self, words: np.ndarray, start: int, item: int) -> float:
-        """The largest share of equal words in a stretch of a benchmark text laid over a document at ``start``."""
-        text = self.words[self.offsets[item] : self.offsets[item + 1]]
-        equal = np.zeros(len(text) + 1, dtype=np.int64)
-        low, high = max(0, -start), min(len(text), len(words) - start)
-        equal[low + 1 : high + 1] = text[low:high] == words[start + low : start + high]
-        width, sums = min(STRETCH, len(text)), np.cumsum(equal)
-        return float((sums[width:] - sums[:-width]).max() / width)
+    def overlaps(self, words: np.ndarray, offsets: np.ndarray, hits: np.ndarray) -> np.ndarray:
+        """For each hit, the largest share of equal words in a stretch of the benchmark text laid over the document there."""
+        document, start, item = hits.T
+        size = np.diff(self.offsets)[item]
+        firsts = np.cumsum(size) - size
+        hit = np.repeat(np.arange(len(hits)), size)
+        place = np.arange(len(hit)) - firsts[hit]
+        here = start[hit] + place
+        equal = (here >= offsets[document][hit]) & (here < offsets[document + 1][hit])
+        equal &= self.words[self.offsets[item][hit] + place] == words[np.clip(here, 0, len(words) - 1)]
+        sums = np.concatenate([[0], np.cumsum(equal)])
+        width = np.minimum(size, STRETCH)
+        ends = np.minimum(np.arange(len(hit)) + width[hit], (firsts + size)[hit])  # stretches cut short hold no more
+        return np.maximum.reduceat(sums[ends] - sums[:-1], firsts) / width
 
 
 def index_benchmark(benchmark: DataFrame) -> Iterator[SeedIndex]:
@@ -123,12 +139,14 @@ def _matches(texts: pa.Array, index: SeedIndex) -> Iterator[tuple[int, int, int,
     for part, block in blocks(texts):
         words, offsets = _words(block)
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        for document, start, item in index.hits(words, offsets).tolist():
-            first, last = int(offsets[document]), int(offsets[document + 1])
-            share = index.overlap(words[first:last], start - first, item)
-            if share >= MIN_EQUAL:
+        hits = index.hits(words, offsets)
+        batch = np.cumsum(np.diff(index.offsets)[hits[:, 2]]) // BLOCK_WORDS
+        for some in np.split(hits, np.flatnonzero(np.diff(batch)) + 1) if len(hits) else []:
+            shares = index.overlaps(words, offsets, some)
+            found = shares >= MIN_EQUAL
+            for (document, start, item), share in zip(some[found].tolist(), shares[found].tolist()):
                 key = (part.start + document, item)
-                best[key] = max(best.get(key, (0.0, 0)), (share, first - start))
+                best[key] = max(best.get(key, (0.0, 0)), (share, int(offsets[document]) - start))
         yield from ((row, item, -shift, share) for (row, item), (share, shift) in sorted(best.items()))
 
 

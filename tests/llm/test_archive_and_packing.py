@@ -2,11 +2,13 @@
 
 import base64
 import hashlib
+import itertools
 import os
 import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from made_up import prose
 from tokenizers import Tokenizer
 
@@ -89,3 +91,13 @@ def test_two_pieces_replace_one_to_close_a_gap():
     sequence, _ = sequence_packing.fill_sequences(lengths, 2048)
     assert np.bincount(sequence, lengths).max() <= 2048
     assert sequence.max() + 1 <= 1.03 * lengths.sum() / 2048
+
+
+def test_short_texts_are_found_wherever_their_words_are_replaced():
+    for n in range(1, 25):
+        words = [f"w{i}" for i in range(n)]
+        places = list(itertools.combinations(range(n), n // 5))
+        texts = [" ".join(["before", *("other" if i in changed else w for i, w in enumerate(words)), "after"]) for changed in places]
+        index = spaced_seeds.SeedIndex.build([0], [" ".join(words)])
+        found = [(row, start) for row, _, start, _ in spaced_seeds._matches(pa.array(texts), index)]
+        assert found == [(row, 1) for row in range(len(texts))]
