@@ -35,11 +35,24 @@ BLOCK_WORDS = 500_000  # words of benchmark text sent to the tasks at once
 WORD = byte_class((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF))  # after lower-casing A-Z
 FILTER_BITS = 20
 
+#: The first two bytes of characters in scripts without spaces (Thai, Lao, Burmese, Khmer, Chinese, Japanese).
+UNSPACED = np.zeros(1 << 16, dtype=bool)
+for _first, _last in ((0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE380, 0xE9BF), (0xEFA4, 0xEFAB), (0xF0A0, 0xF0B3)):
+    UNSPACED[_first : _last + 1] = True
+
 
 def _words(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each lower-cased word, and each document's offsets in them."""
+    """The hash of each lower-cased word, and each document's offsets in them.
+
+    In scripts without spaces, every character is a word.
+    """
     lower = LOWER[block.data]
     starts, ends = block.runs(WORD, lower)
+    wide = np.flatnonzero(lower[:-1] >= 0xE0)
+    wide = wide[UNSPACED[lower[wide].astype(np.int64) << 8 | lower[wide + 1]]]
+    if len(wide):
+        edges = np.concatenate([wide, wide + np.where(lower[wide] >= 0xF0, 4, 3)])
+        starts, ends = (np.union1d(own, np.setdiff1d(edges, other)) for own, other in ((starts, ends), (ends, starts)))
     return block.hashes(starts, ends, lower), np.searchsorted(starts, block.offsets)
 
 

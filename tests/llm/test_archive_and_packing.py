@@ -13,6 +13,7 @@ from made_up import prose
 from tokenizers import Tokenizer
 
 from lexivec.llm import sequence_packing, spaced_seeds, web_archive
+from lexivec.llm.blocks import blocks
 from lexivec.session import work_dir
 
 
@@ -101,3 +102,12 @@ def test_short_texts_are_found_wherever_their_words_are_replaced():
         index = spaced_seeds.SeedIndex.build([0], [" ".join(words)])
         found = [(row, start) for row, _, start, _ in spaced_seeds._matches(pa.array(texts), index)]
         assert found == [(row, 1) for row in range(len(texts))]
+
+
+def test_texts_without_spaces_are_found():
+    items = ["北京是中华人民共和国的首都,也是一座古城", "ภาษาไทยไม่มีช่องว่าง", "𠀀𠀁𠀂", "東京 tower 2"]
+    texts = ["我们知道北京是中华人民共和国的首府,也是一座古城。", "x" + items[1], "𠀀𠀁𠀂", "この東京Tower 2", "首都", "é", None, "北", "京是中华"]
+    index = spaced_seeds.SeedIndex.build(list(range(4)), items)
+    assert [(row, item) for row, item, *_ in spaced_seeds._matches(pa.array(texts), index)] == [(i, i) for i in range(4)]
+    (_, block), = blocks(pa.array(["ab京c 北京", "京", "é京"]))
+    assert spaced_seeds._words(block)[1].tolist() == [0, 5, 6, 8]
