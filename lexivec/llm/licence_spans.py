@@ -4,7 +4,9 @@ All licence notices are held in one generalised suffix automaton over their
 words.  Streaming a document through it gives, at every word, the longest
 stretch ending there that some notice contains.  Long stretches that follow
 each other in the same notice are chained into a covered span, and a notice
-counts as present when enough of its words are covered.
+counts as present when enough of its words are covered.  Related licences share
+most of their words, so the label follows the name and version that the
+document itself gives there.
 """
 
 from __future__ import annotations
@@ -40,9 +42,23 @@ NOTICES = [
             "that the following conditions are met"),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
+    ("cc-by", "Licensed under CC BY 4.0"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
 ]
 
+_VERSION = r"(?:(?: \S+)?? v?(\d+)\b)?"
+#: Names of licences that have versions, by the first part of their labels: the kind, if any, and the version.
+VERSIONED = {
+    "gpl": re.compile(r"\b(?:(lesser|library|affero) )?general public license\b" + _VERSION),
+    "apache": re.compile(r"\b()apache (?:software )?license\b" + _VERSION),
+    "mpl": re.compile(r"\b()mozilla public license\b" + _VERSION),
+}
+KINDS = {"lesser": "l", "library": "l", "affero": "a"}
+#: The name of a Creative Commons licence with its terms, and what each term adds to the label.
+COMMONS = re.compile(r"\b(?:commons attribution|cc by)((?: (?:non ?commercial|nc|no ?deriv\w*|nd|share ?alike|sa)\b)*)")
+TERMS = {"-nc": re.compile("commercial|nc"), "-nd": re.compile("deriv|nd"), "-sa": re.compile("alike|sa")}
+NAME_WORDS = 4  # words after a span that can still belong to the name
+
 WORD = byte_class((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF))  # after lower-casing A-Z
 MIN_MATCH = 4  # words in a stretch that counts
 MAX_GAP = 8  # words skipped between chained stretches, in the document or the notice
@@ -55,6 +71,16 @@ def split_words(text: str) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
 
 
+def exact_label(label: str, words: str) -> str:
+    """The label of the related licence that ``words`` name, or ``label`` if they name none."""
+    if label.startswith("cc-by"):
+        name = COMMONS.search(words)
+        return "cc-by" + "".join(short for short, term in TERMS.items() if term.search(name[1])) if name else label
+    family = label.split("-")[0]
+    name = VERSIONED[family].search(words) if family in VERSIONED else None
+    return KINDS.get(name[1], "") + family + (f"-{name[2]}" if name[2] else "") if name else label
+
+
 @dataclass
 class State:
     length: int
@@ -146,10 +172,10 @@ class Licences:
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[at] == hashes, self.order[at], -1)
 
-    def covers(self, words: list[int]) -> dict[int, tuple[float, int, int]]:
-        """For each notice with a chain of stretches: the share of its words covered, and the chain's place in ``words``."""
+    def covers(self, words: list[int]) -> list[tuple[int, float, int, int]]:
+        """Each place of a notice in ``words``: the notice, the share of its words covered, start and end."""
         chains: dict[int, list[tuple[int, int, int, int]]] = {}  # notice -> (end there, end here, words covered, start here)
-        fullest: dict[int, tuple[int, int, int, int]] = {}
+        full: dict[int, list[tuple[int, int, int, int]]] = {}
         for state, end, length in self.automaton.stretches(words):
             for notice, there in self.automaton.states[state].ends.items():
                 best = (there, end, length, end - length)
@@ -159,10 +185,15 @@ class Licences:
                     if there - length - other_there <= MAX_GAP and new > 0 and cover + new > best[2]:
                         best = (there, end, cover + new, start)
                 chains[notice] = [*near, best]
-                fullest[notice] = max(fullest.get(notice, best), best, key=lambda chain: chain[2])
-        found = {}
-        for notice, (_, end, cover, start) in fullest.items():
-            found[notice] = (min(1.0, cover / len(self.notices[notice][1])), start, end)
+                if best[2] >= MIN_COVER * len(self.notices[notice][1]):
+                    full.setdefault(notice, []).append(best)
+        found = []
+        for notice, own in full.items():
+            taken = np.zeros(len(words), dtype=bool)
+            for _, end, cover, start in sorted(own, key=lambda chain: -chain[2]):
+                if not taken[start:end].any():
+                    taken[start:end] = True
+                    found.append((notice, min(1.0, cover / len(self.notices[notice][1])), start, end))
         return found
 
 
@@ -192,10 +223,11 @@ def _scan(block: Block, licences: Licences) -> list[tuple]:
     holders, firsts = np.unique(document[run_starts], return_index=True)
     lasts = np.searchsorted(document[run_starts], holders, side="right") - 1
     for i, low, high in zip(holders, run_starts[firsts], run_ends[lasts]):
-        for notice, (cover, start, end) in licences.covers(numbers[low:high].tolist()).items():
-            if cover >= MIN_COVER:
-                shift = int(low - first_word[i])
-                spans[i].append((licences.notices[notice][0], cover, start + shift, end + shift))
+        for notice, cover, start, end in licences.covers(numbers[low:high].tolist()):
+            name = slice(low + start, min(low + end + NAME_WORDS, first_word[i] + n_words[i]))
+            words = b" ".join(lower[a:b].tobytes() for a, b in zip(starts[name], ends[name])).decode()
+            shift = int(low - first_word[i])
+            spans[i].append((exact_label(licences.notices[notice][0], words), cover, start + shift, end + shift))
     return [(int(n), p, s) for n, p, s in zip(n_words, places, spans)]
 
 
