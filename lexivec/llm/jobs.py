@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import read_table, work_dir
-from . import additive_model, licence_spans, line_quality, repeated_bytes, repeated_words, secret_spans, sequence_packing, simhash, spaced_seeds, web_archive
+from ..session import materialize, read_table, work_dir
+from . import (
+    additive_model, licence_spans, line_quality, personal_data, repeated_bytes, repeated_words, secret_spans,
+    sequence_packing, simhash, spaced_seeds, vector_codes, web_archive,
+)
 
 
 def quality_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,15 +39,26 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets of each document: how many of each fixed pattern, and all spans as text."""
     documents = read_table(spark, folder, "documents")
     found = secret_spans.find_secrets(documents, secret_spans.fit_tagger(documents))
-    count = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    joined = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    return _span_columns(found, "secrets", secret_spans.KINDS[:3])
+
+
+def _span_columns(found: DataFrame, spans: str, patterns: Sequence[str]) -> DataFrame:
+    """How many spans each fixed pattern has found, a digest of those, and all spans as text."""
+    count = lambda kind: F.size(F.filter(spans, lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    joined = lambda rows: F.array_join(F.transform(rows, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
     return found.select(
-        "doc_id", *map(count, secret_spans.KINDS[:3]),
-        F.sha2(joined(F.filter("secrets", lambda x: x["kind"] != "tagged")), 256).alias("base_sha256"),
-        joined(F.col("secrets")).alias("spans"),
+        "doc_id", *map(count, patterns),
+        F.sha2(joined(F.filter(spans, lambda x: x["kind"].isin(*patterns))), 256).alias("base_sha256"),
+        joined(F.col(spans)).alias("spans"),
     )
 
 
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data of each document: how many of each fixed pattern, and all spans as text."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"), personal_data.fit_tagger())
+    return _span_columns(found, "personal", personal_data.PATTERNS)
+
+
 def licences(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document names or quotes, and where it names them."""
     found = licence_spans.find_licences(read_table(spark, folder, "documents"))
@@ -96,3 +112,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the passages of 35 words that occur anywhere else."""
     found = repeated_words.remove_repeats(read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding as 16 hexadecimal digits, with what the code loses for it and for all of its label."""
+    coded, codebooks = vector_codes.compress_vectors(read_table(spark, folder, "embeddings"))
+    coded = materialize(coded, f"{work_dir(spark, 'vector-codes')}/coded")
+    totals = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.join(totals, coded["label"].eqNullSafe(totals["of_label"])).select(
+        "vec_id", F.array_join(F.transform("code", lambda x: F.lower(F.lpad(F.hex(x), 2, "0"))), "").alias("code"),
+        "error", "label_error", F.lit(digest).alias("codebooks_sha256"),
+    )
