@@ -11,9 +11,11 @@ from ..operators import search as S
 from ..operators import vector_search as VS
 from ..operators.chunking import chunk_words
 from ..operators.inference import HashingEmbedder, embed_texts
+from ..operators.neighbor_graph import search_graphs
 from ..operators.similarity import nearest
 from ..session import checkpointed, materialize, read_table, work_dir
 from ..sources.chunk_records import CHUNK_COLUMNS, DEFAULT_DIM, decode_records
+from ..sources import index_store as store
 from ..sources.questions import clean_questions as _clean_questions
 from . import inputs
 
@@ -55,6 +57,19 @@ def vector_search_approx(spark: SparkSession, folder: str, k: int = 10) -> DataF
     return VS.vector_search_approx(chunks, q, k)
 
 
+def search_vector_index(spark: SparkSession, index: str, query_vectors: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` chunks nearest to each query vector, found with the vector index stored under ``index``."""
+    return search_graphs(store.open_table(spark, index, "graphs"), query_vectors, k)
+
+
+def vector_index_search(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Store the chunks with a vector index per shard, then answer all question vectors from it."""
+    out = work_dir(spark, "vector-index")
+    store.write_index(inputs.chunks(spark, folder), f"{out}/index", {"model": "recorded", "dim": DEFAULT_DIM})
+    store.write_graphs(spark, f"{out}/index")
+    return materialize(search_vector_index(spark, f"{out}/index", _query_vectors(spark, folder, out), k), f"{out}/hits")
+
+
 def hybrid_search(spark: SparkSession, folder: str, k: int = 4, depth: int = 50) -> DataFrame:
     """Reciprocal rank fusion of BM25 and vector rankings (each to depth 50), top four."""
     out = work_dir(spark, "hybrid-search")

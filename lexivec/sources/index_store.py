@@ -6,6 +6,7 @@ Layout under an index folder::
     postings/build=<b>/shard=<n>/      term, doc_id, chunk_id, tf, dl (sorted by term)
     term_stats/build=<b>/shard=<n>/    term, df, n_chunks, total_len
     shard_stats/build=<b>/shard=<n>/   n_chunks, total_len
+    graphs/build=<b>/shard=<n>/        links between chunks with similar vectors, where wanted
     records/<number>/                  the whole index: parameters, expected shards, and each finished shard's build
 
 Every write makes a new build and touches no stored file.  It counts only
@@ -25,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import search as S
+from ..operators.neighbor_graph import GRAPH_SCHEMA, build_graphs
 from .chunk_records import CHUNK_COLUMNS
 
 SCHEMAS = {
@@ -32,6 +34,7 @@ SCHEMAS = {
     "postings": "term string, doc_id string, chunk_id int, tf bigint, dl bigint",
     "term_stats": "term string, df bigint, n_chunks bigint, total_len bigint",
     "shard_stats": "n_chunks bigint, total_len bigint",
+    "graphs": GRAPH_SCHEMA,
 }
 RECORD_SCHEMA = (
     "params string, state string, expected array<int>, "
@@ -129,6 +132,17 @@ def write_index(chunks: DataFrame, path: str, params: Mapping[str, object]) -> D
     return write_record(chunks.sparkSession, path, params, builds, list(builds))
 
 
+def write_graphs(spark: SparkSession, path: str) -> None:
+    """Store a vector index with each finished shard that has none yet."""
+    by_build: dict[str, list[int]] = {}
+    for shard, build in recorded_builds(current_record(spark, path)).items():
+        if not exists(spark, f"{path}/graphs/build={build}/_SUCCESS"):
+            by_build.setdefault(build, []).append(shard)
+    for build, shards in by_build.items():
+        chunks = open_builds(spark, path, "chunks", dict.fromkeys(shards, build))
+        build_graphs(chunks).write.mode("overwrite").partitionBy("shard").parquet(f"{path}/graphs/build={build}")
+
+
 def recorded_builds(record) -> dict[int, str]:
     """The build of each finished shard of a record; none without a record."""
     return {shard.shard: shard.build for shard in record.shards} if record else {}
