@@ -15,8 +15,9 @@ STAT_TOKEN_MIN_LEN = 2
 STAT_TOKEN_MAX_LEN = 25
 
 # Search terms: Unicode words in the lower-cased text (letters with inner apostrophes,
-# dots and colons; numbers with inner separators; marks and underscores).
-SEARCH_TERM_PATTERN = r"(?:\p{L}+(?:[.:'’]\p{L}+)*|\p{Nd}+(?:[.,;'’]\p{Nd}+)*|[\p{M}_]+)+"
+# dots and colons; numbers with inner separators; marks and underscores).  No repetition
+# gives characters back, so runs of any length need no stack.
+SEARCH_TERM_PATTERN = r"(?:\p{L}++(?:[.:'’]\p{L}++)*+|\p{Nd}++(?:[.,;'’]\p{Nd}++)*+|[\p{M}_]++)++"
 
 # Upper-case words that act as query operators rather than terms.
 QUERY_OPERATORS = ("AND", "OR", "NOT")

@@ -14,10 +14,12 @@ returning ``{message: {content}}``); their transport is a function that can
 be replaced.  The deterministic stand-ins need no server: feature hashing
 for embeddings (Weinberger et al., 2009) and an extractive reply for chat.
 
-Operators run the calls with ``mapInPandas``, so Spark spreads requests
-over tasks (the partition count bounds concurrency), each task sends
-bounded batches, and a reply with the wrong number or width of vectors
-fails the task instead of silently dropping rows.
+Operators run the calls with ``mapInPandas``.  Rows are dealt out to a set
+number of tasks first, since small tables would otherwise end up in one.
+Chat calls follow :class:`CallPolicy`: each task keeps several open at once,
+repeats failed ones, and all tasks together stay within the policy's limits.
+A reply with the wrong number or width of vectors fails the task instead of
+silently dropping rows.
 """
 
 from __future__ import annotations
@@ -26,8 +28,12 @@ import functools
 import hashlib
 import json
 import re
+import threading
+import time
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -43,12 +49,18 @@ _STAT_TOKEN = re.compile(r"[a-z0-9]+")
 
 
 def http_transport(url: str, payload: dict, timeout: float) -> dict:
-    """POST ``payload`` as JSON and decode the JSON reply."""
+    """POST ``payload`` as JSON and decode the JSON reply, which must be complete within ``timeout`` seconds."""
+    deadline = time.monotonic() + timeout
     req = urllib.request.Request(
         url, data=json.dumps(payload).encode("utf-8"), headers={"Content-Type": "application/json"}
     )
+    parts = []
     with urllib.request.urlopen(req, timeout=timeout) as resp:
-        return json.loads(resp.read().decode("utf-8"))
+        while part := resp.read1():
+            parts.append(part)
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"no complete reply within {timeout} seconds")
+    return json.loads(b"".join(parts).decode("utf-8"))
 
 
 class HashingEmbedder:
@@ -94,7 +106,7 @@ class HttpEmbedder:
         reply = self.transport(f"{self.host}/api/embed", {"model": self.name, "input": list(texts)}, self.timeout_s)
         vectors = reply.get("embeddings") if isinstance(reply, dict) else None
         if not isinstance(vectors, list):
-            raise RuntimeError("invalid embedding response: no 'embeddings' list")
+            raise RuntimeError("the model server sent no list of embeddings")
         return vectors
 
 
@@ -127,9 +139,9 @@ class HttpChat:
         try:
             content = reply["message"]["content"]
         except (KeyError, TypeError) as exc:
-            raise RuntimeError("missing 'content' in chat response") from exc
+            raise RuntimeError("the model server sent no message") from exc
         if not isinstance(content, str):
-            raise RuntimeError("chat response content is not text")
+            raise RuntimeError("the model server's message is not text")
         return content
 
 
@@ -171,34 +183,78 @@ def embed_texts(
     return out.withColumn(out_col, l2_normalize("_raw").cast("array<float>")).drop("_raw")
 
 
-def generate(df: DataFrame, model, messages_col: str = "messages") -> DataFrame:
-    """Add ``answer`` and ``error``: the chat model's reply to each row's messages.
+@dataclass(frozen=True)
+class CallPolicy:
+    """How a job calls a model service.
 
-    A failed call yields a null answer and a non-empty error for that row
-    only; other rows are unaffected.
+    ``max_open``: calls open at any time, in all tasks together;
+    ``tries``: calls made for one row before its error is kept;
+    ``wait_s``: pause before the second try, doubled before each further one;
+    ``per_second``: calls begun per second, in all tasks together (None: any number);
+    ``per_task``: calls that one task keeps open; the number of tasks follows from it.
+
+    How long a call may take is up to the model (``timeout_s`` of the adapters).
+    """
+
+    max_open: int = 8
+    tries: int = 1
+    wait_s: float = 1.0
+    per_second: float | None = None
+    per_task: int = 2
+
+
+class Caller:
+    """One task's share of a policy: ``threads`` calls at once, begun at least ``gap_s`` apart."""
+
+    def __init__(self, model, policy: CallPolicy, threads: int, gap_s: float):
+        self.model, self.policy, self.threads, self.gap_s = model, policy, threads, gap_s
+        self.lock, self.next_start = threading.Lock(), 0.0
+
+    def _pace(self) -> None:
+        with self.lock:
+            start = max(self.next_start, time.monotonic())
+            self.next_start = start + self.gap_s
+        time.sleep(max(0.0, start - time.monotonic()))
+
+    def ask(self, messages: list[dict]) -> tuple[str | None, str | None, int]:
+        """The reply, the last error if there is none, and the number of calls made."""
+        for number in range(1, self.policy.tries + 1):
+            self._pace()
+            try:
+                return self.model.chat(messages), None, number
+            except Exception as exc:
+                error = f"{type(exc).__name__}: {exc}"
+            if number < self.policy.tries:
+                time.sleep(self.policy.wait_s * 2 ** (number - 1))
+        return None, error, self.policy.tries
+
+
+def generate(df: DataFrame, model, messages_col: str = "messages", policy: CallPolicy = CallPolicy()) -> DataFrame:
+    """Add ``answer``, ``error`` and ``n_calls``: the chat model's reply to each row's messages.
+
+    A row whose calls all fail has a null answer and a non-empty error; other
+    rows are unaffected.  Store the result before it is used twice, or the
+    calls are made again.
     """
     ship_package(df.sparkSession)
-    schema = T.StructType(
-        df.schema.fields
-        + [T.StructField("answer", T.StringType()), T.StructField("error", T.StringType())]
-    )
+    threads = min(policy.per_task, policy.max_open)
+    tasks = policy.max_open // threads
+    gap_s = tasks / policy.per_second if policy.per_second else 0.0
+    added = [("answer", T.StringType()), ("error", T.StringType()), ("n_calls", T.IntegerType())]
+    schema = T.StructType(df.schema.fields + [T.StructField(*column) for column in added])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            answers, errors = [], []
-            for msgs in pdf[messages_col]:
-                convo = [{"role": m["role"], "content": m["content"] or ""} for m in (msgs if msgs is not None else [])]
-                try:
-                    answers.append(model.chat(convo))
-                    errors.append(None)
-                except Exception as exc:
-                    answers.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}" or "model call failed")
-            pdf = pdf.copy()
-            pdf["answer"], pdf["error"] = answers, errors
-            yield pdf
-
-    return df.mapInPandas(run, schema)
+        caller = Caller(model, policy, threads, gap_s)
+        with ThreadPoolExecutor(threads) as pool:
+            for pdf in batches:
+                talks = [[{"role": m["role"], "content": m["content"] or ""} for m in (talk if talk is not None else [])]
+                         for talk in pdf[messages_col]]
+                replies = list(pool.map(caller.ask, talks))
+                columns = zip(*replies) if replies else ([], [], [])
+                yield pdf.assign(**{name: pd.Series(list(values), index=pdf.index, dtype=object if name != "n_calls" else int)
+                                    for (name, _), values in zip(added, columns)})
+
+    return df.repartition(tasks).mapInPandas(run, schema)
 
 
 def messages_column(*pairs) -> "F.Column":

@@ -13,7 +13,7 @@ from ..operators.chunking import chunk_words
 from ..operators.inference import HashingEmbedder, embed_texts
 from ..operators.neighbor_graph import search_graphs
 from ..operators.similarity import nearest
-from ..session import checkpointed, materialize, read_table, work_dir
+from ..session import checkpointed, materialize, read_table, shuffle_partitions, work_dir
 from ..sources.chunk_records import CHUNK_COLUMNS, DEFAULT_DIM, decode_records
 from ..sources import index_store as store
 from ..sources.questions import clean_questions as _clean_questions
@@ -50,11 +50,11 @@ def vector_search(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
 
 
 def vector_search_approx(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """Approximate top ten chunks per question vector through an inverted-file index."""
+    """Approximate top ten chunks per question vector; rejected vectors are stored beside the hits."""
     out = work_dir(spark, "vector-search-approx")
     q = _query_vectors(spark, folder, out)
     chunks = materialize(inputs.chunks(spark, folder), out + "/chunks")
-    return VS.vector_search_approx(chunks, q, k)
+    return materialize(VS.vector_search_approx(chunks, q, k), out + "/hits")
 
 
 def search_vector_index(spark: SparkSession, index: str, query_vectors: DataFrame, k: int = 10) -> DataFrame:
@@ -83,7 +83,7 @@ def embed_questions(spark: SparkSession, folder: str, model=None) -> DataFrame:
     """Unit vectors of every distinct, non-blank question, from the chunk embedding model."""
     model = model or default_embedder()
     q = inputs.questions(spark, folder).groupBy("query_id").agg(F.first("query").alias("query"))
-    q = q.where(has_content("query"))
+    q = q.where(has_content("query")).repartition(shuffle_partitions(spark))
     out = embed_texts(q, model, text_col="query").select("query_id", "vec", F.size("vec").alias("dim"))
     return materialize(out, work_dir(spark, "question-vectors"))
 

@@ -195,22 +195,21 @@ def read_chunks(spark: SparkSession, path: str, skip_unreadable: bool = False) -
     rows of readable files are returned and the skipped files listed.
     A folder without a finished index is an error.
     """
-    chunks = open_table(spark, path, "chunks", ignoreCorruptFiles=str(skip_unreadable).lower())
-    skipped: list[str] = []
-    if skip_unreadable:
-        seen = {r.f for r in chunks.select(F.col("_metadata.file_path").alias("f")).distinct().collect()}
-        folders = [shard.path for shard in current_record(spark, path).shards]
-        skipped = [f for folder in folders for f in data_files(spark, folder) if f not in seen and not _readable(spark, f)]
-    return chunks.select(*CHUNK_COLUMNS), skipped
-
-
-def _readable(spark: SparkSession, file: str) -> bool:
-    try:
-        spark.read.parquet(file).schema
-        spark.read.parquet(file).limit(1).collect()
-        return True
-    except Exception:
-        return False
+    if not skip_unreadable:
+        return open_table(spark, path, "chunks").select(*CHUNK_COLUMNS), []
+    chunks = open_table(spark, path, "chunks", ignoreCorruptFiles="true").withColumn("_file", F.col("_metadata.file_path"))
+    # A file damaged in its middle gives its first rows without an error.  Counting without any
+    # column reads only the files' footers, which tell how many rows there should be.
+    stated = chunks.groupBy("_file").agg(F.count("*").alias("_stated"))
+    read = chunks.groupBy("_file").agg(F.count("*").alias("_read"), F.max(F.xxhash64(*CHUNK_COLUMNS)).alias("_every_column"))
+    whole = (F.col("_stated") == F.col("_read")) & F.col("_every_column").isNotNull()
+    seen = stated.join(read, "_file", "left").select("_file", F.coalesce(whole, F.lit(False)).alias("_whole")).collect()
+    damaged = [row["_file"] for row in seen if not row["_whole"]]
+    place = lambda file: tuple(file.split("/")[-3:])  # build, shard and name: the folders before them may be escaped
+    good = {place(row["_file"]) for row in seen if row["_whole"]}
+    folders = [shard.path for shard in current_record(spark, path).shards]
+    skipped = [f for folder in folders for f in data_files(spark, folder) if place(f) not in good]
+    return chunks.where(~F.col("_file").isin(damaged)).select(*CHUNK_COLUMNS), skipped
 
 
 def replace_shard(spark: SparkSession, path: str, shard: int, rows: DataFrame, params: Mapping[str, object]) -> DataFrame:

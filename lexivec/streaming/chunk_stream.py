@@ -24,6 +24,8 @@ DECODED_SCHEMA = (
     "bucket int, epoch bigint"
 )
 
+TABLE_SCHEMA = "shard int, doc_id string, chunk_id int, text string, vec array<float>, live boolean, epoch bigint"
+
 
 def _update(batch: DataFrame, epoch_id: int, out: str, dim: int, buckets: int) -> None:
     spark = batch.sparkSession
@@ -31,11 +33,12 @@ def _update(batch: DataFrame, epoch_id: int, out: str, dim: int, buckets: int) -
         "bucket", F.when(F.col("doc_id").isNotNull(), key_bucket("doc_id", "chunk_id", buckets=buckets)).otherwise(-1)
     )
     write_epoch(decoded, f"{out}/records", epoch_id, ("bucket",))
-    arrived = spark.read.parquet(f"{out}/records/epoch={epoch_id}").where("reason IS NULL")
+    stored = spark.read.schema(DECODED_SCHEMA).parquet(f"{out}/records")
+    arrived = stored.where((F.col("epoch") == epoch_id) & F.col("reason").isNull())
     touched = [r.bucket for r in arrived.select("bucket").distinct().collect()]
     if not touched:
         return
-    stored = spark.read.parquet(f"{out}/records").where(F.col("bucket").isin(touched))
+    stored = stored.where(F.col("bucket").isin(touched))
     keys = arrived.select("doc_id", "chunk_id").distinct()
     valid = stored.where(F.col("reason").isNull()).join(keys, ["doc_id", "chunk_id"], "left_semi")
     live = resolve_decoded(valid).chunks.withColumn("live", F.lit(True))
@@ -62,7 +65,7 @@ def start(
 
 def read_table(spark: SparkSession, out: str) -> ChunkLoad:
     """The current chunk table and rejects kept by the stream."""
-    table = latest(spark.read.parquet(f"{out}/table"), "doc_id", "chunk_id").where("live").select(*CHUNK_COLUMNS)
+    table = latest(read_epochs(spark, f"{out}/table", TABLE_SCHEMA), "doc_id", "chunk_id").where("live").select(*CHUNK_COLUMNS)
     records = read_epochs(spark, f"{out}/records", DECODED_SCHEMA)
     invalid = records.where(F.col("reason").isNotNull()).select("record_id", "shard", "doc_id", "chunk_id", "reason")
     conflicts = resolve_decoded(records.where(F.col("reason").isNull())).rejects

@@ -21,10 +21,12 @@ from ..operators.inference import embed_texts
 from ..session import materialize
 from ..sources.chunk_records import CHUNK_COLUMNS
 from ..sources.papers import extract_text
+from .chunk_stream import TABLE_SCHEMA
 from .tables import DEFAULT_BUCKETS, epoch_done, key_bucket, latest, read_epochs, write_epoch
 
 FILE_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
 DOC_SCHEMA = "path string, doc_id string, error string, bucket int, epoch bigint"
+CHUNKS_SCHEMA = "path string, shard int, doc_id string, chunk_id int, text string, vec array<float>, bucket int, epoch bigint"
 
 
 def _update(batch: DataFrame, epoch_id: int, out: str, listed: DataFrame, model, size: int, overlap: int,
@@ -32,7 +34,9 @@ def _update(batch: DataFrame, epoch_id: int, out: str, listed: DataFrame, model,
     spark = batch.sparkSession
     if epoch_done(spark, f"{out}/table", epoch_id):
         return
-    wanted = batch.join(listed.select("path"), "path", "left_semi")
+    newest = batch.groupBy("path").agg(F.max("modification_time").alias("modification_time"))
+    wanted = batch.join(newest.join(listed.select("path"), "path", "left_semi"), ["path", "modification_time"], "left_semi")
+    wanted = wanted.dropDuplicates(["path"])
     # Stored rather than cached: a lost executor must not parse the files again.
     extracted = extract_text(wanted).withColumn("bucket", key_bucket("doc_id", buckets=buckets))
     texts = materialize(extracted, f"{out}/texts/{epoch_id}")
@@ -46,13 +50,15 @@ def _update(batch: DataFrame, epoch_id: int, out: str, listed: DataFrame, model,
     touched = [r.bucket for r in texts.select("bucket").distinct().collect()]
     if not touched:
         return
-    docs = spark.read.parquet(f"{out}/docs").where(F.col("bucket").isin(touched)).join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
+    # A paper uploaded again under its path counts as it was last uploaded.
+    docs = latest(read_epochs(spark, f"{out}/docs", DOC_SCHEMA).where(F.col("bucket").isin(touched)), "path")
+    docs = docs.join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
     per_doc = docs.groupBy("doc_id").agg(
         F.countDistinct("path").alias("_paths"), F.max(F.col("error").isNull()).alias("_readable")
     )
     live_docs = per_doc.where((F.col("_paths") == 1) & F.col("_readable")).select("doc_id")
-    stored = spark.read.parquet(f"{out}/chunks").where(F.col("bucket").isin(touched))
-    live = stored.join(live_docs, "doc_id", "left_semi").select(*CHUNK_COLUMNS, F.lit(True).alias("live"))
+    stored = read_epochs(spark, f"{out}/chunks", CHUNKS_SCHEMA).where(F.col("bucket").isin(touched))
+    live = stored.join(docs.select("path", "epoch"), ["path", "epoch"], "left_semi").join(live_docs, "doc_id", "left_semi").select(*CHUNK_COLUMNS, F.lit(True).alias("live"))
     dead = per_doc.join(live_docs, "doc_id", "left_anti").select(
         F.lit(None).cast("int").alias("shard"), "doc_id", F.lit(None).cast("int").alias("chunk_id"),
         F.lit(None).cast("string").alias("text"), F.lit(None).cast("array<float>").alias("vec"),
@@ -80,12 +86,12 @@ def start(
 
 def read_index(spark: SparkSession, out: str) -> DataFrame:
     """The current chunk table kept by the stream."""
-    return latest(spark.read.parquet(f"{out}/table"), "doc_id").where("live").select(*CHUNK_COLUMNS)
+    return latest(read_epochs(spark, f"{out}/table", TABLE_SCHEMA), "doc_id").where("live").select(*CHUNK_COLUMNS)
 
 
 def read_rejects(spark: SparkSession, out: str) -> DataFrame:
     """Uploads refused so far: unreadable files and ids shared by several listed files."""
-    docs = read_epochs(spark, f"{out}/docs", DOC_SCHEMA)
+    docs = latest(read_epochs(spark, f"{out}/docs", DOC_SCHEMA), "path")
     shared = docs.groupBy("doc_id").agg(F.countDistinct("path").alias("_n")).where("_n > 1").select("doc_id")
     unreadable = docs.where(F.col("error").isNotNull()).select("path", "doc_id", F.lit("unreadable").alias("reason"))
     dup = docs.join(shared, "doc_id", "left_semi").select("path", "doc_id", F.lit("duplicate_id").alias("reason"))

@@ -3,7 +3,9 @@
 import pytest
 
 from lexivec.operators import rag
-from lexivec.operators.inference import ExtractiveChat, HashingEmbedder, HttpChat, HttpEmbedder, embed_texts, generate
+from lexivec.operators.inference import (
+    Caller, CallPolicy, ExtractiveChat, HashingEmbedder, HttpChat, HttpEmbedder, embed_texts, generate,
+)
 from lexivec.plans.retrieval import embed_missing
 
 
@@ -63,6 +65,51 @@ def test_failed_call_concerns_one_row(spark):
     assert got[1][0] is None and "refused" in got[1][1]
 
 
+def slow_service(folder):
+    """A service that notes when each call begins and ends, and rejects the first call for every third text."""
+
+    class Slow:
+        name = "slow"
+
+        def chat(self, messages):
+            import os
+            import time
+            import uuid
+
+            text, begin = messages[-1]["content"], time.time()
+            time.sleep(0.05)
+            earlier = [name for name in os.listdir(folder) if name.startswith(f"{text}-")]
+            with open(f"{folder}/{text}-{uuid.uuid4().hex}", "w") as note:
+                note.write(f"{begin} {time.time()} {os.getpid()}")
+            if int(text) % 3 == 0 and not earlier:
+                raise TimeoutError("no reply")
+            return f"[{text}]"
+
+    return Slow()
+
+
+def test_calls_are_spread_limited_and_repeated(spark, tmp_path):
+    df = spark.range(60).coalesce(1).selectExpr("id", "array(struct('user' AS role, cast(id AS string) AS content)) AS messages")
+    got = {r.id: (r.answer, r.error, r.n_calls) for r in generate(df, slow_service(str(tmp_path)), policy=CallPolicy(16, 2, 0.01)).collect()}
+    assert got == {i: (f"[{i}]", None, 2 if i % 3 == 0 else 1) for i in range(60)}
+    notes = [note.read_text().split() for note in tmp_path.iterdir()]
+    assert len(notes) == 80
+    spans = [(float(a), float(b)) for a, b, _ in notes]
+    most = max(sum(a <= begin < b for a, b in spans) for begin, _ in spans)
+    assert 4 < most <= 16
+    assert len({process for *_, process in notes}) > 1
+
+
+def test_calls_begin_at_the_set_pace():
+    import time
+
+    caller = Caller(ExtractiveChat(1), CallPolicy(), 1, gap_s=0.05)
+    begin = time.monotonic()
+    for _ in range(5):
+        assert caller.ask([{"role": "user", "content": "x"}]) == ("x", None, 1)
+    assert time.monotonic() - begin >= 0.2
+
+
 def test_stand_in_chat_skips_the_instruction():
     assert ExtractiveChat(2).chat([{"role": "user", "content": "Answer this:\n\nfirst words here"}]) == "first words"
 

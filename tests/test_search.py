@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lexivec.functions.text import query_terms, search_terms
 from lexivec.operators import search as S
 from lexivec.operators.search import quantized_length
 
@@ -58,3 +59,10 @@ def test_postings_counts(spark):
     assert rows[("a", 0, "bug")] == (2, 3)
     assert rows[("b", 0, "code")] == (2, 4)
     assert len(rows) == 2 + 2 + 3
+
+
+def test_long_runs_of_letters_and_digits_are_one_term(spark):
+    long = "a1" * 200_000
+    df = spark.createDataFrame([(f"x {long} it's 3.14",)], "text string")
+    row = df.select(search_terms("text").alias("chunk"), query_terms("text").alias("question")).first()
+    assert row.chunk == row.question == ["x", long, "it's", "3.14"]

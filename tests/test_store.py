@@ -157,6 +157,22 @@ def test_unreadable_file_fails_unless_skipping(spark):
     assert as_set(back) == as_set(chunks.where("shard != 2"))
 
 
+def test_file_damaged_in_its_middle_is_skipped_whole(spark):
+    chunks = spark.range(20_000).selectExpr(
+        "cast(id % 2 AS int) AS shard", "cast(id AS string) AS doc_id", "0 AS chunk_id", "repeat(sha2(cast(id AS string), 256), 4) AS text",
+        "array(cast(id AS float)) AS vec")
+    path = new_folder()
+    store.write_index(chunks.repartition(1), path, PARAMS)
+    (file,) = [f for f in file_times(path + "/chunks") if "shard=1" in f and f.endswith(".parquet")]
+    with open(file, "r+b") as fh:
+        fh.seek(os.path.getsize(file) * 9 // 10)
+        fh.write(b"damaged " * 500)
+    os.remove(os.path.join(os.path.dirname(file), "." + os.path.basename(file) + ".crc"))
+    back, skipped = store.read_chunks(spark, path, skip_unreadable=True)
+    assert [os.path.basename(f) for f in skipped] == [os.path.basename(file)]
+    assert back.where("shard = 1").count() == 0 and back.count() == 10_000
+
+
 def test_decoder_rejects_bad_records_and_keeps_repeats_once(spark):
     # Made-up raw records: valid, repeated, conflicting, malformed and mistyped ones.
     good = '{"doc_id":"a.pdf","chunk_id":0,"text":"x y","vec":[1,0,0,0]}'
