@@ -24,6 +24,7 @@ from ..sources.manifest import manifest_scan as _manifest_scan
 from ..sources.manifest import read_manifest_files
 from ..sources.papers import extract_text as _extract_text
 from ..sources.papers import read_papers
+from ..sources.segments import SegmentedIndex
 from . import inputs
 from .answers import default_chat
 from .reports import shard_statistics
@@ -276,6 +277,45 @@ def sync_index(
         "path", "doc_id", action.alias("action"), F.coalesce("_new", "_old").alias("n_chunks"))
 
 
+def grow_by_month(
+    lines: DataFrame, files: DataFrame, kept: DataFrame, out: str, model=None, size: int = 1800, overlap: int = 250, num_shards: int = 4,
+) -> DataFrame:
+    """Index the listed papers month by month, remove those not in ``kept``, then merge the segments.
+
+    ``kept`` holds manifest lines.  Papers are read once, and embedded in
+    the step of the month (UTC) in which their file was last changed.
+    Returns one row per step: ``step, action, month, n_papers, n_chunks``.
+    """
+    spark, model = lines.sparkSession, model or default_embedder()
+    found = _manifest_scan(lines).select("path", "doc_id").join(files.select("path", "modification_time"), "path")
+    shared = found.groupBy("doc_id").agg(F.count("*").alias("_n")).where("_n > 1")
+    day = F.date_from_unix_date(F.floor(F.unix_micros("modification_time") / 86_400_000_000).cast("int"))
+    wanted = found.join(shared, "doc_id", "left_anti").select("path", F.trunc(day, "month").alias("month"))
+    texts = single_spaced(_extract_text(files.join(wanted.select("path"), "path", "left_semi"))).join(wanted, "path")
+    papers = materialize(texts.where("error IS NULL"), f"{out}/_work/texts")
+
+    index, steps = SegmentedIndex(spark, f"{out}/index"), []
+    counts = papers.groupBy("month").agg(F.count("*").alias("n")).orderBy("month").collect()  # one row per month
+    for month, n in counts:
+        new = papers.where((F.col("month") == month) & (F.col("n_words") > 0)).select("doc_id", "text")
+        index.add(embed_texts(chunk_words(new, size, overlap), model).withColumn("shard", shard_of("doc_id", num_shards)))
+        steps.append(("add", month, n, index.count_chunks()))
+    gone = papers.join(_manifest_scan(kept).select("path"), "path", "left_anti").select("doc_id")
+    index.remove(gone)
+    steps.append(("remove", None, gone.count(), index.count_chunks()))
+    index.merge()
+    steps.append(("merge", None, 0, index.count_chunks()))
+    rows = [(number, *step) for number, step in enumerate(steps, 1)]
+    return spark.createDataFrame(rows, "step int, action string, month date, n_papers bigint, n_chunks bigint")
+
+
+def grow_index(spark: SparkSession, folder: str, kept_list: str = "batch_a.txt") -> DataFrame:
+    """Grow an index by each month's papers, remove those that ``kept_list`` does not name, and tidy it."""
+    lines = _lines(spark, folder)
+    kept = lines.where(F.col("list_name") == kept_list)
+    return grow_by_month(lines, _files(spark, folder), kept, work_dir(spark, "growing-index"))
+
+
 def _chunk_params(num_shards: int = 4) -> dict:
     """Parameters of an index of ready-made chunks, whose windows and model are those of the records."""
     return {"size": "recorded", "overlap": "recorded", "num_shards": num_shards, "model": "recorded", "dim": DEFAULT_DIM}

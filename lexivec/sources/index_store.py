@@ -173,6 +173,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder; only for what the calling object has written itself."""
+    folder, fs = _hadoop_path(spark, path)
+    fs.delete(folder, True)
+
+
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """Data file paths under ``path`` (a listing of names only; no data is read)."""
     p, fs = _hadoop_path(spark, path)
