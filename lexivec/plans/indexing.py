@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.hashing import shard_of
+from ..functions.time import month_of
 from ..operators import rag
 from ..operators import search as S
 from ..operators import vocabulary as V
@@ -277,6 +278,41 @@ def sync_index(
         "path", "doc_id", action.alias("action"), F.coalesce("_new", "_old").alias("n_chunks"))
 
 
+def update_vocabulary(spark: SparkSession, out: str) -> DataFrame:
+    """Bring the merged vocabulary in line with a synced index: ``word, freq_before, freq_after`` of changed words.
+
+    Only the chunks of papers that were added, removed or replaced since the
+    last update are counted; the sums of all others are kept.  Each version
+    of the vocabulary bears the number of the index record that it describes.
+    """
+    now, last = store.last_version(spark, f"{out}/records"), store.last_version(spark, f"{out}/vocabulary")
+    vocabulary = spark.createDataFrame([], "word string, freq bigint")
+    if last:
+        vocabulary = spark.read.parquet(f"{out}/vocabulary/{last}")
+    if now == last:
+        return vocabulary.limit(0).select("word", F.col("freq").alias("freq_before"), F.col("freq").alias("freq_after"))
+    old, new = (store.read_record(spark, out, number) for number in (last, now))
+    stamp = ["path", "doc_id", "length", "modification_time"]
+    papers = [spark.read.schema(STATE_SCHEMA).parquet(f"{out}/{r.state}/papers").select(*stamp) if r else spark.createDataFrame([], STATE_SCHEMA).select(*stamp)
+              for r in (old, new)]
+    builds = [store.recorded_builds(record) for record in (old, new)]
+    rebuilt = bool(old) and old.params != new.params
+    changes = []
+    for sign, side, other in ((-1, 0, 1), (1, 1, 0)):
+        touched = {shard: build for shard, build in builds[side].items() if builds[other].get(shard) != build}
+        changed = papers[side] if rebuilt else papers[side].join(papers[other], stamp, "left_anti")
+        chunks = store.open_builds(spark, out, "chunks", touched).join(changed.select("doc_id"), "doc_id", "left_semi")
+        changes.append(V.vocab_by_shard(chunks).select("word", (sign * F.col("freq")).alias("change")))
+    change = changes[0].unionByName(changes[1]).groupBy("word").agg(F.sum("change").alias("change")).where("change <> 0")
+    both = vocabulary.join(change, "word", "full").select(
+        "word", F.coalesce("freq", F.lit(0)).alias("freq_before"),
+        (F.coalesce("freq", F.lit(0)) + F.coalesce("change", F.lit(0))).alias("freq_after"),
+    )
+    both = materialize(both, f"{out}/_work/vocabulary-{now}")
+    both.where("freq_after > 0").select("word", F.col("freq_after").alias("freq")).write.mode("overwrite").parquet(f"{out}/vocabulary/{now}")
+    return both.where("freq_before <> freq_after")
+
+
 def grow_by_month(
     lines: DataFrame, files: DataFrame, kept: DataFrame, out: str, model=None, size: int = 1800, overlap: int = 250, num_shards: int = 4,
 ) -> DataFrame:
@@ -289,8 +325,7 @@ def grow_by_month(
     spark, model = lines.sparkSession, model or default_embedder()
     found = _manifest_scan(lines).select("path", "doc_id").join(files.select("path", "modification_time"), "path")
     shared = found.groupBy("doc_id").agg(F.count("*").alias("_n")).where("_n > 1")
-    day = F.date_from_unix_date(F.floor(F.unix_micros("modification_time") / 86_400_000_000).cast("int"))
-    wanted = found.join(shared, "doc_id", "left_anti").select("path", F.trunc(day, "month").alias("month"))
+    wanted = found.join(shared, "doc_id", "left_anti").select("path", month_of("modification_time").alias("month"))
     texts = single_spaced(_extract_text(files.join(wanted.select("path"), "path", "left_semi"))).join(wanted, "path")
     papers = materialize(texts.where("error IS NULL"), f"{out}/_work/texts")
 

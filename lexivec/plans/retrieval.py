@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from ..session import checkpointed, materialize, read_table, shuffle_partitions,
 from ..sources.chunk_records import CHUNK_COLUMNS, DEFAULT_DIM, decode_records
 from ..sources import index_store as store
 from ..sources.questions import clean_questions as _clean_questions
+from ..sources.vector_store import embed_new, with_vectors
 from . import inputs
 
 
@@ -135,6 +138,25 @@ def embed_missing_chunks(spark: SparkSession, folder: str, model=None) -> DataFr
     return merged
 
 
+def switch_model(chunks: DataFrame, questions: dict[str, DataFrame], model, index: str, vectors: str) -> DataFrame:
+    """Move an index and tables of questions to another embedding model: ``source, n_texts, n_sent``.
+
+    ``questions`` names tables with ``query_id`` and ``query``.  Every
+    distinct text is sent once, in the order chunks, then questions; texts
+    with a vector of the model under ``vectors`` are not sent at all.  The
+    new index is written beside the one under ``index`` and takes its place
+    once it is complete.  The questions' vectors are stored first.
+    """
+    spark = chunks.sparkSession
+    sources = {"chunks": chunks.select("text"), **{name: table.select(F.col("query").alias("text")) for name, table in questions.items()}}
+    counts = [(name, texts.where("text IS NOT NULL").count(), embed_new(texts, model, vectors)) for name, texts in sources.items()]
+    for name, table in questions.items():
+        materialize(with_vectors(table.select("query_id", "query"), model, vectors, "query"), f"{index}/{name}/{uuid4().hex[:12]}")
+    moved = with_vectors(chunks.drop("vec"), model, vectors).select(*CHUNK_COLUMNS)
+    store.write_index(moved, index, {"model": model.name, "dim": model.dim})
+    return spark.createDataFrame(counts, "source string, n_texts bigint, n_sent bigint")
+
+
 def related(chunks: DataFrame, k: int = 5, dim: int = DEFAULT_DIM) -> DataFrame:
     """``doc_id, rank, related_id, score``: the k other documents whose mean chunk vectors are most similar."""
     means = chunks.groupBy("doc_id").agg(*[F.avg(F.col("vec")[i].cast("double")).alias(f"_m{i}") for i in range(dim)])

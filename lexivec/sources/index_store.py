@@ -95,7 +95,11 @@ def last_version(spark: SparkSession, path: str) -> int:
 
 def current_record(spark: SparkSession, path: str):
     """The newest record as a row of ``RECORD_SCHEMA``, or None."""
-    number = last_version(spark, f"{path}/records")
+    return read_record(spark, path, last_version(spark, f"{path}/records"))
+
+
+def read_record(spark: SparkSession, path: str, number: int):
+    """The record with this number, or None for 0."""
     return spark.read.schema(RECORD_SCHEMA).json(f"{path}/records/{number}").first() if number else None
 
 
