@@ -110,7 +110,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, usable: Column, limit:
     """Learn ``labels.quality`` from at most ``limit`` labelled documents whose label row is ``usable``."""
     marked = labels.filter(usable & F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
     marked = bounded_sample(marked, "doc_id", limit).select(F.col("doc_id").alias("marked_id"), "quality")
-    rows = documents.join(F.broadcast(marked), documents["doc_id"] == F.col("marked_id")).select(documents["text"], "quality")
+    texts = documents.select("doc_id", "text")  # other columns may share a name with the labels
+    rows = texts.join(F.broadcast(marked), F.col("doc_id") == F.col("marked_id")).select("text", "quality")
 
     def features(batch: pa.RecordBatch) -> pa.RecordBatch:
         values = np.concatenate([document_features(block) for _, block in blocks(batch["text"])]).astype(float)

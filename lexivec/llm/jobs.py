@@ -76,7 +76,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each tokenised document lies in the packed training sequences."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = sequence_packing.cut_pieces(read_table(spark, folder, "documents"), tokenizer)
-    return sequence_packing.pack(pieces, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return sequence_packing.pack(pieces)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,6 +38,11 @@ NOTICES = [
     ("gpl-3", "This work is licensed under the GNU General Public License, version 3"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
             "General Public License as published by the Free Software Foundation"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("cc0-1", "has waived all copyright and related or neighboring rights to this work worldwide under copyright law"),
+    ("cc0-1", "This work is released under the CC0 1.0 Universal Public Domain Dedication"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
@@ -46,7 +51,7 @@ NOTICES = [
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
 ]
 
-_VERSION = r"(?:(?: \S+)?? v?(\d+)\b)?"
+_VERSION = r"(?:(?: as published by the free software foundation)?(?: either| only)?(?: \S+)?? v?(\d+)\b)?"
 #: Names of licences that have versions, by the first part of their labels: the kind, if any, and the version.
 VERSIONED = {
     "gpl": re.compile(r"\b(?:(lesser|library|affero) )?general public license\b" + _VERSION),

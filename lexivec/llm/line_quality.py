@@ -50,8 +50,8 @@ def fit_line_model(documents: DataFrame, labels: DataFrame, limit: int = TRAININ
     """
     marked = bounded_sample(labels.filter("quality is not null and doc_id is not null"), "doc_id", limit)
     marked = marked.select(F.col("doc_id").alias("marked_id"), "quality")
-    rows = documents.join(F.broadcast(marked), documents["doc_id"] == F.col("marked_id"))
-    rows = rows.select(documents["text"], "quality").limit(2 * limit).toArrow()
+    texts = documents.select("doc_id", "text")  # other columns may share a name with the labels
+    rows = texts.join(F.broadcast(marked), F.col("doc_id") == F.col("marked_id")).select("text", "quality").limit(2 * limit).toArrow()
     features, offsets, truth = [np.zeros((0, 12), dtype=np.float32)], [0], []
     for part, block in blocks(rows["text"].combine_chunks() if rows.num_rows else pa.array([], pa.string())):
         x, lines, _, _ = _line_features(block)

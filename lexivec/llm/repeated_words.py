@@ -21,8 +21,9 @@ import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ..session import materialize, ship_package, work_dir
+from ..session import materialize, ship_package, shuffle_partitions, work_dir
 from .blocks import Block, blocks, covered, repeats, rolling_hashes, windows
 from .frames import map_batches
 from .stored_texts import join_spans, unpack, with_tag
@@ -30,6 +31,7 @@ from .stored_texts import join_spans, unpack, with_tag
 PASSAGE_WORDS = 35
 GROUP_WORDS = 2_000_000  # words whose hashes a task gathers before it sends them
 BUCKETS_PER_PARTITION = 4
+BUCKET_BYTES = 64 << 20  # text whose hashes one bucket holds, at most about
 
 #: Hashes of some words of a group, where they start, and which of them are reference blocks.
 Found = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -100,15 +102,16 @@ class Group:
 
 
 def _exchange(documents: DataFrame, find: Callable[[pa.RecordBatch], Iterator[tuple[slice, Found, np.ndarray]]],
-              hit: Callable[[np.ndarray, np.ndarray], np.ndarray], key_type: str, reach: int) -> DataFrame:
+              hit: Callable[[np.ndarray, np.ndarray], np.ndarray], key_type: str, reach: int, n_bytes: int) -> DataFrame:
     """Find hashes in documents, decide per bucket which of them hit, and return those places as spans.
 
     A hit at a word makes the span that starts ``reach`` words before it and
-    ends with it.  Returns ``doc_id``, ``tag``, ``start`` and ``stop``.
+    ends with it.  ``n_bytes`` is the size of all texts, which sets the
+    number of buckets.  Returns ``doc_id``, ``tag``, ``start`` and ``stop``.
     """
     spark = documents.sparkSession
     ship_package(spark)
-    buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(BUCKETS_PER_PARTITION * shuffle_partitions(spark), -(-n_bytes // BUCKET_BYTES))
     kind = dict(documents.dtypes)["doc_id"]
     schema = (f"bucket int, group long, keys binary, places binary, reference binary, offsets array<long>, "
               f"ids array<{kind}>, tags array<int>")
@@ -194,9 +197,10 @@ def repeated_passages(documents: DataFrame, passage: int = PASSAGE_WORDS) -> Dat
             yield part, (rolling_hashes(hashes, passage)[at], at, np.zeros(len(at), dtype=bool)), offsets
 
     folder = work_dir(documents.sparkSession, "repeated-words")
-    near = _exchange(with_tag(documents), probes, _hits_reference, "<u4", reach=passage - width)
+    n_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    near = _exchange(with_tag(documents), probes, _hits_reference, "<u4", passage - width, n_bytes)
     candidates = join_spans(documents, materialize(near, folder + "/candidates"), "inner")
-    return _exchange(candidates, passages, lambda keys, _: repeats(keys)[0], "<u8", reach=0)
+    return _exchange(candidates, passages, lambda keys, _: repeats(keys)[0], "<u8", 0, n_bytes)
 
 
 def remove_repeats(documents: DataFrame, passage: int = PASSAGE_WORDS) -> DataFrame:

@@ -32,7 +32,12 @@ MIN_VALUE, MIN_ACCESS, MIN_HEX = 6, 20, 24
 #: Names that often stand before a secret.
 KEY_NAMES = ("password", "passwd", "pwd", "secret", "token", "api_key", "apikey", "key", "auth", "bearer", "credential")
 
-SAMPLE_POOL, SAMPLE_TEXTS = 20_000, 1000  # documents looked at for training, and texts used of those
+#: Texts that hold what one of the patterns finds, for Spark to pick training examples by.
+HOLDS_SECRET = (
+    r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6}"""
+    r"|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"
+)
+SAMPLE_TEXTS = 1000  # documents used for training
 LINE_TOKENS = 64  # longest training sequence
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 
@@ -103,15 +108,15 @@ def token_features(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return np.stack(columns, axis=1).astype(np.float32), offsets, starts, ends
 
 
-def fit_tagger(documents: DataFrame, pool: int = SAMPLE_POOL, texts: int = SAMPLE_TEXTS) -> chain_crf.ChainModel:
+def fit_tagger(documents: DataFrame, texts: int = SAMPLE_TEXTS) -> chain_crf.ChainModel:
     """Learn tags from what the patterns find in a sample.
 
-    The sample is at most ``texts`` documents that hold a sign of assignment,
-    out of at most ``pool`` documents.  If the patterns find nothing there,
-    the model tags everything as outside.
+    The sample is at most ``texts`` documents, drawn from all those in which
+    a pattern finds something, however rare they are.  Without any, the model
+    tags everything as outside.
     """
-    sample = bounded_sample(documents.select("doc_id", "text").filter("doc_id is not null"), "doc_id", pool)
-    rows = sample.filter(F.lower("text").rlike("pass|secret|token|api_?key")).select("text").limit(texts).toArrow()
+    holders = documents.select("doc_id", "text").filter(F.col("doc_id").isNotNull() & F.col("text").rlike(HOLDS_SECRET))
+    rows = bounded_sample(holders, "doc_id", texts).select("text").toArrow()
     features, offsets, tags = [np.zeros((0, 18), dtype=np.float32)], [0], [np.zeros(0, dtype=np.int64)]
     for part, block in blocks(rows["text"].combine_chunks() if rows.num_rows else pa.array([], pa.string())):
         x, lines, starts, ends = token_features(block)

@@ -23,11 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ..session import materialize, work_dir
 from .blocks import LOWER, Block, blocks, byte_class
 from .frames import map_batches
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
+GROUP_PIECES = 100_000  # pieces packed together, about
 CACHED_WORDS = 2_000_000  # a process that has seen more words forgets them and starts anew
 LETTER = byte_class((0x41, 0x5A), (0x61, 0x7A))
 MARK = byte_class((0x21, 0x26), (0x28, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7E))  # all but the apostrophe
@@ -169,13 +171,16 @@ def fill_sequences(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     return sequence, offset
 
 
-def pack(pieces: DataFrame, groups: int, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack(pieces: DataFrame, group_pieces: int = GROUP_PIECES, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of at most ``tokens`` ids.
 
-    The pieces are dealt to ``groups`` partitions by a hash of all their
-    values.  Each may leave one sequence partly filled, so tens of thousands
-    of pieces in each keep the loss small.
+    The pieces are stored and counted, then dealt to groups of about
+    ``group_pieces`` by a hash of all their values.  Each group may leave one
+    sequence partly filled, so large groups keep the loss small.
     """
+    pieces = materialize(pieces, work_dir(pieces.sparkSession, "sequence-pieces"))
+    groups = -(-pieces.count() // group_pieces) or 1
+
     def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := [batch for batch in batches if batch.num_rows]:
             rows = pa.Table.from_batches(batches)

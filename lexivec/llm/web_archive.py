@@ -26,9 +26,10 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize, ship_package
+from ..session import materialize, ship_package, shuffle_partitions
 
 BLOCK_CAPTURES = 3000
+READ_BYTES = 32 << 20  # payloads handed on at once, about
 CAPTURE_SCHEMA = "url_key string, archive string, offset long, length long"
 CAPTURE = pa.schema([("url_key", pa.string()), ("archive", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
 RECORD_SCHEMA = "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
@@ -216,13 +217,20 @@ def read_records(archive: Archive, captures: DataFrame) -> DataFrame:
         name, source = None, None
         kinds = [pa.int64(), pa.string(), pa.binary(), pa.int64(), pa.string(), pa.string(), pa.int64()]
         names = [column.split(" ")[0] for column in RECORD_SCHEMA.split(", ")]
+        payload = kinds.index(pa.binary())
+        as_batch = lambda rows: pa.RecordBatch.from_arrays([pa.array(v, kind) for v, kind in zip(zip(*rows), kinds)], names)
         for batch in batches:
-            rows = []
+            rows, size = [], 0
             for file, offset, length in zip(*(batch[c].to_pylist() for c in ("archive", "offset", "length"))):
                 if file != name:
                     name, source = file, system.open_input_file(f"{path}/{file}")
                 rows.append(decode_record(source.read_at(length, offset)))
+                size += len(rows[-1][payload] or b"")
+                if size > READ_BYTES:
+                    yield as_batch(rows)
+                    rows, size = [], 0
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(v, kind) for v, kind in zip(zip(*rows), kinds)], names)
+                yield as_batch(rows)
 
-    return captures.repartition("archive").sortWithinPartitions("archive", "offset").mapInArrow(read, RECORD_SCHEMA)
+    # A set number of tasks, since the places are few bytes and would all end up in one.
+    return captures.repartition(shuffle_partitions(captures.sparkSession), "archive").sortWithinPartitions("archive", "offset").mapInArrow(read, RECORD_SCHEMA)

@@ -66,7 +66,7 @@ def test_pieces_hold_the_tokenizers_ids(spark, documents, odd_documents, nothing
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     extra = [(900, "It's 3rd-rate; don't ISN'T x'S (A.B)—“q” ĲΣΑΣ é.É a b　c 12,5%"), (901, None)]
     table = documents.select("doc_id", "text").union(spark.createDataFrame(extra, "doc_id long, text string"))
-    pieces = sequence_packing.pack(sequence_packing.cut_pieces(table, path), 3).collect()
+    pieces = sequence_packing.pack(sequence_packing.cut_pieces(table, path), 20).collect()
     tokenizer = Tokenizer.from_file(path)
     expected = {}
     for doc_id, text in odd_documents + extra:
@@ -80,7 +80,7 @@ def test_pieces_hold_the_tokenizers_ids(spark, documents, odd_documents, nothing
     for own in places.values():
         assert [offset for offset, _ in sorted(own)] == np.cumsum([0, *(n for _, n in sorted(own))])[:-1].tolist()
         assert sum(n for _, n in own) <= 2048
-    assert sequence_packing.pack(sequence_packing.cut_pieces(nothing, path), 3).count() == 0
+    assert sequence_packing.pack(sequence_packing.cut_pieces(nothing, path)).count() == 0
 
 
 def test_two_pieces_replace_one_to_close_a_gap():
