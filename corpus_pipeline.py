@@ -42,8 +42,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the texts and give every piece its place in a training sequence."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = sequence_packing.cut_pieces(docs, tokenizer)
-    return sequence_packing.pack(pieces, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return sequence_packing.pack(sequence_packing.cut_pieces(docs, tokenizer))
 
 
 STAGES = [
