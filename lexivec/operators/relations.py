@@ -12,11 +12,14 @@ candidates, so no task holds one hot shard.  Each task forwards only its local t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.vectors import cosine_from_parts, dot, norm, vector_offset
+from ..functions.vectors import cosine_from_parts, dot, l2_normalize, norm, vector_offset
+from ..session import checkpointed
 from ..sources.chunk_records import DEFAULT_DIM
+from .neighbor_lists import neighbor_lists
+from .ranking import top_k
 from .similarity import nearest
 from .token_vectors import with_norm
 
@@ -127,14 +130,31 @@ def probe_neighbors(vectors: DataFrame, pairs: DataFrame, k: int = 10, dim: int
     return out.select(F.col("token").alias("probe"), "rank", "neighbor", "similarity")
 
 
-def token_neighbors_approx(
-    vectors: DataFrame, k: int = 10, dim: int = DEFAULT_DIM, n_lists: int | None = None, n_probe: int | None = None
-) -> DataFrame:
-    """``token, rank, neighbor, similarity``: approximate k nearest other tokens of every token."""
-    from .ivf import ivf_nearest
-
-    probes = vectors.select("token", F.col("vec").alias("pvec"))
-    members = vectors.select(F.col("token").alias("neighbor"), F.col("vec").alias("mvec"))
-    out = ivf_nearest(probes, members, "token", ["neighbor"], k, dim, exclude_self=True,
-                      n_lists=n_lists, n_probe=n_probe, score_col="similarity")
-    return out.select("token", "rank", "neighbor", "similarity")
+def token_neighbors_approx(vectors: DataFrame, k: int = 10) -> DataFrame:
+    """``token, rank, neighbor, similarity``: approximate k nearest other tokens of every token.
+
+    Tokens with equal vectors (rare words of one chunk) share one list of
+    neighbours, so only different vectors are compared.  Zero vectors have a
+    similarity of 0 with every token and get the first ones.
+    """
+    # Equal vectors are told by a 64-bit hash.
+    named = vectors.select("token", "vec", F.xxhash64("vec").alias("id"), (norm("vec") == 0).alias("zero"))
+    first = named.withColumn("_n", F.row_number().over(Window.partitionBy("id").orderBy("token"))).where(F.col("_n") <= k + 1)
+    first = checkpointed(first.select("id", F.col("token").alias("neighbor"), "zero", "_n", l2_normalize("vec").alias("vec")))
+    distinct = first.where("_n = 1")
+    lists, _ = neighbor_lists(distinct.where("not zero").select("id", "vec"), k)
+
+    own = distinct.where("not zero").select("id", F.col("id").alias("other"), F.lit(1.0).alias("similarity"))
+    pairs = own.unionByName(lists.withColumnRenamed("score", "similarity"))
+    near = pairs.join(first.select(F.col("id").alias("other"), "neighbor"), "other").select("id", "neighbor", "similarity")
+    # All zero vectors have one id, and k + 1 names are enough for them.
+    any_names = first.select("neighbor").orderBy("neighbor").limit(k + 1)
+    near = near.unionByName(distinct.where("zero").join(F.broadcast(any_names.withColumn("zero", F.lit(True)).withColumnRenamed("neighbor", "any")), "zero")
+                            .select("id", F.col("any").alias("neighbor"), F.lit(0.0).alias("similarity")))
+    shared = top_k(near, ["id"], "similarity", ["neighbor"], k + 1).groupBy("id").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "neighbor", "similarity"))).alias("near")
+    )
+    others = F.slice(F.filter("near", lambda n: n["neighbor"] != F.col("token")), 1, k)
+    return named.join(shared, "id").select("token", F.posexplode(others).alias("place", "n")).select(
+        "token", (F.col("place") + 1).alias("rank"), "n.neighbor", "n.similarity"
+    )

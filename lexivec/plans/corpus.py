@@ -110,6 +110,6 @@ def word_analogy_global(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_neighbors_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate ten nearest tokens of every corpus token (inverted-file search)."""
+    """Approximate ten nearest tokens of every corpus token (lists of neighbours, improved in rounds)."""
     tv = stored_token_vectors(spark, folder, "global")
     return R.token_neighbors_approx(tv)

@@ -4,68 +4,56 @@ import re
 from collections import Counter
 
 import numpy as np
-import pytest
+import pandas as pd
 
-from lexivec.operators.ivf import ivf_nearest
+from lexivec.operators.neighbor_lists import neighbor_lists, pairs_to_compare
+from lexivec.operators.relations import token_neighbors_approx
 from lexivec.operators.vocabulary import top_tokens_approx, vocab_size_approx
 from lexivec.sources.chunk_records import CHUNK_SCHEMA
 
 DIM = 16
 
 
-def clustered_vectors(rng, n_clusters=12, per_cluster=60):
-    centres = rng.normal(size=(n_clusters, DIM))
-    rows = []
-    for c in range(n_clusters):
-        # One cluster holds far more points than the others (a hot list).
-        size = per_cluster * (6 if c == 0 else 1)
-        pts = centres[c] + 0.35 * rng.normal(size=(size, DIM))
-        rows.extend(pts.round(4).tolist())
-    rows.append([0.0] * DIM)
-    return rows
-
-
-def exact_top(pvecs, mvecs, k, exclude_self):
-    out = {}
-    m = np.asarray(mvecs)
-    mn = np.linalg.norm(m, axis=1)
-    for i, p in enumerate(pvecs):
-        pn = np.linalg.norm(p)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            sims = np.where((mn == 0) | (pn == 0), 0.0, m @ np.asarray(p) / (mn * pn))
-        if exclude_self:
-            sims[i] = -np.inf
-        order = sorted(range(len(sims)), key=lambda j: (-round(sims[j], 6), j))
-        kth = round(sims[order[k - 1]], 6)
-        out[i] = ({j for j in order[:k]}, kth, sims)
-    return out
-
-
-def test_ivf_recall_and_true_scores(spark):
+def test_neighbor_lists_find_most_neighbours_from_few_pairs(spark):
     rng = np.random.default_rng(11)
-    vecs = clustered_vectors(rng)
-    members = spark.createDataFrame([(j, v) for j, v in enumerate(vecs)], "mid int, mvec array<double>")
-    probes = spark.createDataFrame([(j, v) for j, v in enumerate(vecs)], "pid int, pvec array<double>")
-    k = 10
-    got = ivf_nearest(probes, members, "pid", ["mid"], k, DIM, exclude_self=True).collect()
-    truth = exact_top(vecs, vecs, k, exclude_self=True)
-    found = Counter()
-    for r in got:
-        top, kth, sims = truth[r.pid]
-        assert r.score == pytest.approx(sims[r.mid], abs=1e-6)
-        assert r.mid != r.pid
-        # Ties at place k count in the output's favour.
-        if r.mid in top or round(r.score, 6) >= kth:
-            found[r.pid] += 1
-    recall = sum(min(found[i], k) for i in truth) / (k * len(truth))
-    assert recall >= 0.9
-    ranks = {}
-    for r in got:
-        ranks.setdefault(r.pid, []).append((r.rank, -round(r.score, 6), r.mid))
-    for lst in ranks.values():
-        lst.sort()
-        assert [x[0] for x in lst] == list(range(1, len(lst) + 1))
-        assert [x[1:] for x in lst] == sorted(x[1:] for x in lst)
+    n, k = 8000, 10
+    # One group of vectors is far larger than the others.
+    group = np.where(rng.random(n) < 1 / 3, 0, rng.integers(0, 60, n))
+    vectors = (rng.normal(size=(60, DIM))[group] + 0.35 * rng.normal(size=(n, DIM))).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    lists, scored = neighbor_lists(spark.createDataFrame(list(enumerate(vectors.tolist())), "id long, vec array<double>"), k)
+    got = lists.toPandas()
+    exact = vectors @ vectors.T
+    np.fill_diagonal(exact, -np.inf)
+    worst = np.partition(exact, -k, axis=1)[:, -k]
+    assert not got.duplicated(["id", "other"]).any() and (got["id"] != got["other"]).all()
+    assert got.groupby("id").size().eq(k).all() and got["id"].nunique() == n
+    assert np.allclose(got["score"], exact[got["id"], got["other"]], atol=1e-6)
+    assert (got["score"] >= worst[got["id"]] - 1e-6).mean() >= 0.9
+    assert scored < 0.3 * n * (n - 1) / 2
+
+
+def test_pairs_to_compare_are_neighbours_of_neighbours():
+    # 1 lists 2 and 3; 2 lists 4; only the link from 2 to 4 is new.  Links are given at their middle vector.
+    links = pd.DataFrame(
+        [(1, 2, True, False), (1, 3, True, False), (2, 4, True, True), (2, 1, False, False)], columns=["at", "node", "ahead", "fresh"]
+    ).assign(part=0)
+    ids = np.array([1, 2, 3, 4])
+    a, b = pairs_to_compare(links, ids, 2)
+    assert list(zip(ids[a], ids[b])) == [(1, 4)]
+    a, b = pairs_to_compare(links.assign(fresh=True), ids, 2)
+    assert list(zip(ids[a], ids[b])) == [(1, 4), (2, 3)]
+
+
+def test_tokens_with_equal_and_zero_vectors_get_neighbours(spark):
+    rows = [("a", [1.0, 0.0]), ("b", [1.0, 0.0]), ("c", [1.0, 0.0]), ("d", [0.6, 0.8]), ("z", [0.0, 0.0])]
+    tokens = spark.createDataFrame(rows, "token string, vec array<double>")
+    got = {(r.token, r.rank): (r.neighbor, round(r.similarity, 6)) for r in token_neighbors_approx(tokens, k=2).collect()}
+    assert got == {
+        ("a", 1): ("b", 1.0), ("a", 2): ("c", 1.0), ("b", 1): ("a", 1.0), ("b", 2): ("c", 1.0), ("c", 1): ("a", 1.0), ("c", 2): ("b", 1.0),
+        ("d", 1): ("a", 0.6), ("d", 2): ("b", 0.6), ("z", 1): ("a", 0.0), ("z", 2): ("b", 0.0),
+    }
+    assert token_neighbors_approx(tokens.limit(0)).count() == 0
 
 
 def zipf_chunks(spark, rng):
