@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import relations as R
+from ..operators import topics
 from ..operators import vocabulary as V
 from ..operators.token_vectors import token_vectors as _token_vectors
 from ..session import checkpointed, read_table
@@ -113,3 +114,8 @@ def token_neighbors_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate ten nearest tokens of every corpus token (lists of neighbours, improved in rounds)."""
     tv = stored_token_vectors(spark, folder, "global")
     return R.token_neighbors_approx(tv)
+
+
+def chunk_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """What is the collection about?  The topic of every chunk, out of 64."""
+    return topics.chunk_topics(inputs.chunks(spark, folder), DEFAULT_DIM)
