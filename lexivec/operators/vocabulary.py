@@ -16,6 +16,11 @@ from ..functions.text import stat_tokens
 from .ranking import global_rank, top_k
 
 TOP_N = 50
+SKETCH_BITS, SKETCH_ITEMS = 16, 20_000  # log2 of the registers that count distinct words; words whose frequency is followed
+SKETCH_SCHEMA = (
+    "n_tokens long, words binary, "
+    "frequent struct<sketch: binary, maxItemsTracked: int, itemDataType: string, itemDataTypeDDL: string>"
+)
 
 
 def chunk_tokens(chunks: DataFrame) -> DataFrame:
@@ -79,3 +84,29 @@ def top_tokens_approx(chunks: DataFrame, k: int = 100, max_items_tracked: int =
     return top.select(F.explode("_top").alias("_t")).select(
         F.col("_t.item").alias("word"), F.col("_t.count").cast("bigint").alias("freq")
     )
+
+
+def vocabulary_sketches(chunks: DataFrame) -> DataFrame:
+    """``shard`` and ``SKETCH_SCHEMA``: one row of mergeable sketches per shard, for estimates without its chunks."""
+    return token_occurrences(chunks).groupBy("shard").agg(
+        F.count(F.lit(1)).alias("n_tokens"), F.hll_sketch_agg("word", SKETCH_BITS).alias("words"),
+        F.expr(f"approx_top_k_accumulate(word, {SKETCH_ITEMS})").alias("frequent"),
+    )
+
+
+def estimate_vocabulary_size(sketches: DataFrame) -> DataFrame:
+    """``n_tokens, n_distinct`` of all shards together.
+
+    ``n_tokens`` is exact.  ``n_distinct`` has a relative standard error of 0.4%, so it is all but surely within 2%.
+    """
+    return sketches.agg(
+        F.coalesce(F.sum("n_tokens"), F.lit(0)).alias("n_tokens"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("words")), F.lit(0)).alias("n_distinct"),
+    )
+
+
+def estimate_top_tokens(sketches: DataFrame, k: int = 100) -> DataFrame:
+    """``word, freq``: the most frequent words of all shards together, each count within 0.1% of all occurrences."""
+    merged = F.expr(f"approx_top_k_estimate(approx_top_k_combine(frequent, {SKETCH_ITEMS}), {int(k)})")
+    # Without a grouping key, Spark cannot combine these sketches where a task has no rows.
+    return sketches.groupBy(F.lit("all")).agg(merged.alias("top")).select(F.inline("top").alias("word", "freq"))

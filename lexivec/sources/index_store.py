@@ -7,6 +7,7 @@ Layout under an index folder::
     term_stats/build=<b>/shard=<n>/    term, df, n_chunks, total_len
     shard_stats/build=<b>/shard=<n>/   n_chunks, total_len
     graphs/build=<b>/shard=<n>/        links between chunks with similar vectors, where wanted
+    sketches/build=<b>/shard=<n>/      mergeable vocabulary sketches, where wanted
     records/<number>/                  the whole index: parameters, expected shards, and each finished shard's build
 
 Every write makes a new build and touches no stored file.  It counts only
@@ -18,7 +19,7 @@ complete when its record lists every expected shard.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from uuid import uuid4
 
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from ..operators import search as S
 from ..operators.neighbor_graph import GRAPH_SCHEMA, build_graphs
+from ..operators.vocabulary import SKETCH_SCHEMA, vocabulary_sketches
 from .chunk_records import CHUNK_COLUMNS
 
 SCHEMAS = {
@@ -35,6 +37,7 @@ SCHEMAS = {
     "term_stats": "term string, df bigint, n_chunks bigint, total_len bigint",
     "shard_stats": "n_chunks bigint, total_len bigint",
     "graphs": GRAPH_SCHEMA,
+    "sketches": SKETCH_SCHEMA,
 }
 RECORD_SCHEMA = (
     "params string, state string, expected array<int>, "
@@ -136,15 +139,25 @@ def write_index(chunks: DataFrame, path: str, params: Mapping[str, object]) -> D
     return write_record(chunks.sparkSession, path, params, builds, list(builds))
 
 
-def write_graphs(spark: SparkSession, path: str) -> None:
-    """Store a vector index with each finished shard that has none yet."""
+def _write_missing(spark: SparkSession, path: str, table: str, derive: Callable[[DataFrame], DataFrame]) -> None:
+    """Store what ``derive`` makes of their chunks for all builds of finished shards that lack ``table``."""
     by_build: dict[str, list[int]] = {}
     for shard, build in recorded_builds(current_record(spark, path)).items():
-        if not exists(spark, f"{path}/graphs/build={build}/_SUCCESS"):
+        if not exists(spark, f"{path}/{table}/build={build}/_SUCCESS"):
             by_build.setdefault(build, []).append(shard)
     for build, shards in by_build.items():
         chunks = open_builds(spark, path, "chunks", dict.fromkeys(shards, build))
-        build_graphs(chunks).write.mode("overwrite").partitionBy("shard").parquet(f"{path}/graphs/build={build}")
+        derive(chunks).write.mode("overwrite").partitionBy("shard").parquet(f"{path}/{table}/build={build}")
+
+
+def write_graphs(spark: SparkSession, path: str) -> None:
+    """Store a vector index with each finished shard that has none yet."""
+    _write_missing(spark, path, "graphs", build_graphs)
+
+
+def write_sketches(spark: SparkSession, path: str) -> None:
+    """Store vocabulary sketches with each finished shard that has none yet."""
+    _write_missing(spark, path, "sketches", vocabulary_sketches)
 
 
 def recorded_builds(record) -> dict[int, str]:
