@@ -5,6 +5,7 @@ from datetime import datetime
 from small_pdf import small_pdf
 
 from lexivec.operators.inference import HashingEmbedder
+from lexivec.session import ship_package
 from lexivec.streaming import chunk_stream, paper_stream
 
 
@@ -38,3 +39,9 @@ def test_paper_uploaded_again_replaces_the_earlier_one(spark, tmp_path):
     assert paper_stream.read_rejects(spark, out).count() == 0
     again = upload(("one.pdf", 3, small_pdf("old")), ("one.pdf", 4, small_pdf("new words")))
     assert again == {("one.pdf", "new words"), ("two.pdf", "other")}
+
+
+def test_sessions_of_one_context_ship_the_package_once(spark):
+    for session in (spark, spark.newSession()):  # a stream runs its batches in a session of its own
+        ship_package(session)
+    assert sum(file.endswith("/lexivec.zip") for file in spark.sparkContext.listFiles) == 1
