@@ -1,9 +1,11 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from lexivec.functions.text import query_terms, search_terms
 from lexivec.operators import search as S
-from lexivec.operators.search import quantized_length
+from lexivec.operators.search import build_postings, quantized_length
 
 
 def small_corpus(spark):
@@ -66,3 +68,11 @@ def test_long_runs_of_letters_and_digits_are_one_term(spark):
     df = spark.createDataFrame([(f"x {long} it's 3.14",)], "text string")
     row = df.select(search_terms("text").alias("chunk"), query_terms("text").alias("question")).first()
     assert row.chunk == row.question == ["x", long, "it's", "3.14"]
+
+
+def test_terms_are_counted_within_their_chunk(spark):
+    chunks = spark.createDataFrame([(0, "a", 0, "b a b c b"), (0, "a", 1, "")], "shard int, doc_id string, chunk_id int, text string")
+    postings = build_postings(chunks)
+    assert {(r.term, r.tf, r.dl) for r in postings.collect()} == {("a", 1, 5), ("b", 3, 5), ("c", 1, 5)}
+    keys = re.findall(r"keys=\[(.*?)\]", postings._jdf.queryExecution().executedPlan().toString())
+    assert keys and not any("term#" in key for key in keys)
