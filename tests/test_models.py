@@ -1,6 +1,9 @@
 """Model calls: server replies through a stand-in transport, width checks, failures of single rows, and rounds."""
 
+import gc
+
 import pytest
+from pyspark.sql import functions as F
 
 from lexivec.operators import rag
 from lexivec.operators.inference import (
@@ -146,3 +149,18 @@ def test_missing_vectors_are_embedded_once(spark):
     assert {(r.chunk_id, r.re_embedded) for r in once.collect()} == {(0, False), (1, True)}
     twice = embed_missing(once, records, HashingEmbedder(2), 2)
     assert sorted(twice.collect()) == sorted(once.collect())
+
+
+def test_few_talks_are_held_at_once(spark):
+    class TalksInMemory:
+        """Replies with the number of talks that its process holds."""
+
+        def chat(self, messages):
+            if messages[0]["content"] != "count":
+                return ""
+            return str(sum(type(o) is list and len(o) == 1 and type(o[0]) is dict and "role" in o[0] for o in gc.get_objects()))
+
+    content = F.when(F.col("id") % 500 == 0, "count").otherwise("hello")  # messages made up for this test
+    talks = spark.range(6000).select("id", F.array(F.struct(F.lit("user").alias("role"), content.alias("content"))).alias("messages"))
+    replies = [r.answer for r in generate(talks, TalksInMemory()).collect()]
+    assert len(replies) == 6000 and 0 < max(int(reply) for reply in replies if reply) <= 600
