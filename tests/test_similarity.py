@@ -2,7 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from lexivec.operators.ranking import top_k
 from lexivec.operators.similarity import local_top, nearest
 
 DIM = 4
@@ -87,3 +89,11 @@ def test_zero_probe_forwards_k_candidates_of_each_block():
     rows, columns = local_top(sims, 4, lambda: np.arange(4096)[::-1])
     assert rows.tolist() == [0] * 4
     assert sorted(columns.tolist()) == [4092, 4093, 4094, 4095]  # the smallest keys
+
+
+def test_sorting_does_not_round_scores(spark):
+    scored = spark.createDataFrame([(1, 7, 0.30000004), (1, 5, 0.3), (1, 6, 0.9)], "probe int, found int, score double")
+    best = top_k(scored, ["probe"], "score", ["found"], 2)
+    assert [(r.found, r.rank) for r in best.orderBy("rank").collect()] == [(6, 1), (5, 2)]
+    sorts = [line for line in best._jdf.queryExecution().executedPlan().toString().splitlines() if "Sort [" in line or "GroupLimit" in line]
+    assert sorts and not any("round(" in line for line in sorts)
