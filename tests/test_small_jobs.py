@@ -11,6 +11,7 @@ from lexivec.operators.inference import HashingEmbedder
 from lexivec.operators.vocabulary import vocab_by_shard
 from lexivec.plans import indexing, retrieval
 from lexivec.plans.labels import label_texts
+from lexivec.sources import chunk_records
 from lexivec.sources import index_store as store
 from lexivec.sources.vector_store import embed_new, with_vectors
 
@@ -83,3 +84,11 @@ def test_vocabulary_follows_the_index(spark, tmp_path):
         version = store.last_version(spark, f"{out}/vocabulary")
         assert {r.word: r.freq for r in spark.read.parquet(f"{out}/vocabulary/{version}").collect()} == expected
         assert indexing.update_vocabulary(spark, out).count() == 0
+
+
+def test_more_chunk_records_are_sorted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(chunk_records, "RECORDS_PER_TASK", 5)
+    records = spark.range(200).selectExpr("id AS record_id", "0 AS shard", """concat('{"doc_id":"a","chunk_id":', id, ',"text":"x","vec":[1]}') AS value""")
+    chunks = chunk_records.load_chunks(records, dim=1).chunks
+    assert chunks.count() == 200
+    assert chunks.rdd.getNumPartitions() == 40
