@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from small_pdf import small_pdf
@@ -11,7 +12,7 @@ from lexivec.operators.inference import HashingEmbedder
 from lexivec.operators.vocabulary import vocab_by_shard
 from lexivec.plans import indexing, retrieval
 from lexivec.plans.labels import label_texts
-from lexivec.sources import chunk_records
+from lexivec.sources import chunk_records, papers
 from lexivec.sources import index_store as store
 from lexivec.sources.vector_store import embed_new, with_vectors
 
@@ -92,3 +93,18 @@ def test_more_chunk_records_are_sorted_by_more_tasks(spark, monkeypatch):
     chunks = chunk_records.load_chunks(records, dim=1).chunks
     assert chunks.count() == 200
     assert chunks.rdd.getNumPartitions() == 40
+
+
+def test_texts_of_papers_are_handed_on_in_small_batches():
+    names = [f"{number}.pdf" for number in range(5)]
+    batch = pa.RecordBatch.from_pydict({"path": names, "doc_id": names, "content": [b"x"] * 4 + [None]})
+
+    def text_of(content: bytes) -> str:
+        if not content:
+            raise ValueError("no content")
+        return "word " * 500_000
+
+    parts = list(papers.read_texts(iter([batch]), text_of))
+    assert [part.num_rows for part in parts] == [2, 2, 1]
+    assert pa.Table.from_batches(parts)["n_words"].to_pylist() == [500_000] * 4 + [None]
+    assert parts[2]["error"].to_pylist() == ["ValueError: no content"]
