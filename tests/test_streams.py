@@ -7,6 +7,7 @@ from small_pdf import small_pdf
 from lexivec.operators.inference import HashingEmbedder
 from lexivec.session import ship_package
 from lexivec.streaming import chunk_stream, paper_stream
+from lexivec.streaming.tables import write_epoch
 
 
 def arrive(spark, rows, schema, source):
@@ -45,3 +46,10 @@ def test_sessions_of_one_context_ship_the_package_once(spark):
     for session in (spark, spark.newSession()):  # a stream runs its batches in a session of its own
         ship_package(session)
     assert sum(file.endswith("/lexivec.zip") for file in spark.sparkContext.listFiles) == 1
+
+
+def test_a_batch_leaves_one_file_for_each_partition(spark, tmp_path):
+    rows = spark.range(0, 4000, 1, 8).selectExpr("id", "cast(id % 5 AS int) AS bucket")
+    write_epoch(rows, str(tmp_path), 0, ("bucket",))
+    assert len(list(tmp_path.glob("epoch=0/bucket=*/part-*"))) == 5
+    assert spark.read.parquet(str(tmp_path)).count() == 4000
