@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = (2 << 20) - 1  # running sums over a block have one place more
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -45,7 +45,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, at least ``size`` of each."""
-    return _powers(1 << max(22, int(size).bit_length()))
+    return _powers(1 << max(21, int(size - 1).bit_length()))
 
 
 def mix(values: np.ndarray) -> np.ndarray:

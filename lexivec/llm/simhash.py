@@ -49,9 +49,10 @@ def fingerprints_of(block: Block, width: int = SHINGLE_WORDS) -> np.ndarray:
     result = np.zeros(block.size, dtype=np.uint64)
     full = np.flatnonzero(n_shingles)
     if len(full):
-        bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-        sums = np.add.reduceat(bits, (np.cumsum(n_shingles) - n_shingles)[full], axis=0, dtype=np.int64)
-        result[full] = np.packbits(2 * sums > n_shingles[full, None], axis=1).view("<u8").ravel()
+        first = (np.cumsum(n_shingles) - n_shingles)[full]
+        for bit in np.arange(64, dtype=np.uint64):  # one at a time: 64 numbers a shingle would take hundreds of megabytes
+            n_set = np.add.reduceat(hashes >> bit & np.uint64(1), first).astype(np.int64)
+            result[full] |= (2 * n_set > n_shingles[full]).astype(np.uint64) << bit
     return result
 
 

@@ -2,11 +2,14 @@
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from lexivec.llm import simhash
+from lexivec.llm.blocks import blocks
 from lexivec.llm.components import connected_components
 
 
@@ -61,3 +64,14 @@ def test_one_document_of_each_group_stays(documents, odd_documents, nothing, rep
     assert sorted(row.doc_id for row in stay.collect()) == sorted(set(label.values()))
     assert simhash.drop_near_duplicates(nothing).count() == 0
     assert simhash.drop_near_duplicates(repeated_rows).select(F.count_distinct("text")).first()[0] == 2
+
+
+def test_fingerprints_of_many_words_take_little_memory():
+    text = "".join(f"{i} " for i in range(200_000))
+    [(_, block)] = blocks(pa.array([text, "one two"]))
+    tracemalloc.start()
+    found = simhash.fingerprints_of(block)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.tolist() == [fingerprint(text), fingerprint("one two")]
+    assert peak < 80 << 20
