@@ -100,6 +100,13 @@ def test_vectors_are_sent_to_few_blocks(spark):
     assert spark.range(1).select(*similarity.block_counts(F.lit(10), F.lit(20_000), similarity.BLOCK_ROWS, 8)).first() == (1, 8)
 
 
+def test_large_tables_are_cut_into_large_blocks(spark):
+    probes, candidates = 400_000, 1_800_000
+    counts = similarity.block_counts(F.lit(probes), F.lit(candidates), similarity.BLOCK_ROWS, 96)
+    probe_blocks, candidate_blocks = spark.range(1).select(*counts).first()
+    assert probes * candidate_blocks + candidates * probe_blocks < 25_000_000
+
+
 def test_sorting_does_not_round_scores(spark):
     scored = spark.createDataFrame([(1, 7, 0.30000004), (1, 5, 0.3), (1, 6, 0.9)], "probe int, found int, score double")
     best = top_k(scored, ["probe"], "score", ["found"], 2)
