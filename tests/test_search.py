@@ -76,3 +76,9 @@ def test_terms_are_counted_within_their_chunk(spark):
     assert {(r.term, r.tf, r.dl) for r in postings.collect()} == {("a", 1, 5), ("b", 3, 5), ("c", 1, 5)}
     keys = re.findall(r"keys=\[(.*?)\]", postings._jdf.queryExecution().executedPlan().toString())
     assert keys and not any("term#" in key for key in keys)
+
+
+def test_each_task_gets_one_pair_of_blocks(spark):
+    rows = spark.range(700).select((F.col("id") % 7).cast("int").alias("_c"), (F.col("id") % 5).cast("int").alias("_q"))
+    placed = S.one_pair_a_task(rows, 7, 5).groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("_pair").alias("pairs"), F.count("*").alias("n"))
+    assert sorted(tuple(r) for r in placed.collect()) == [(task, 1, 20) for task in range(35)]
