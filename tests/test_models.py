@@ -164,3 +164,13 @@ def test_few_talks_are_held_at_once(spark):
     talks = spark.range(6000).select("id", F.array(F.struct(F.lit("user").alias("role"), content.alias("content"))).alias("messages"))
     replies = [r.answer for r in generate(talks, TalksInMemory()).collect()]
     assert len(replies) == 6000 and 0 < max(int(reply) for reply in replies if reply) <= 600
+
+
+def test_contexts_reach_the_model_once_and_come_back_unchanged(spark):
+    contexts = [(1, ""), (2, "caf\u00e9 \U0001f600\n---\n\n\nQuestion: which?"), (3, "plain text ")]
+    table = spark.createDataFrame(contexts, "query_id bigint, context string")
+    questions = spark.createDataFrame([(1, "why?"), (2, None), (3, "what?")], "query_id bigint, query string")
+    answered = rag.answer(rag.build_prompt(table, questions), ExtractiveChat())
+    assert sorted((r.query_id, r.context) for r in answered.collect()) == contexts
+    call = next(line for line in answered._jdf.queryExecution().optimizedPlan().toString().splitlines() if "MapInArrow" in line)
+    assert "messages#" in call and "context#" not in call
